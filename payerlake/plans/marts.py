@@ -14,9 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from payerlake.config import Config
+from payerlake.operators import core as co
 from payerlake.operators import encounters as en
 from payerlake.operators import member_months as mm
 from payerlake.operators import pmpm as pm
+from payerlake.operators import readmissions as ra
 from payerlake.operators import service_categories as sc
 from payerlake.plans.staging import Stager
 from payerlake.sources.inputs import ClaimsInputs, read_inputs
@@ -154,3 +156,126 @@ class Marts:
     @cached_property
     def encounter_quality_summary(self) -> DataFrame:
         return en.encounter_quality_summary(self.inpatient_claims)
+
+    # -- core ----------------------------------------------------------------
+    @cached_property
+    def core_eligibility(self) -> DataFrame:
+        return co.core_eligibility(self.elig)
+
+    @cached_property
+    def core_patient(self) -> DataFrame:
+        return co.core_patient(self.elig)
+
+    @cached_property
+    def core_pharmacy_claim(self) -> DataFrame:
+        return co.core_pharmacy_claim(self.rx)
+
+    @cached_property
+    def core_medical_claim(self) -> DataFrame:
+        return co.core_medical_claim(self.mc, self.encounter_grouper)
+
+    @cached_property
+    def core_condition(self) -> DataFrame:
+        return self.stage(
+            "core_condition",
+            co.core_condition(
+                self.mc,
+                self.claim_encounter_data,
+                self.lk.code_descriptions("icd_10_cm", "code", "description"),
+                self.lk.code_descriptions(
+                    "present_on_admission", "present_on_admit_code", "present_on_admit_description"
+                ),
+            ),
+        )
+
+    @cached_property
+    def core_procedure(self) -> DataFrame:
+        return self.stage(
+            "core_procedure",
+            co.core_procedure(
+                self.mc, self.claim_encounter_data, self.lk.code_descriptions("icd_10_pcs", "code", "description")
+            ),
+        )
+
+    @cached_property
+    def core_encounter(self) -> DataFrame:
+        names = {
+            "admit_source_code": ("admit_source", "admit_source_description"),
+            "admit_type_code": ("admit_type", "admit_type_description"),
+            "discharge_disposition_code": ("discharge_disposition", "discharge_disposition_description"),
+            "ms_drg_code": ("ms_drg", "ms_drg_description"),
+            "apr_drg_code": ("apr_drg", "apr_drg_description"),
+        }
+        descriptions = {c: self.lk.code_descriptions(s, c, d) for c, (s, d) in names.items()}
+        return self.stage(
+            "core_encounter", co.core_encounter(self.core_medical_claim, self.encounter_grouper, descriptions)
+        )
+
+    @cached_property
+    def core_provider(self) -> DataFrame:
+        return co.core_provider(self.mc, self.lk.provider_directory)
+
+    # -- readmissions --------------------------------------------------------
+    @cached_property
+    def readmit_encounters(self) -> DataFrame:
+        return self.stage("readmit_encounters", ra.readmit_encounters(self.core_encounter))
+
+    @cached_property
+    def readmit_diagnoses(self) -> DataFrame:
+        return ra.readmit_diagnoses(self.core_medical_claim, self.core_condition)
+
+    @cached_property
+    def readmit_diagnosis_ccs(self) -> DataFrame:
+        return self.stage(
+            "readmit_diagnosis_ccs",
+            ra.readmit_diagnosis_ccs(self.readmit_encounters, self.readmit_diagnoses, self.lk),
+        )
+
+    @cached_property
+    def readmit_procedure_ccs(self) -> DataFrame:
+        return self.stage("readmit_procedure_ccs", ra.readmit_procedure_ccs(self.core_procedure, self.lk))
+
+    @cached_property
+    def encounter_overlaps(self) -> DataFrame:
+        return ra.encounter_overlaps(self.readmit_encounters)
+
+    @cached_property
+    def readmit_data_quality(self) -> DataFrame:
+        return ra.readmit_data_quality(
+            self.readmit_encounters, self.readmit_diagnosis_ccs, self.encounter_overlaps, self.lk
+        )
+
+    @cached_property
+    def index_admissions(self) -> DataFrame:
+        return ra.index_admissions(self.readmit_encounters, self.readmit_diagnosis_ccs, self.lk)
+
+    @cached_property
+    def planned_encounters(self) -> DataFrame:
+        return ra.planned_encounters(self.readmit_diagnosis_ccs, self.readmit_procedure_ccs, self.lk)
+
+    @cached_property
+    def specialty_cohort(self) -> DataFrame:
+        return ra.specialty_cohort(
+            self.readmit_encounters, self.readmit_diagnosis_ccs, self.readmit_procedure_ccs, self.lk
+        )
+
+    @cached_property
+    def encounter_augmented(self) -> DataFrame:
+        return self.stage(
+            "encounter_augmented",
+            ra.encounter_augmented(
+                self.readmit_encounters,
+                self.readmit_data_quality,
+                self.index_admissions,
+                self.planned_encounters,
+                self.specialty_cohort,
+            ),
+        )
+
+    @cached_property
+    def readmission_summary(self) -> DataFrame:
+        return ra.readmission_summary(self.encounter_augmented)
+
+    @cached_property
+    def readmission_crude(self) -> DataFrame:
+        return ra.readmission_crude(self.readmit_encounters, self.encounter_overlaps)
