@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payerlake.config import Config
 from payerlake.operators import core as co
 from payerlake.operators import encounters as en
+from payerlake.operators import hcc
 from payerlake.operators import member_months as mm
 from payerlake.operators import pmpm as pm
 from payerlake.operators import readmissions as ra
@@ -279,3 +280,65 @@ class Marts:
     @cached_property
     def readmission_crude(self) -> DataFrame:
         return ra.readmission_crude(self.readmit_encounters, self.encounter_overlaps)
+
+    # -- CMS-HCC risk scores -------------------------------------------------
+    @cached_property
+    def hcc_members(self) -> DataFrame:
+        return self.stage("hcc_members", hcc.hcc_members(self.elig, self.cfg))
+
+    @cached_property
+    def hcc_eligible_conditions(self) -> DataFrame:
+        return hcc.hcc_eligible_conditions(self.mc, self.core_condition, self.lk, self.cfg)
+
+    @cached_property
+    def hcc_mapping(self) -> DataFrame:
+        return hcc.hcc_mapping(self.hcc_eligible_conditions, self.lk, self.cfg)
+
+    @cached_property
+    def hcc_hierarchy(self) -> DataFrame:
+        return self.stage("hcc_hierarchy", hcc.hcc_hierarchy(self.hcc_mapping, self.lk, self.cfg))
+
+    @cached_property
+    def hcc_demographic_factors(self) -> DataFrame:
+        return self.stage(
+            "hcc_demographic_factors", hcc.hcc_demographic_factors(self.hcc_members, self.lk, self.cfg)
+        )
+
+    @cached_property
+    def hcc_disease_factors(self) -> DataFrame:
+        return hcc.hcc_disease_factors(self.hcc_hierarchy, self.hcc_demographic_factors, self.lk, self.cfg)
+
+    @cached_property
+    def hcc_enrollment_interactions(self) -> DataFrame:
+        return hcc.hcc_enrollment_interactions(self.hcc_demographic_factors, self.lk, self.cfg)
+
+    @cached_property
+    def hcc_disabled_interactions(self) -> DataFrame:
+        return hcc.hcc_disabled_interactions(self.hcc_hierarchy, self.hcc_demographic_factors, self.lk, self.cfg)
+
+    @cached_property
+    def hcc_disease_interactions(self) -> DataFrame:
+        return hcc.hcc_disease_interactions(self.hcc_hierarchy, self.hcc_demographic_factors, self.lk, self.cfg)
+
+    @cached_property
+    def hcc_count_factors(self) -> DataFrame:
+        return hcc.hcc_count_factors(self.hcc_hierarchy, self.hcc_demographic_factors, self.lk, self.cfg)
+
+    @cached_property
+    def patient_risk_factors(self) -> DataFrame:
+        return self.stage(
+            "patient_risk_factors",
+            hcc.patient_risk_factors(
+                self.hcc_demographic_factors,
+                self.hcc_disease_factors,
+                self.hcc_enrollment_interactions,
+                self.hcc_disabled_interactions,
+                self.hcc_disease_interactions,
+                self.hcc_count_factors,
+                self.cfg,
+            ),
+        )
+
+    @cached_property
+    def patient_risk_scores(self) -> DataFrame:
+        return hcc.patient_risk_scores(self.patient_risk_factors, self.lk, self.cfg)
