@@ -14,6 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from payerlake.config import Config
+from payerlake.operators import ccsr
+from payerlake.operators import chronic as ch
 from payerlake.operators import core as co
 from payerlake.operators import encounters as en
 from payerlake.operators import hcc
@@ -342,3 +344,77 @@ class Marts:
     @cached_property
     def patient_risk_scores(self) -> DataFrame:
         return hcc.patient_risk_scores(self.patient_risk_factors, self.lk, self.cfg)
+
+    # -- CCSR ----------------------------------------------------------------
+    @cached_property
+    def ccsr_diagnosis_map(self) -> DataFrame:
+        return ccsr.ccsr_diagnosis_map(self.lk.ccsr_dx_map, self.cfg)
+
+    @cached_property
+    def ccsr_procedure_map(self) -> DataFrame:
+        return ccsr.ccsr_procedure_map(self.lk, self.cfg)
+
+    @cached_property
+    def ccsr_condition_long(self) -> DataFrame:
+        return self.stage(
+            "ccsr_condition_long",
+            ccsr.ccsr_condition_long(self.core_condition, self.ccsr_diagnosis_map, self.lk, self.cfg),
+        )
+
+    @cached_property
+    def ccsr_condition_singular(self) -> DataFrame:
+        return ccsr.ccsr_condition_singular(self.ccsr_condition_long, self.cfg)
+
+    @cached_property
+    def ccsr_condition_wide(self) -> DataFrame:
+        return ccsr.ccsr_condition_wide(self.ccsr_condition_long, self.ccsr_diagnosis_map, self.cfg)
+
+    @cached_property
+    def ccsr_procedure_long(self) -> DataFrame:
+        return ccsr.ccsr_procedure_long(self.core_procedure, self.lk, self.cfg)
+
+    @cached_property
+    def ccsr_procedure_wide(self) -> DataFrame:
+        return ccsr.ccsr_procedure_wide(self.ccsr_procedure_long, self.lk, self.cfg)
+
+    # -- chronic conditions --------------------------------------------------
+    @cached_property
+    def cms_chronic_standard(self) -> DataFrame:
+        return self.stage(
+            "cms_chronic_standard",
+            ch.cms_chronic_standard(self.core_encounter, self.core_condition, self.core_procedure, self.lk),
+        )
+
+    @cached_property
+    def cms_chronic_hiv(self) -> DataFrame:
+        return ch.cms_chronic_hiv(self.core_encounter, self.core_condition, self.lk)
+
+    @cached_property
+    def cms_chronic_opioid(self) -> DataFrame:
+        return ch.cms_chronic_opioid(
+            self.core_encounter,
+            self.core_condition,
+            self.core_procedure,
+            self.core_pharmacy_claim,
+            self.cms_chronic_standard,
+            self.lk,
+        )
+
+    @cached_property
+    def cms_chronic_long(self) -> DataFrame:
+        return self.stage(
+            "cms_chronic_long",
+            ch.cms_chronic_long(self.cms_chronic_standard, self.cms_chronic_hiv, self.cms_chronic_opioid),
+        )
+
+    @cached_property
+    def cms_chronic_wide(self) -> DataFrame:
+        return ch.cms_chronic_wide(self.core_patient, self.cms_chronic_long, self.lk)
+
+    @cached_property
+    def condition_history_long(self) -> DataFrame:
+        return ch.condition_history_long(self.core_condition, self.lk)
+
+    @cached_property
+    def condition_history_wide(self) -> DataFrame:
+        return ch.condition_history_wide(self.core_patient, self.condition_history_long, self.lk)
