@@ -17,6 +17,8 @@ from payerlake.config import Config
 from payerlake.operators import ccsr
 from payerlake.operators import chronic as ch
 from payerlake.operators import core as co
+from payerlake.operators import data_quality as dq
+from payerlake.operators import date_profiling as dp
 from payerlake.operators import encounters as en
 from payerlake.operators import hcc
 from payerlake.operators import member_months as mm
@@ -418,3 +420,121 @@ class Marts:
     @cached_property
     def condition_history_wide(self) -> DataFrame:
         return ch.condition_history_wide(self.core_patient, self.condition_history_long, self.lk)
+
+    # -- date profiling ------------------------------------------------------
+    @cached_property
+    def medical_claim_dates(self) -> DataFrame:
+        return dp.medical_claim_dates(self.mc)
+
+    @cached_property
+    def pharmacy_claim_dates(self) -> DataFrame:
+        return dp.pharmacy_claim_dates(self.rx)
+
+    @cached_property
+    def member_months_count(self) -> DataFrame:
+        return dp.member_months_count(self.member_months)
+
+    @cached_property
+    def duplicate_dates(self) -> DataFrame:
+        return dp.duplicate_dates(self.mc, self.rx)
+
+    @cached_property
+    def date_summary(self) -> DataFrame:
+        return dp.date_summary(
+            self.medical_claim_dates, self.pharmacy_claim_dates, self.member_months_count, self.duplicate_dates
+        )
+
+    @cached_property
+    def date_issues(self) -> DataFrame:
+        return dp.date_issues(self.mc, self.elig)
+
+    @cached_property
+    def claims_without_enrollment(self) -> DataFrame:
+        return dp.claims_without_enrollment(self.mc, self.rx, self.elig)
+
+    # -- data-quality profiling ----------------------------------------------
+    @cached_property
+    def dq_claim_duplicates(self) -> DataFrame:
+        return dq.dq_claim_duplicates(self.mc, self.rx)
+
+    @cached_property
+    def dq_eligibility_duplicates(self) -> DataFrame:
+        return dq.dq_eligibility_duplicates(self.elig)
+
+    @cached_property
+    def dq_claim_type(self) -> DataFrame:
+        return dq.dq_claim_type(self.mc)
+
+    @cached_property
+    def dq_medical_missing(self) -> DataFrame:
+        return dq.dq_medical_missing(self.mc)
+
+    @cached_property
+    def dq_eligibility_missing(self) -> DataFrame:
+        return dq.dq_eligibility_missing(self.elig)
+
+    @cached_property
+    def dq_pharmacy_missing(self) -> DataFrame:
+        return dq.dq_pharmacy_missing(self.rx)
+
+    @cached_property
+    def dq_medical_invalid(self) -> DataFrame:
+        return dq.dq_medical_invalid(self.mc, self.lk)
+
+    @cached_property
+    def dq_eligibility_invalid(self) -> DataFrame:
+        return dq.dq_eligibility_invalid(self.elig, self.lk)
+
+    @cached_property
+    def dq_medical_plausibility(self) -> DataFrame:
+        return dq.dq_medical_plausibility(self.mc)
+
+    @cached_property
+    def dq_eligibility_plausibility(self) -> DataFrame:
+        return dq.dq_eligibility_plausibility(self.elig)
+
+    def dq_header_failures(self, claim_type: str) -> DataFrame:
+        return dq.dq_header_failures(self.mc, claim_type)
+
+    def dq_header_details(self, claim_type: str) -> DataFrame:
+        return dq.dq_header_details(self.dq_header_failures(claim_type), claim_type)
+
+    @cached_property
+    def dq_denominators(self) -> DataFrame:
+        return dq.dq_denominators(self.mc, self.elig)
+
+    @cached_property
+    def dq_checks(self) -> dict[str, DataFrame]:
+        """Failure rows of each check, staged once for detail, summary and results."""
+        header = self.dq_header_details("institutional").unionByName(self.dq_header_details("professional"))
+        raw = {
+            "medical_duplicates": self.dq_claim_duplicates.filter("source_table = 'medical_claim'"),
+            "pharmacy_duplicates": self.dq_claim_duplicates.filter("source_table = 'pharmacy_claim'"),
+            "eligibility_duplicates": self.dq_eligibility_duplicates,
+            "claim_type": self.dq_claim_type,
+            "medical_missing": self.dq_medical_missing,
+            "eligibility_missing": self.dq_eligibility_missing,
+            "pharmacy_missing": self.dq_pharmacy_missing,
+            "medical_invalid": self.dq_medical_invalid.drop("filled_row_count"),
+            "eligibility_invalid": self.dq_eligibility_invalid.drop("invalid_value"),
+            "medical_plausibility": self.dq_medical_plausibility,
+            "eligibility_plausibility": self.dq_eligibility_plausibility,
+            "header": header,
+        }
+        return {k: self.stage(f"dq_{k}", v) for k, v in raw.items()}
+
+    @cached_property
+    def dq_test_detail(self) -> DataFrame:
+        return self.stage("dq_test_detail", dq.dq_test_detail(self.dq_checks))
+
+    @cached_property
+    def dq_test_result(self) -> DataFrame:
+        return dq.dq_test_result(self.dq_test_detail, self.dq_denominators, self.rx)
+
+    @cached_property
+    def dq_summary(self) -> DataFrame:
+        return dq.dq_summary(self.dq_test_detail, self.dq_checks)
+
+    @cached_property
+    def dq_use_case(self) -> DataFrame:
+        return dq.dq_use_case(self.dq_test_detail, self.mc, self.rx, self.elig)

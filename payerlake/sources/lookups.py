@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 from payerlake.sources.inputs import conform, table_path
 from payerlake.sources.schemas import SCHEMAS
 
-# Lookups above this many rows are joined without a broadcast hint; Spark's
-# adaptive execution then picks the join from the runtime sizes.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def null_if_blank(c):
@@ -72,8 +69,11 @@ def load_value_sets(terminology: DataFrame, value_set: DataFrame) -> tuple[DataF
 class Lookups:
     """The bundle of lookup tables an operator may read.
 
-    Each table is counted once (a small action on a small table); tables under
-    ``BROADCAST_ROW_LIMIT`` rows are broadcast in joins, larger ones are not.
+    Lookups are joined without broadcast hints: Spark broadcasts a side only
+    when its size (file statistics when planning, actual shuffle size under
+    adaptive execution) is under ``spark.sql.autoBroadcastJoinThreshold``, and
+    falls back to a shuffled join otherwise. Code sets are megabytes, so they
+    are broadcast; a lookup that outgrows the threshold is still joined safely.
     """
 
     def __init__(
@@ -91,7 +91,6 @@ class Lookups:
         self.chronic_rules = chronic_rules
         self.hcc_factors = hcc_factors
         self.provider = provider
-        self._small: dict[str, bool] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> "Lookups":
@@ -107,14 +106,13 @@ class Lookups:
             provider=rd("provider"),
         )
 
-    def _is_small(self, name: str) -> bool:
-        if name not in self._small:
-            self._small[name] = getattr(self, name).count() <= BROADCAST_ROW_LIMIT
-        return self._small[name]
-
     def small(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` (derived from lookup ``name``) with a broadcast hint if the lookup is small."""
-        return F.broadcast(df) if self._is_small(name) else df
+        """``df``, a table derived from lookup ``name``, for joining against claims.
+
+        The join strategy is left to Spark's size threshold (see the class
+        docstring); this is the one place to change that policy.
+        """
+        return df
 
     def codes(self, code_set: str) -> DataFrame:
         """Distinct codes of one terminology set, one column ``code``."""
