@@ -394,3 +394,190 @@ def condition_history_long(spark, location):
 
 def condition_history_wide(spark, location):
     return _marts(spark, location).condition_history_wide
+
+
+# -- date profiling ---------------------------------------------------------------
+def medical_claim_dates(spark, location):
+    return _marts(spark, location).medical_claim_dates
+
+
+def pharmacy_claim_dates(spark, location):
+    return _marts(spark, location).pharmacy_claim_dates
+
+
+def member_months_count(spark, location):
+    return _marts(spark, location).member_months_count
+
+
+def duplicate_dates(spark, location):
+    return _marts(spark, location).duplicate_dates
+
+
+def date_summary(spark, location):
+    return _marts(spark, location).date_summary
+
+
+def date_issues(spark, location):
+    return _marts(spark, location).date_issues
+
+
+def claims_without_enrollment(spark, location):
+    return _marts(spark, location).claims_without_enrollment
+
+
+# -- data-quality profiling -------------------------------------------------------
+def dq_claim_duplicates(spark, location):
+    return _marts(spark, location).dq_claim_duplicates
+
+
+def dq_eligibility_duplicates(spark, location):
+    return _marts(spark, location).dq_eligibility_duplicates
+
+
+def dq_claim_type(spark, location):
+    return _marts(spark, location).dq_claim_type
+
+
+def dq_medical_missing(spark, location):
+    return _marts(spark, location).dq_medical_missing
+
+
+def dq_eligibility_missing(spark, location):
+    return _marts(spark, location).dq_eligibility_missing
+
+
+def dq_pharmacy_missing(spark, location):
+    return _marts(spark, location).dq_pharmacy_missing
+
+
+def dq_medical_invalid(spark, location):
+    return _marts(spark, location).dq_medical_invalid
+
+
+def dq_eligibility_invalid(spark, location):
+    return _marts(spark, location).dq_eligibility_invalid
+
+
+def dq_medical_plausibility(spark, location):
+    return _marts(spark, location).dq_medical_plausibility
+
+
+def dq_eligibility_plausibility(spark, location):
+    return _marts(spark, location).dq_eligibility_plausibility
+
+
+def dq_header_failures(spark, location):
+    """Lines of institutional and of professional claims whose headers disagree."""
+    m = _marts(spark, location)
+    return m.dq_header_failures("institutional").unionByName(m.dq_header_failures("professional"))
+
+
+def dq_header_details(spark, location):
+    m = _marts(spark, location)
+    return m.dq_header_details("institutional").unionByName(m.dq_header_details("professional"))
+
+
+def dq_denominators(spark, location):
+    return _marts(spark, location).dq_denominators
+
+
+def dq_test_detail(spark, location):
+    return _marts(spark, location).dq_test_detail
+
+
+def dq_test_result(spark, location):
+    return _marts(spark, location).dq_test_result
+
+
+def dq_summary(spark, location):
+    return _marts(spark, location).dq_summary
+
+
+def dq_use_case(spark, location):
+    return _marts(spark, location).dq_use_case
+
+
+# -- output tests, lookups, history, dashboards -----------------------------------
+def check_constraints(spark, location):
+    """The PMPM mart's declared output tests."""
+    from payerlake.operators.constraints import PMPM_RULES, Rule, check_constraints as check
+
+    rules = PMPM_RULES + [
+        Rule("pmpm_year_month_not_null", "not_null", ("year_month",)),
+        Rule("pmpm_member_months_not_null", "not_null", ("member_months",), severity="warn"),
+    ]
+    return check(_marts(spark, location).pmpm, rules)
+
+
+def load_value_sets(spark, location):
+    """Terminology rows as typed lookups; value_set is written as its own typed table."""
+    from payerlake.plans.staging import Stager
+    from payerlake.sources.inputs import table_path
+    from payerlake.sources.lookups import load_value_sets as load
+
+    term, vs = load(spark.read.parquet(table_path(location, "terminology")), spark.read.parquet(table_path(location, "value_set")))
+    vs.write.mode("overwrite").parquet(Stager(spark).path("value_set"))
+    return term
+
+
+def snapshot_risk(spark, location):
+    """Risk-score history after two runs and a repeat of the first run."""
+    from datetime import datetime
+
+    from payerlake.plans.staging import Stager
+    from payerlake.sources.sinks import snapshot_append
+
+    stage = Stager(spark)
+    history = stage.path("patient_risk_scores_history")
+    factors_history = stage.path("patient_risk_factors_history")
+    out = None
+    for run_ts in [datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 1, 1)]:
+        m = Marts.read(spark, location, Config(run_ts=run_ts), stage)
+        snapshot_append(spark, m.patient_risk_factors, factors_history)
+        out = snapshot_append(spark, m.patient_risk_scores, history)
+    return out.select(
+        "patient_id",
+        "raw_risk_score",
+        "normalized_risk_score",
+        "payment_risk_score",
+        "model_version",
+        "payment_year",
+        "date_calculated",
+        "valid_from",
+        "valid_to",
+    )
+
+
+def approx_distinct_patients_by_category(spark, location):
+    from payerlake.operators.dashboards import approx_distinct_patients_by_category as approx
+
+    m = _marts(spark, location)
+    return approx(m.mc, m.service_category_grouper)
+
+
+def claims_stream_ingest(spark, location):
+    """Stream the medical claim table through the de-duplicating ingest."""
+    from payerlake.plans.staging import Stager
+    from payerlake.streaming.ingest import run_ingest
+
+    return run_ingest(spark, location, Stager(spark).path("claims_stream"), file_glob="medical_claim.parquet")
+
+
+def stream_monthly_spend(spark, location):
+    """Stream both claim tables through the running monthly totals."""
+    from payerlake.plans.staging import Stager
+    from payerlake.streaming.monthly_spend import run_monthly_spend
+
+    return run_monthly_spend(
+        spark, location, location, Stager(spark).path("monthly_spend"),
+        medical_glob="medical_claim.parquet", pharmacy_glob="pharmacy_claim.parquet",
+    )
+
+
+def full_mart_build(spark, location):
+    """Build, test and snapshot every mart into a fresh folder; returns the table summary."""
+    from payerlake.plans.build import full_mart_build as build
+    from payerlake.plans.staging import Stager
+
+    out = Stager(spark).path("marts")
+    return build(spark, location, out)
