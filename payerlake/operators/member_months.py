@@ -44,3 +44,25 @@ def member_months(elig: DataFrame, calendar_years: tuple[int, int] = (2013, 2023
             F.last_day("month_start").alias("month_end"),
         )
     )
+
+
+# Reference SQL (DuckDB): spans joined to a calendar table of the default years.
+MEMBER_MONTHS_CTES = """
+calendar AS (
+    SELECT month_start::DATE AS month_start, last_day(month_start::DATE) AS month_end
+    FROM (SELECT unnest(generate_series(DATE '2013-01-01', DATE '2023-12-01', INTERVAL 1 MONTH)) AS month_start)
+),
+member_months AS (
+    SELECT DISTINCT e.patient_id, e.payer,
+           strftime(c.month_start, '%Y%m') AS year_month,
+           strftime(c.month_start, '%Y') AS year,
+           strftime(c.month_start, '%m') AS month,
+           c.month_start, c.month_end
+    FROM eligibility e
+    JOIN calendar c ON c.month_start <= e.enrollment_end_date AND c.month_end >= e.enrollment_start_date
+    WHERE e.patient_id IS NOT NULL
+)"""
+MEMBER_MONTHS_SQL = f"WITH {MEMBER_MONTHS_CTES} SELECT * FROM member_months"
+MEMBER_MONTHS_COUNT_SQL = (
+    f"WITH {MEMBER_MONTHS_CTES} SELECT year_month, count(*) AS member_months FROM member_months GROUP BY year_month"
+)

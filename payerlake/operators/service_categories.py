@@ -294,3 +294,115 @@ def multi_category_lines(prof_labels: DataFrame) -> DataFrame:
         .agg(F.count("service_category_2").alias("distinct_service_category_count"))
         .filter(F.col("distinct_service_category_count") > 1)
     )
+
+
+# Reference SQL (DuckDB) for the labelling, written per rule rather than per
+# claim, over the tables medical_claim and terminology.
+_PROFESSIONAL_LABELS_CTES = """
+prof AS (
+    SELECT claim_id, claim_line_number, place_of_service_code AS pos, hcpcs_code AS hcpcs
+    FROM medical_claim WHERE claim_type = 'professional'
+),
+dme_lines AS (
+    SELECT DISTINCT claim_id, claim_line_number FROM prof WHERE hcpcs BETWEEN 'E0100' AND 'E8002'
+),
+prof_rules(label, pos, not_with_dme) AS (
+    VALUES ('Acute Inpatient', '21', false), ('Ambulance', '41', false), ('Ambulance', '42', false),
+           ('Ambulatory Surgery', '24', true), ('Dialysis', '65', false), ('Emergency Department', '23', false),
+           ('Home Health', '12', true), ('Hospice', '34', false), ('Inpatient Psychiatric', '51', false),
+           ('Inpatient Psychiatric', '55', false), ('Inpatient Psychiatric', '56', false),
+           ('Inpatient Rehabilitation', '61', false), ('Lab', '81', false), ('Office Visit', '11', false),
+           ('Office Visit', '02', false), ('Outpatient Hospital or Clinic', '15', false),
+           ('Outpatient Hospital or Clinic', '17', false), ('Outpatient Hospital or Clinic', '19', false),
+           ('Outpatient Hospital or Clinic', '22', false), ('Outpatient Hospital or Clinic', '49', false),
+           ('Outpatient Hospital or Clinic', '50', false), ('Outpatient Hospital or Clinic', '60', false),
+           ('Outpatient Hospital or Clinic', '71', false), ('Outpatient Hospital or Clinic', '72', false),
+           ('Outpatient Psychiatric', '52', false), ('Outpatient Psychiatric', '53', false),
+           ('Outpatient Psychiatric', '57', false), ('Outpatient Psychiatric', '58', false),
+           ('Outpatient Rehabilitation', '62', false), ('Skilled Nursing', '31', true),
+           ('Skilled Nursing', '32', true), ('Urgent Care', '20', false)
+),
+prof_labels AS (
+    SELECT p.claim_id, p.claim_line_number, r.label AS service_category_2
+    FROM prof p JOIN prof_rules r ON p.pos = r.pos
+    LEFT JOIN dme_lines d ON p.claim_id = d.claim_id AND p.claim_line_number = d.claim_line_number
+    WHERE NOT r.not_with_dme OR d.claim_id IS NULL
+    UNION
+    SELECT claim_id, claim_line_number, 'Ambulance' FROM prof WHERE hcpcs BETWEEN 'A0425' AND 'A0436'
+    UNION
+    SELECT claim_id, claim_line_number, 'Durable Medical Equipment' FROM prof WHERE hcpcs BETWEEN 'E0100' AND 'E8002'
+)"""
+
+_INSTITUTIONAL_LABELS_CTES = """
+inst AS (
+    SELECT claim_id, claim_line_number, left(bill_type_code, 2) AS bill, revenue_center_code AS rev,
+           ms_drg_code, apr_drg_code
+    FROM medical_claim WHERE claim_type = 'institutional'
+),
+acute AS (
+    SELECT claim_id FROM inst WHERE claim_id IS NOT NULL GROUP BY claim_id
+    HAVING bool_or(rev IN ('0100', '0101', '0160', '0164', '0167', '0169', '0179', '0199', '0219',
+                           '1000', '1001', '1002')
+                   OR (regexp_full_match(rev, '01[1-5][0-9]') AND rev NOT LIKE '%5')
+                   OR regexp_full_match(rev, '017[0-4]') OR regexp_full_match(rev, '019[0-4]')
+                   OR (regexp_full_match(rev, '020[0-9]') AND rev <> '0205')
+                   OR regexp_full_match(rev, '021[0-4]'))
+       AND bool_or(ms_drg_code IN (SELECT code FROM terminology WHERE code_set = 'ms_drg')
+                   OR apr_drg_code IN (SELECT code FROM terminology WHERE code_set = 'apr_drg'))
+       AND bool_or(bill IN ('11', '12'))
+),
+bill_rules(label, bill) AS (
+    VALUES ('Dialysis', '72'), ('Home Health', '31'), ('Home Health', '32'), ('Home Health', '33'),
+           ('Hospice', '81'), ('Hospice', '82'), ('Lab', '14'), ('Outpatient Psychiatric', '52'),
+           ('Skilled Nursing', '21'), ('Skilled Nursing', '22')
+),
+ed AS (
+    SELECT DISTINCT claim_id FROM inst
+    WHERE rev IN ('0450', '0451', '0452', '0459', '0981') AND bill IN ('13', '71', '73')
+),
+uc AS (
+    SELECT DISTINCT claim_id FROM inst WHERE rev = '0456' AND bill IN ('13', '71', '73')
+),
+inst_labels AS (
+    SELECT claim_id, 'Acute Inpatient' AS service_category_2 FROM acute
+    UNION SELECT i.claim_id, r.label FROM inst i JOIN bill_rules r ON i.bill = r.bill
+    UNION SELECT claim_id, 'Emergency Department' FROM ed
+    UNION SELECT claim_id, 'Urgent Care' FROM uc
+    UNION SELECT claim_id, 'Outpatient Hospital or Clinic' FROM inst
+          WHERE bill IN ('13', '71', '73')
+            AND (claim_id IS NULL OR (claim_id NOT IN (SELECT claim_id FROM ed WHERE claim_id IS NOT NULL)
+                                      AND claim_id NOT IN (SELECT claim_id FROM uc WHERE claim_id IS NOT NULL)))
+)"""
+
+GROUPER_CTES = (
+    _PROFESSIONAL_LABELS_CTES
+    + ","
+    + _INSTITUTIONAL_LABELS_CTES
+    + """,
+grouper AS (
+    SELECT DISTINCT claim_id, claim_line_number, claim_type,
+           CASE
+             WHEN service_category_2 IN ('Acute Inpatient', 'Inpatient Psychiatric', 'Inpatient Rehabilitation',
+                                         'Skilled Nursing') THEN 'Inpatient'
+             WHEN service_category_2 IN ('Ambulance', 'Durable Medical Equipment', 'Lab') THEN 'Ancillary'
+             WHEN service_category_2 = 'Office Visit' THEN 'Office Visit'
+             WHEN service_category_2 = 'Other' THEN 'Other'
+             ELSE 'Outpatient'
+           END AS service_category_1,
+           service_category_2
+    FROM (
+        SELECT m.claim_id, m.claim_line_number, m.claim_type, coalesce(l.service_category_2, 'Other') AS service_category_2
+        FROM medical_claim m LEFT JOIN prof_labels l
+          ON m.claim_id = l.claim_id AND m.claim_line_number = l.claim_line_number
+        WHERE m.claim_type = 'professional'
+        UNION ALL
+        SELECT m.claim_id, m.claim_line_number, m.claim_type, coalesce(l.service_category_2, 'Other')
+        FROM medical_claim m LEFT JOIN inst_labels l ON m.claim_id = l.claim_id
+        WHERE m.claim_type = 'institutional'
+    ) labelled
+)"""
+)
+
+PROFESSIONAL_SERVICE_LABELS_SQL = f"WITH {_PROFESSIONAL_LABELS_CTES} SELECT * FROM prof_labels"
+INSTITUTIONAL_SERVICE_LABELS_SQL = f"WITH {_INSTITUTIONAL_LABELS_CTES} SELECT * FROM inst_labels"
+SERVICE_CATEGORY_GROUPER_SQL = f"WITH {GROUPER_CTES} SELECT * FROM grouper"
