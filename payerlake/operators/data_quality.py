@@ -589,3 +589,203 @@ def dq_use_case(detail: DataFrame, mc: DataFrame, rx: DataFrame, elig: DataFrame
     return failures.join(F.broadcast(sizes), "source_table", "inner").select(
         "use_case", "source_table", "test_name", "failures", F.col("n").cast("long").alias("denominator")
     )
+
+
+def _reference_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB) of the data-quality tables, one SELECT per check and column."""
+
+    def fail(source, claim_type, grain, key, category, test):
+        return (
+            f"'{source}' AS source_table, {claim_type} AS claim_type, '{grain}' AS grain, {key}, "
+            f"{category} AS test_category, {test} AS test_name"
+        )
+
+    dup = f"""
+SELECT DISTINCT {fail('medical_claim', "'all'", 'claim_id', 'claim_id', "'duplicate_values'", "'duplicate medical claims'")}
+FROM (SELECT claim_id, claim_line_number FROM medical_claim GROUP BY claim_id, claim_line_number HAVING count(*) > 1) t
+UNION ALL
+SELECT DISTINCT {fail('pharmacy_claim', "'all'", 'claim_id', 'claim_id', "'duplicate_values'", "'duplicate pharmacy claims'")}
+FROM (SELECT claim_id, claim_line_number FROM pharmacy_claim GROUP BY claim_id, claim_line_number HAVING count(*) > 1) t"""
+    elig_dup = f"""
+SELECT DISTINCT {fail('eligibility', "'all'", 'patient_id', 'patient_id', "'duplicate_values'", "'duplicate eligibility'")}
+FROM (SELECT patient_id FROM eligibility
+      GROUP BY patient_id, member_id, enrollment_start_date, enrollment_end_date, payer, payer_type
+      HAVING count(*) > 1) t"""
+    claim_type = f"""
+SELECT DISTINCT {fail('medical_claim', "'all'", 'claim_id', 'claim_id', "'claim_type'",
+                      "CASE WHEN claim_type IS NULL THEN 'claim_type missing' ELSE 'claim_type mapping incorrect' END")}
+FROM (SELECT *, CASE WHEN bill_type_code IS NOT NULL OR revenue_center_code IS NOT NULL THEN 'institutional'
+                     WHEN place_of_service_code IS NOT NULL THEN 'professional' END AS implied
+      FROM medical_claim) t
+WHERE claim_type IS NULL OR (implied IS NOT NULL AND implied <> claim_type)"""
+    med_missing = []
+    for c in MISSING_BOTH + MISSING_INSTITUTIONAL + MISSING_PROFESSIONAL:
+        types = "('institutional')" if c in MISSING_INSTITUTIONAL else "('professional')" if c in MISSING_PROFESSIONAL else "('institutional', 'professional')"
+        med_missing.append(
+            f"SELECT DISTINCT {fail('medical_claim', 'claim_type', 'claim_id', 'claim_id', "'missing_values'", f"'{c} missing'")} "
+            f"FROM medical_claim WHERE claim_type IN {types} AND {c} IS NULL"
+        )
+
+    def all_missing(table, key, cols):
+        return " UNION ALL ".join(
+            f"SELECT DISTINCT {fail(table, "'all'", key, key, "'missing_values'", f"'{c} missing'")} "
+            f"FROM {table} WHERE {c} IS NULL"
+            for c in cols
+        )
+
+    med_invalid = []
+    for c, code_set, applies in MEDICAL_CODE_CHECKS:
+        cond = f"{c} IS NOT NULL"
+        if applies != "all":
+            cond += f" AND claim_type = '{applies}'"
+        if c == "diagnosis_code_1":
+            cond += " AND diagnosis_code_type = 'icd-10-cm'"
+        severity = " AND severity = '1'" if code_set == "apr_drg" else ""
+        category = "'claim_type'" if c == "claim_type" else "'invalid_values'"
+        med_invalid.append(
+            f"SELECT {fail('medical_claim', f"'{applies}'", 'claim_id', 'claim_id', category, f"'{c} invalid'")}, "
+            f"count(*)::BIGINT AS filled_row_count FROM medical_claim WHERE {cond} "
+            f"AND {c} NOT IN (SELECT code FROM terminology WHERE code_set = '{code_set}'{severity}) GROUP BY claim_id"
+        )
+    elig_invalid = []
+    for c, code_set, by in ELIGIBILITY_CODE_CHECKS:
+        col = "description" if by == "description" else "code"
+        elig_invalid.append(
+            f"SELECT DISTINCT {fail('eligibility', "'all'", 'patient_id', 'patient_id', "'invalid_values'", f"'{c} invalid'")}, "
+            f"{c} AS invalid_value FROM eligibility WHERE {c} IS NOT NULL AND {c} NOT IN "
+            f"(SELECT {col} FROM terminology WHERE code_set = '{code_set}' AND {col} IS NOT NULL)"
+        )
+    med_plaus = f"""
+SELECT DISTINCT {fail('medical_claim', "'all'", 'claim_id', 'claim_id', "'plausibility'", "'claim start date after claim end date'")}
+FROM medical_claim WHERE claim_start_date > claim_end_date
+UNION ALL
+SELECT DISTINCT {fail('medical_claim', "'institutional'", 'claim_id', 'claim_id', "'plausibility'", "'admission date after discharge date'")}
+FROM medical_claim WHERE claim_type = 'institutional' AND admission_date > discharge_date"""
+    plaus_tests = [
+        ("multiple genders", "count(DISTINCT gender) > 1"),
+        ("multiple races", "count(DISTINCT race) > 1"),
+        ("multiple birth dates", "count(DISTINCT birth_date) > 1"),
+        ("multiple death dates", "count(DISTINCT death_date) > 1"),
+        ("birth date after death date", "count(DISTINCT CASE WHEN birth_date > death_date THEN gender END) > 1"),
+    ]
+    elig_plaus = " UNION ALL ".join(
+        f"SELECT {fail('eligibility', "'all'", 'patient_id', 'patient_id', "'plausibility'", f"'{name}'")} "
+        f"FROM eligibility GROUP BY patient_id HAVING {cond}"
+        for name, cond in plaus_tests
+    )
+
+    def header(claim_type, gate_cols, detail_cols):
+        gate = ", ".join(gate_cols)
+        failing = (
+            f"SELECT claim_id FROM medical_claim WHERE claim_type = '{claim_type}' AND claim_id IS NOT NULL "
+            f"GROUP BY claim_id HAVING count(DISTINCT ({gate})) > 1"
+        )
+        lines = f"SELECT * FROM medical_claim WHERE claim_type = '{claim_type}' AND claim_id IN ({failing})"
+        details = " UNION ALL ".join(
+            f"SELECT {fail('medical_claim', f"'{claim_type}'", 'claim_id', 'claim_id', "'header'", f"'{c} duplicated'")} "
+            f"FROM ({lines}) l GROUP BY claim_id HAVING count(DISTINCT {c}) > 1"
+            for c in detail_cols
+        )
+        return lines, details
+
+    inst_lines, inst_details = header("institutional", INSTITUTIONAL_HEADER, INSTITUTIONAL_HEADER)
+    prof_lines, prof_details = header("professional", PROFESSIONAL_HEADER, PROFESSIONAL_DETAIL)
+    med_den = [
+        "SELECT 'institutional' AS n, count(DISTINCT claim_id) AS d FROM medical_claim WHERE claim_type = 'institutional'",
+        "SELECT 'professional', count(DISTINCT claim_id) FROM medical_claim WHERE claim_type = 'professional'",
+    ] + [f"SELECT '{c} invalid', count(DISTINCT claim_id) FROM medical_claim WHERE {c} IS NOT NULL" for c in MEDICAL_DENOMINATORS]
+    el_den = ["SELECT 'all' AS n, count(DISTINCT patient_id) AS d FROM eligibility"] + [
+        f"SELECT '{c} invalid', count(DISTINCT patient_id) FROM eligibility WHERE {c} IS NOT NULL"
+        for c, _, _ in ELIGIBILITY_CODE_CHECKS
+    ]
+    denominators = (
+        f"SELECT 'medical_claim' AS source_table, n AS test_denominator_name, d::BIGINT AS denominator "
+        f"FROM ({' UNION ALL '.join(med_den)}) t UNION ALL "
+        f"SELECT 'eligibility', n, d::BIGINT FROM ({' UNION ALL '.join(el_den)}) t"
+    )
+    prefix = " ".join(
+        f"WHEN source_table = '{s}' AND test_category = '{cat}' THEN '{i + 1}_{cat}'"
+        for s, cats in CATEGORY_ORDER.items()
+        for i, cat in enumerate(cats)
+    )
+    checks = {
+        "dup": dup,
+        "elig_dup": elig_dup,
+        "claim_type": claim_type,
+        "med_missing": " UNION ALL ".join(med_missing),
+        "elig_missing": all_missing("eligibility", "patient_id", [n for n, _ in ELIGIBILITY_FIELDS]),
+        "rx_missing": all_missing("pharmacy_claim", "claim_id", [n for n, _ in PHARMACY_CLAIM_FIELDS]),
+        "med_invalid": " UNION ALL ".join(med_invalid),
+        "elig_invalid": " UNION ALL ".join(elig_invalid),
+        "med_plaus": med_plaus,
+        "elig_plaus": elig_plaus,
+        "header": f"{inst_details} UNION ALL {prof_details}",
+    }
+    detail_parts = []
+    for name, sql in checks.items():
+        key = "patient_id" if name.startswith("elig") else "claim_id"
+        detail_parts.append(
+            f"SELECT source_table, test_category, test_name, grain, claim_type, {key} AS foreign_key FROM ({sql}) {name}"
+        )
+    detail = f"""test_detail AS (
+    SELECT DISTINCT source_table, CASE {prefix} ELSE test_category END AS test_category, test_name, grain, claim_type,
+           foreign_key
+    FROM ({' UNION ALL '.join(detail_parts)}) u
+)"""
+    result = f"""WITH {detail},
+denominators AS ({denominators}),
+failures AS (
+    SELECT source_table, grain, test_category, test_name, claim_type, count(DISTINCT foreign_key) AS failures
+    FROM test_detail GROUP BY ALL
+)
+SELECT f.source_table, f.grain, f.test_category, f.test_name, f.claim_type, f.failures::BIGINT AS failures,
+       d.denominator
+FROM failures f JOIN denominators d
+  ON f.source_table = d.source_table
+ AND d.test_denominator_name = CASE WHEN f.test_name LIKE '%invalid' THEN f.test_name
+                                    WHEN f.source_table = 'medical_claim' THEN f.claim_type ELSE 'all' END
+WHERE f.source_table IN ('medical_claim', 'eligibility')
+UNION ALL
+SELECT source_table, grain, test_category, test_name, claim_type, failures::BIGINT,
+       (SELECT count(DISTINCT claim_id) FROM pharmacy_claim)::BIGINT
+FROM failures WHERE source_table = 'pharmacy_claim'"""
+    zero_checks = {
+        "medical_duplicates": "SELECT 1 FROM (SELECT claim_id FROM medical_claim GROUP BY claim_id, claim_line_number HAVING count(*) > 1) t",
+        "pharmacy_duplicates": "SELECT 1 FROM (SELECT claim_id FROM pharmacy_claim GROUP BY claim_id, claim_line_number HAVING count(*) > 1) t",
+        "eligibility_duplicates": f"SELECT 1 FROM ({elig_dup}) t",
+        "claim_type": f"SELECT 1 FROM ({claim_type}) t",
+        "header": f"SELECT 1 FROM ({checks['header']}) t",
+        "medical_invalid": f"SELECT 1 FROM ({checks['med_invalid']}) t",
+        "medical_missing": f"SELECT 1 FROM ({checks['med_missing']}) t",
+        "eligibility_invalid": f"SELECT 1 FROM ({checks['elig_invalid']}) t",
+        "eligibility_missing": f"SELECT 1 FROM ({checks['elig_missing']}) t",
+        "pharmacy_missing": f"SELECT 1 FROM ({checks['rx_missing']}) t",
+    }
+    zeros = " UNION ALL ".join(
+        f"SELECT '{s}', '{cat}', 0::BIGINT WHERE NOT EXISTS ({zero_checks[check]})" for s, cat, check in ZERO_ROW_CHECKS
+    )
+    summary = f"""WITH {detail}
+SELECT source_table, test_category, count(DISTINCT foreign_key)::BIGINT AS counts FROM test_detail GROUP BY ALL
+UNION ALL {zeros}"""
+    return {
+        "dq_claim_duplicates": dup,
+        "dq_eligibility_duplicates": elig_dup,
+        "dq_claim_type": claim_type,
+        "dq_medical_missing": checks["med_missing"],
+        "dq_eligibility_missing": checks["elig_missing"],
+        "dq_pharmacy_missing": checks["rx_missing"],
+        "dq_medical_invalid": checks["med_invalid"],
+        "dq_eligibility_invalid": checks["elig_invalid"],
+        "dq_medical_plausibility": med_plaus,
+        "dq_eligibility_plausibility": elig_plaus,
+        "dq_header_failures": f"{inst_lines} UNION ALL {prof_lines}",
+        "dq_header_details": checks["header"],
+        "dq_denominators": denominators,
+        "dq_test_detail": f"WITH {detail} SELECT * FROM test_detail",
+        "dq_test_result": result,
+        "dq_summary": summary,
+    }
+
+
+# Reference SQL (DuckDB) of each data-quality table, by table name.
+REFERENCE_SQL = _reference_sql()

@@ -138,3 +138,77 @@ def claims_without_enrollment(mc: DataFrame, rx: DataFrame, elig: DataFrame) ->
         )
 
     return count(mc, "medical claims without enrollment").unionByName(count(rx, "rx claims without enrollment"))
+
+
+def _reference_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB) of the date-profiling tables."""
+    from payerlake.operators.member_months import MEMBER_MONTHS_CTES
+
+    def presence(table: str, dates: list[str], prefix: str) -> str:
+        firsts = ", ".join(f"strftime(min({d}), '%Y%m') AS {d}" for d in dates)
+        long = " UNION ALL ".join(f"SELECT '{d}' AS t, {d} AS ym FROM {prefix}_firsts" for d in dates)
+        cols = ", ".join(f"max(CASE WHEN t = '{d}' THEN 1 ELSE 0 END)::BIGINT AS {d}" for d in dates)
+        return (
+            f"{prefix}_firsts AS (SELECT claim_id, {firsts} FROM {table} GROUP BY claim_id), "
+            f"{prefix}_long AS ({long}), "
+            f"{prefix}_dates AS (SELECT ym AS year_month, {cols} FROM {prefix}_long GROUP BY ym)"
+        )
+
+    med = presence("medical_claim", MEDICAL_DATES, "med")
+    rx = presence("pharmacy_claim", PHARMACY_DATES, "rx")
+    dup_cols = ["claim_start_date", "claim_end_date", "admission_date", "discharge_date"]
+    dups = f"""
+med_dup AS (
+    SELECT claim_id, {", ".join(f"count(DISTINCT {c}) > 1 AS {c}" for c in dup_cols)},
+           count(DISTINCT paid_date) > 1 AS med_paid_date
+    FROM medical_claim GROUP BY claim_id
+),
+rx_dup AS (SELECT claim_id, count(DISTINCT dispensing_date) > 1 AS dispensing_date FROM pharmacy_claim GROUP BY claim_id),
+duplicate_dates AS (
+    SELECT {", ".join(f"count(*) FILTER (WHERE {c})::BIGINT AS {c}" for c in dup_cols)},
+           count(*) FILTER (WHERE med_paid_date)::BIGINT AS med_paid_date,
+           (SELECT count(*) FILTER (WHERE dispensing_date) FROM rx_dup)::BIGINT AS dispensing_date,
+           count(*) FILTER (WHERE med_paid_date)::BIGINT AS rx_paid_date
+    FROM med_dup
+)"""
+    summary = f"""WITH {med}, {rx}, {MEMBER_MONTHS_CTES}, {dups},
+mm_count AS (SELECT year_month, count(*) AS member_months FROM member_months GROUP BY year_month)
+SELECT coalesce(a.year_month, b.year_month, c.year_month) AS year_month, c.member_months::BIGINT AS member_months,
+       a.claim_start_date, a.claim_end_date, a.admission_date, a.discharge_date, a.paid_date AS medical_paid_date,
+       b.dispensing_date, b.paid_date AS rx_paid_date
+FROM med_dates a FULL JOIN rx_dates b ON a.year_month = b.year_month FULL JOIN mm_count c ON a.year_month = c.year_month
+UNION ALL
+SELECT 'Duplicate', NULL, claim_start_date, claim_end_date, admission_date, discharge_date, med_paid_date,
+       dispensing_date, rx_paid_date
+FROM duplicate_dates"""
+    return {
+        "medical_claim_dates": f"WITH {med} SELECT * FROM med_dates",
+        "pharmacy_claim_dates": f"WITH {rx} SELECT * FROM rx_dates",
+        "duplicate_dates": f"WITH {dups} SELECT * FROM duplicate_dates",
+        "date_summary": summary,
+        "date_issues": """
+SELECT 'claim_start_date > claim_end_date' AS test_description,
+       count(DISTINCT CASE WHEN claim_start_date > claim_end_date THEN claim_id END)::BIGINT AS claim_count
+FROM medical_claim
+UNION ALL
+SELECT 'admission_date > discharge_date',
+       count(DISTINCT CASE WHEN admission_date > discharge_date THEN claim_id END)::BIGINT FROM medical_claim
+UNION ALL
+SELECT 'enrollment_start_date > enrollment_end_date',
+       count(*) FILTER (WHERE enrollment_start_date > enrollment_end_date)::BIGINT FROM eligibility""",
+        "claims_without_enrollment": """
+SELECT 'medical claims without enrollment' AS test_description, count(DISTINCT claim_id)::BIGINT AS claim_count
+FROM medical_claim m WHERE NOT EXISTS (SELECT 1 FROM eligibility e WHERE e.patient_id = m.patient_id)
+UNION ALL
+SELECT 'rx claims without enrollment', count(DISTINCT claim_id)::BIGINT
+FROM pharmacy_claim p WHERE NOT EXISTS (SELECT 1 FROM eligibility e WHERE e.patient_id = p.patient_id)""",
+    }
+
+
+_REFERENCE = _reference_sql()
+MEDICAL_CLAIM_DATES_SQL = _REFERENCE["medical_claim_dates"]
+PHARMACY_CLAIM_DATES_SQL = _REFERENCE["pharmacy_claim_dates"]
+DUPLICATE_DATES_SQL = _REFERENCE["duplicate_dates"]
+DATE_SUMMARY_SQL = _REFERENCE["date_summary"]
+DATE_ISSUES_SQL = _REFERENCE["date_issues"]
+CLAIMS_WITHOUT_ENROLLMENT_SQL = _REFERENCE["claims_without_enrollment"]
