@@ -38,9 +38,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return round(float(v), 9)
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, int):
@@ -53,7 +53,7 @@ def norm(v):
 
 
 def assert_same_rows(spark_df, sql: str, sf_dir: str, columns: list[str] | None = None):
-    """Spark and DuckDB results are equal as multisets of rows (floats to 6 places)."""
+    """Spark and DuckDB results are equal as multisets of rows (floats to 9 places)."""
     cols, duck = duckdb_rows(sql, sf_dir)
     columns = columns or spark_df.columns
     missing = [c for c in columns if c not in cols]
