@@ -212,7 +212,7 @@ def core_procedure(mc: DataFrame, claim_data: DataFrame, icd10pcs: DataFrame) ->
 def core_encounter(core_claims: DataFrame, grouper: DataFrame, descriptions: dict[str, DataFrame]) -> DataFrame:
     """One row per encounter with summed cost and the encounter's codes and descriptions.
 
-    The original definition joins the claim rows to the encounter grouper a
+    The measure joins the claim rows to the encounter grouper a
     second time, so each amount counts once per grouper row of its line. That
     multiplicity is computed per (claim, line, patient) and used as a weight,
     instead of materialising the repeated rows.

@@ -393,7 +393,7 @@ def dq_medical_plausibility(mc: DataFrame) -> DataFrame:
 def dq_eligibility_plausibility(elig: DataFrame) -> DataFrame:
     """Patients whose rows disagree on demographics, or with birth after death.
 
-    Following the original definition, birth after death is reported only when
+    By definition, birth after death is reported only when
     the patient's rows with birth after death also hold several genders.
     """
     reversed_ = F.col("birth_date") > F.col("death_date")

@@ -46,8 +46,8 @@ def _several(c: str) -> Column:
 def duplicate_dates(mc: DataFrame, rx: DataFrame) -> DataFrame:
     """One row: claims with more than one value of each claim-level date.
 
-    ``rx_paid_date`` is read from medical claims' paid date, as in the
-    original definition, so it equals ``med_paid_date``.
+    ``rx_paid_date`` is defined on medical claims' paid date, so it
+    equals ``med_paid_date``.
     """
     med = mc.groupBy("claim_id").agg(
         *[_several(c).alias(c) for c in ["claim_start_date", "claim_end_date", "admission_date", "discharge_date"]],

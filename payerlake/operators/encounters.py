@@ -403,7 +403,7 @@ def claim_encounter_data(attributes: DataFrame, professional: DataFrame) -> Data
     """Encounter fields per claim: inpatient claims plus unmatched or ambiguous clinician claims.
 
     Clinician claims matched to exactly one encounter are not included (they
-    appear only in the crosswalk), following the original definition.
+    appear only in the crosswalk), as the table is defined.
     """
     inst = attributes.select(
         "patient_id",

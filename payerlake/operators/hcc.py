@@ -303,7 +303,7 @@ def hcc_disease_interactions(hierarchy: DataFrame, demographic: DataFrame, lk: L
 def hcc_count_factors(hierarchy: DataFrame, demographic: DataFrame, lk: Lookups, cfg: Config) -> DataFrame:
     """Coefficient for the number of payable HCCs.
 
-    Buckets are '4'..'9' and '>=10'; following the original definition the
+    Buckets are '4'..'9' and '>=10'; by definition the
     top bucket starts above ten, so exactly ten HCCs get no count factor.
     """
     n = hierarchy.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -387,7 +387,7 @@ def readmission_summary(augmented: DataFrame) -> DataFrame:
 def readmission_crude(encounters: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Crude pairing over encounters with valid dates and no overlap, no clinical logic.
 
-    The 30-day flag follows the original definition, whose date difference
+    The 30-day flag is defined with its date difference
     has its arguments swapped: any later stay counts.
     """
     overlapping = overlaps.select(F.col("encounter_id_a").alias("encounter_id")).unionByName(

@@ -250,7 +250,7 @@ def service_category_grouper(mc: DataFrame, ms_drg: DataFrame, apr_drg: DataFram
 def service_input_tests(mc: DataFrame) -> DataFrame:
     """Distinct (claim_id, dq_problem) for the grouper's input checks.
 
-    The seven code-validity checks of the original definition can never fire
+    The seven code-validity checks, as defined, can never fire
     (they test a joined column for NULL after an inner join), so they yield no
     rows here either.
     """
