@@ -532,41 +532,45 @@ def dq_test_result(detail: DataFrame, denominators: DataFrame, rx: DataFrame) ->
     return med_el.select(*cols).unionByName(pharm.select(*cols))
 
 
-# Categories that get a zero row when their source check found nothing.
+# Categories that get a zero row when their source check found nothing, with
+# the detail rows that the source check produces.
 ZERO_ROW_CHECKS = [
-    ("medical_claim", "1_duplicate_claims", "medical_duplicates"),
-    ("medical_claim", "2_claim_type", "claim_type"),
-    ("medical_claim", "3_header", "header"),
-    ("medical_claim", "4_invalid_values", "medical_invalid"),
-    ("medical_claim", "5_missing_values", "medical_missing"),
-    ("eligibility", "1_duplicate_eligibility", "eligibility_duplicates"),
-    ("eligibility", "2_invalid_values", "eligibility_invalid"),
-    ("eligibility", "3_missing_values", "eligibility_missing"),
-    ("pharmacy_claim", "1_duplicate_claims", "pharmacy_duplicates"),
-    ("pharmacy_claim", "2_missing_values", "pharmacy_missing"),
+    ("medical_claim", "1_duplicate_claims", "test_name = 'duplicate medical claims'"),
+    ("medical_claim", "2_claim_type",
+     "source_table = 'medical_claim' AND test_name IN ('claim_type missing', 'claim_type mapping incorrect')"),
+    ("medical_claim", "3_header", "source_table = 'medical_claim' AND test_category = '3_header'"),
+    ("medical_claim", "4_invalid_values", "source_table = 'medical_claim' AND test_name LIKE '% invalid'"),
+    ("medical_claim", "5_missing_values", "source_table = 'medical_claim' AND test_category = '5_missing_values'"),
+    ("eligibility", "1_duplicate_eligibility", "test_name = 'duplicate eligibility'"),
+    ("eligibility", "2_invalid_values", "source_table = 'eligibility' AND test_category = '2_invalid_values'"),
+    ("eligibility", "3_missing_values", "source_table = 'eligibility' AND test_category = '3_missing_values'"),
+    ("pharmacy_claim", "1_duplicate_claims", "test_name = 'duplicate pharmacy claims'"),
+    ("pharmacy_claim", "2_missing_values", "source_table = 'pharmacy_claim' AND test_category = '2_missing_values'"),
 ]
 
 
-def dq_summary(detail: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
-    """Distinct failing keys per (table, category), plus zero rows for clean checks."""
+def dq_summary(detail: DataFrame) -> DataFrame:
+    """Distinct failing keys per (table, category), plus zero rows for clean checks.
+
+    A zero row depends on its source check, not on the category: the claim
+    type check can be clean while 'claim_type invalid' rows carry its category.
+    Whether each check found anything is read from the detail rows it produced,
+    in one aggregation.
+    """
     counts = detail.groupBy("source_table", "test_category").agg(
         F.count_distinct("foreign_key").cast("long").alias("counts")
     )
-    spark = detail.sparkSession
-    flags = [
-        sources[check].select(F.lit(1).alias("_hit")).limit(1).select(F.lit(check).alias("_check"), "_hit")
-        for _, _, check in ZERO_ROW_CHECKS
+    found = detail.agg(*[F.max(F.when(F.expr(pred), 1)).alias(f"_z{i}") for i, (_, _, pred) in enumerate(ZERO_ROW_CHECKS)])
+    zeros = [
+        found.filter(F.col(f"_z{i}").isNull()).select(
+            F.lit(source).alias("source_table"), F.lit(category).alias("test_category"), F.lit(0).cast("long").alias("counts")
+        )
+        for i, (source, category, _) in enumerate(ZERO_ROW_CHECKS)
     ]
-    hits = flags[0]
-    for f in flags[1:]:
-        hits = hits.unionByName(f)
-    wanted = spark.createDataFrame(
-        [(s, c, k) for s, c, k in ZERO_ROW_CHECKS], "source_table string, test_category string, _check string"
-    )
-    zeros = wanted.join(hits, "_check", "left_anti").select(
-        "source_table", "test_category", F.lit(0).cast("long").alias("counts")
-    )
-    return counts.unionByName(zeros)
+    out = counts
+    for z in zeros:
+        out = out.unionByName(z)
+    return out
 
 
 def dq_use_case(detail: DataFrame, mc: DataFrame, rx: DataFrame, elig: DataFrame) -> DataFrame:
@@ -761,8 +765,20 @@ FROM failures WHERE source_table = 'pharmacy_claim'"""
         "eligibility_missing": f"SELECT 1 FROM ({checks['elig_missing']}) t",
         "pharmacy_missing": f"SELECT 1 FROM ({checks['rx_missing']}) t",
     }
+    zero_rows = [
+        ("medical_claim", "1_duplicate_claims", "medical_duplicates"),
+        ("medical_claim", "2_claim_type", "claim_type"),
+        ("medical_claim", "3_header", "header"),
+        ("medical_claim", "4_invalid_values", "medical_invalid"),
+        ("medical_claim", "5_missing_values", "medical_missing"),
+        ("eligibility", "1_duplicate_eligibility", "eligibility_duplicates"),
+        ("eligibility", "2_invalid_values", "eligibility_invalid"),
+        ("eligibility", "3_missing_values", "eligibility_missing"),
+        ("pharmacy_claim", "1_duplicate_claims", "pharmacy_duplicates"),
+        ("pharmacy_claim", "2_missing_values", "pharmacy_missing"),
+    ]
     zeros = " UNION ALL ".join(
-        f"SELECT '{s}', '{cat}', 0::BIGINT WHERE NOT EXISTS ({zero_checks[check]})" for s, cat, check in ZERO_ROW_CHECKS
+        f"SELECT '{s}', '{cat}', 0::BIGINT WHERE NOT EXISTS ({zero_checks[check]})" for s, cat, check in zero_rows
     )
     summary = f"""WITH {detail}
 SELECT source_table, test_category, count(DISTINCT foreign_key)::BIGINT AS counts FROM test_detail GROUP BY ALL

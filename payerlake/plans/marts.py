@@ -505,7 +505,7 @@ class Marts:
 
     @cached_property
     def dq_checks(self) -> dict[str, DataFrame]:
-        """Failure rows of each check, staged once for detail, summary and results."""
+        """Failure rows of each check; only their union (the detail table) is staged."""
         header = self.dq_header_details("institutional").unionByName(self.dq_header_details("professional"))
         raw = {
             "medical_duplicates": self.dq_claim_duplicates.filter("source_table = 'medical_claim'"),
@@ -521,7 +521,7 @@ class Marts:
             "eligibility_plausibility": self.dq_eligibility_plausibility,
             "header": header,
         }
-        return {k: self.stage(f"dq_{k}", v) for k, v in raw.items()}
+        return raw
 
     @cached_property
     def dq_test_detail(self) -> DataFrame:
@@ -533,7 +533,7 @@ class Marts:
 
     @cached_property
     def dq_summary(self) -> DataFrame:
-        return dq.dq_summary(self.dq_test_detail, self.dq_checks)
+        return dq.dq_summary(self.dq_test_detail)
 
     @cached_property
     def dq_use_case(self) -> DataFrame:
