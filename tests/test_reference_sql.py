@@ -7,7 +7,15 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from payerlake.operators import data_quality, date_profiling, encounters, member_months, pmpm, service_categories
+from payerlake.operators import (
+    data_quality,
+    date_profiling,
+    encounters,
+    member_months,
+    pmpm,
+    reference_core,
+    service_categories,
+)
 from payerlake.plans import jobs
 
 CASES = {
@@ -38,6 +46,18 @@ CASES = {
     "date_issues": date_profiling.DATE_ISSUES_SQL,
     "claims_without_enrollment": date_profiling.CLAIMS_WITHOUT_ENROLLMENT_SQL,
     **data_quality.REFERENCE_SQL,
+    "encounter_grouper": reference_core.ENCOUNTER_GROUPER_SQL,
+    "core_medical_claim": reference_core.CORE_MEDICAL_CLAIM_SQL,
+    "core_encounter": reference_core.CORE_ENCOUNTER_SQL,
+    "readmit_encounters": reference_core.READMIT_ENCOUNTERS_SQL,
+    "condition_history_long": reference_core.CONDITION_HISTORY_LONG_SQL,
+    "core_provider": reference_core.CORE_PROVIDER_SQL,
+    "core_eligibility": reference_core.CORE_ELIGIBILITY_SQL,
+    "core_pharmacy_claim": reference_core.CORE_PHARMACY_CLAIM_SQL,
+    "read_medical_claims": reference_core.READ_CLAIMS_INPUT_SQL,
+    "ccsr_diagnosis_map": reference_core.CCSR_DIAGNOSIS_MAP_SQL,
+    "ccsr_procedure_map": reference_core.CCSR_PROCEDURE_MAP_SQL,
+    "hcc_members": reference_core.HCC_MEMBERS_SQL,
 }
 
 # The odd tables hold NULLs, repeated rows and repeated keys; checked for the
@@ -49,6 +69,8 @@ ODD_CASES = [
     "attach_professional_claims",
     "core_condition",
     "dq_test_result",
+    "core_encounter",
+    "hcc_members",
 ]
 
 
