@@ -78,7 +78,7 @@ def ccsr_condition_long(condition: DataFrame, dx_pivot: DataFrame, lk: Lookups,
         F.col("code").alias("ccsr_parent_category"),
         F.col("category").alias("body_system"),
         F.col("description").alias("parent_category_description"),
-    )
+    ).distinct()
     pivot = lk.small("ccsr_dx_map", dx_pivot.drop("_model_run_time"))
     return (
         condition.select("encounter_id", "claim_id", "patient_id", "code", "diagnosis_rank")
@@ -165,7 +165,9 @@ def ccsr_condition_wide(long: DataFrame, dx_pivot: DataFrame, cfg: Config) -> Da
     """
     categories = _category_list(dx_pivot, "ccsr_category")
     keys = ["encounter_id", "claim_id", "patient_id"]
-    ranks = long.filter(F.col("ccsr_category").isNotNull()).groupBy(*keys, "ccsr_category").agg(
+    # Unmapped conditions (NULL category) keep their group; most groups have a
+    # NULL encounter, so the groups are formed by aggregation, never by a join.
+    ranks = long.groupBy(*keys, "ccsr_category").agg(
         F.min(F.when(F.col("diagnosis_rank") == 1, 1).otherwise(0)).alias("_only_first"),
         F.max(F.when(F.col("diagnosis_rank") == 1, 1).otherwise(0)).alias("_first"),
         F.max(F.when(F.col("diagnosis_rank") >= 1, 1).otherwise(0)).alias("_nth"),
@@ -179,17 +181,8 @@ def ccsr_condition_wide(long: DataFrame, dx_pivot: DataFrame, cfg: Config) -> Da
         .when(F.col("_not_first") == 1, 3)
         .otherwise(-99)
     )
-    per_group = (
-        long.select(*keys)
-        .distinct()
-        .join(
-            ranks.groupBy(*keys).agg(
-                F.map_from_entries(F.collect_list(F.struct("ccsr_category", value.alias("v")))).alias("_m")
-            ),
-            keys,
-            "left",
-        )
-    )
+    entry = F.when(F.col("ccsr_category").isNotNull(), F.struct("ccsr_category", value.alias("v")))
+    per_group = ranks.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
     cols = [F.coalesce(F.col("_m")[c], F.lit(0)).cast("long").alias(f"dxccsr_{c}") for c in categories]
     return per_group.select(
         *keys, *cols, F.lit(cfg.dxccsr_version).alias("dxccsr_version"), F.lit(cfg.run_ts_text).alias("_model_run_time")

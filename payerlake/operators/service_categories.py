@@ -406,3 +406,12 @@ grouper AS (
 PROFESSIONAL_SERVICE_LABELS_SQL = f"WITH {_PROFESSIONAL_LABELS_CTES} SELECT * FROM prof_labels"
 INSTITUTIONAL_SERVICE_LABELS_SQL = f"WITH {_INSTITUTIONAL_LABELS_CTES} SELECT * FROM inst_labels"
 SERVICE_CATEGORY_GROUPER_SQL = f"WITH {GROUPER_CTES} SELECT * FROM grouper"
+MULTI_CATEGORY_CLAIMS_SQL = (
+    f"WITH {_INSTITUTIONAL_LABELS_CTES} SELECT claim_id, count(DISTINCT service_category_2) AS "
+    "distinct_service_category_count FROM inst_labels GROUP BY claim_id HAVING count(DISTINCT service_category_2) > 1"
+)
+MULTI_CATEGORY_LINES_SQL = (
+    f"WITH {_PROFESSIONAL_LABELS_CTES} SELECT claim_id, claim_line_number, count(DISTINCT service_category_2) AS "
+    "distinct_service_category_count FROM prof_labels GROUP BY claim_id, claim_line_number "
+    "HAVING count(DISTINCT service_category_2) > 1"
+)

@@ -58,6 +58,19 @@ CASES = {
     "ccsr_diagnosis_map": reference_core.CCSR_DIAGNOSIS_MAP_SQL,
     "ccsr_procedure_map": reference_core.CCSR_PROCEDURE_MAP_SQL,
     "hcc_members": reference_core.HCC_MEMBERS_SQL,
+    "ccsr_condition_long": reference_core.CCSR_CONDITION_LONG_SQL,
+    "ccsr_condition_singular": reference_core.CCSR_CONDITION_SINGULAR_SQL,
+    "ccsr_procedure_long": reference_core.CCSR_PROCEDURE_LONG_SQL,
+    "hcc_eligible_conditions": reference_core.HCC_ELIGIBLE_CONDITIONS_SQL,
+    "hcc_mapping": reference_core.HCC_MAPPING_SQL,
+    "hcc_hierarchy": reference_core.HCC_HIERARCHY_SQL,
+    "readmit_procedure_ccs": reference_core.READMIT_PROCEDURE_CCS_SQL,
+    "encounter_overlaps": reference_core.ENCOUNTER_OVERLAPS_SQL,
+    "cms_chronic_standard": reference_core.CMS_CHRONIC_STANDARD_SQL,
+    "service_input_tests": reference_core.SERVICE_INPUT_TESTS_SQL,
+    "service_input_results": reference_core.SERVICE_INPUT_RESULTS_SQL,
+    "multi_category_claims": service_categories.MULTI_CATEGORY_CLAIMS_SQL,
+    "multi_category_lines": service_categories.MULTI_CATEGORY_LINES_SQL,
 }
 
 # The odd tables hold NULLs, repeated rows and repeated keys; checked for the
@@ -94,3 +107,14 @@ def test_reference_results_are_not_empty(sf0001):
     for name in ["service_category_grouper", "stitch_encounters", "core_condition", "pmpm", "dq_test_detail"]:
         _, rows = duckdb_rows(CASES[name], sf0001)
         assert rows, name
+
+
+def test_ccsr_condition_wide_matches_pivot_sql(spark, sf0001):
+    """The wide table equals a literal pivot over every category of the diagnosis map."""
+    from compare import duckdb_rows
+
+    _, cats = duckdb_rows(
+        f"SELECT DISTINCT ccsr_category FROM ({reference_core.CCSR_DIAGNOSIS_MAP_SQL}) t ORDER BY 1", sf0001
+    )
+    sql = reference_core.ccsr_condition_wide_sql([c[0] for c in cats])
+    assert_same_rows(jobs.ccsr_condition_wide(spark, sf0001), sql, sf0001)
