@@ -10,37 +10,19 @@ its lineage.
 
 from __future__ import annotations
 
-import logging
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate tables, reachable by the driver and every executor.
 
-    When it is unset and Spark runs in local mode, a fresh folder under the
-    machine's temporary directory is created and set; on a cluster an unset
-    folder is an error, since executors need a shared location.
+    It is the one named by ``spark.checkpoint.dir``; where that is unset, a folder
+    inside ``spark.sql.warehouse.dir``, which the whole cluster shares as well.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jdir.get() if jdir.isDefined() else None
-    if d:
-        return d
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="payerlake-checkpoint-")
-    log.warning("spark.checkpoint.dir is unset; using %s for this local session", d)
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    return folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staging"
 
 
 class Stager:
