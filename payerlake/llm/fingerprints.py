@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payerlake.llm.ragged import byte_array, mix, runs, slices, words
 
@@ -97,7 +98,7 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> list[str]:
     return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(whole, cells)]
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of each whole text; null counts as empty, equal texts have equal fingerprints."""
     for texts in batches:
@@ -109,7 +110,7 @@ def _cells(prints: pa.Array) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(digits), ">u2").reshape(len(prints), -1)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Estimated share of five-word spans that two fingerprinted texts have in common, 0 to 1.
 
@@ -124,7 +125,7 @@ def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(np.where(equal, 1.0, 2 * overlap / (1 + overlap)))
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(T.LongType())
 def common_prefix(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Number of leading UTF-8 bytes that two whole texts share."""
     for one, other in batches:
