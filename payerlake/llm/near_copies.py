@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,9 @@ BANDS = 25
 ROWS = 5
 SLOTS = BANDS * ROWS
 SLICE = 1 << 22
-PIVOTS = 3
+PIVOTS = 2
+SKETCH = -(-SLOTS // 16)
+PADDING = 16 * SKETCH - SLOTS
 _FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,11 +93,22 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
     return out
 
 
+def sketch_agreement(a: Column, b: Column) -> Column:
+    """Slots in which two sketches agree: each slot has four bits, 16 slots fill a number."""
+    total = F.lit(-PADDING)
+    for k in range(SKETCH):
+        x = a[k].bitwiseXOR(b[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        total = total + 16 - F.bit_count(x)
+    return total
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
-def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """One key for each band of the signature of a lower-cased text; null for texts without words."""
+def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For a lower-cased text, one key for each band of its signature, then the signature's sketch; null without words."""
     for texts in batches:
-        keys = [np.zeros((0, BANDS), np.uint64)]
+        keys = [np.zeros((0, BANDS + SKETCH), np.uint64)]
         for data, offsets in slices(texts, SLICE):
             doc, h = shingles(data, offsets)
             # 20 bits for the text and 44 for the shingle: one sort finds and counts equal ones.
@@ -104,10 +117,11 @@ def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(found), 0)
             for k in range(ROWS):
                 bands = mix(bands + found[:, k::ROWS] * _FACTORS[k])
-            bands[found[:, 0] == 0] = 0
-            keys.append(bands)
+            short = np.pad(found >> np.uint64(60), ((0, 0), (0, PADDING))).reshape(-1, SKETCH, 16)
+            sketch = np.bitwise_or.reduce(short << np.arange(0, 64, 4, dtype=np.uint64), 2)
+            keys.append(np.where(found[:, :1] > 0, np.concatenate([bands, sketch], 1), 0))
         all_keys = np.concatenate(keys)
-        lists = pa.array(np.append(np.arange(len(all_keys)), len(all_keys)) * BANDS, pa.int32(), mask=np.append(all_keys[:, 0] == 0, False))
+        lists = pa.array(np.append(np.arange(len(all_keys)), len(all_keys)) * (BANDS + SKETCH), pa.int32(), mask=np.append(all_keys[:, 0] == 0, False))
         yield pa.ListArray.from_arrays(lists, all_keys.view(np.int64).ravel())
 
 
@@ -146,7 +160,7 @@ def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id`` and ``n_texts``, the different texts in the class.
+    """One row per document: its id, ``class_id``, ``n_texts`` (different texts in the class) and ``text_key``.
 
     Two texts are linked if the weighted Jaccard similarity of their five-word
     shingles, ignoring case and punctuation, is at least ``threshold`` and their
@@ -156,34 +170,51 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
 
     Equal texts are one node. Candidates of a band are compared with a few pivots
     first; once these have joined a group of near copies, only texts of the band that
-    are still in different classes are compared with each other, so a group of any
-    size costs few comparisons and no candidate pair across classes is left out.
+    are still in different classes are compared with each other, if their whole
+    signatures agree about as often as linked texts' do. A group of any size costs few
+    comparisons, and no candidate pair across classes is left out.
     """
     stage = Stager(docs.sparkSession)
     lower = F.lower(F.coalesce(text, F.lit("")))
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(lower)).alias("node"), lower.alias("text"))
-    signed = stage("signatures", rows.select("id", "node", band_keys("text").alias("bands")))
-    distinct = signed.where("bands IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    signed = stage("signatures", rows.select("id", "node", signature("text").alias("signature")))
+    distinct = signed.where("signature IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
 
-    keys = stage("keys", distinct.select("node", "id", F.explode("bands").alias("band")))
-    shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    keys = stage("keys", distinct.select("node", "id", F.explode(F.slice("signature", 1, BANDS)).alias("band")))
+    shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stage("members", keys.join(shared, "band"))
+    # The original of a group of near copies agrees with most of them in every band, which makes it the best pivot.
+    popular = members.groupBy("node").agg(F.sum("n").alias("popularity"))
+    members = stage("ranked_members", members.drop("n").join(popular, "node"))
 
     wanted = members.select("node", "id").distinct()
     bags = stage("bags", rows.join(wanted, ["node", "id"], "left_semi").select("node", shingle_bag("text").alias("bag")).dropDuplicates(["node"]))
 
+    # Of two texts at the threshold, 15 in 16 unequal slots differ in four bits; four standard deviations are allowed.
+    chance = threshold + (1 - threshold) / 16
+    agreeing = SLOTS * chance - 4 * (SLOTS * chance * (1 - chance)) ** 0.5
+    sketches = distinct.select("node", F.slice("signature", BANDS + 1, SKETCH).alias("sketch"))
+
     links = tested = None
     classes = members.select("node", F.col("node").alias("class")).distinct()
     for turn in range(PIVOTS + 1):
-        placed = members.select("band", "node").join(classes, "node")
-        split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node", "class")).alias("pivot"))
+        placed = members.join(classes, "node")
+        if turn:
+            placed = placed.join(pivots, "band")
+        rank = F.struct("popularity", "node", "class")
+        outside = F.when(F.col("class") != F.col("old_class"), rank) if turn else rank
+        split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.max(outside).alias("pivot"))
         split = split.where("least != most").select("band", F.col("pivot.node").alias("pivot"), F.col("pivot.class").alias("pivot_class"))
         placed = placed.join(split, "band")
+        if not turn:
+            pivots = split.select("band", F.col("pivot").alias("old_pivot"))
         if turn < PIVOTS:
             pairs = placed.where("class != pivot_class").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         else:
-            other = placed.select("band", F.col("node").alias("b"), F.col("class").alias("b_class"))
-            pairs = placed.select("band", F.col("node").alias("a"), "class").join(other, "band").where("class < b_class").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            placed = placed.join(sketches, "node").select("band", "node", "class", "sketch")
+            other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "sketch")))
+            pairs = placed.join(other, "band").where((F.col("class") < F.col("other_class")) & (sketch_agreement(F.col("sketch"), F.col("other_sketch")) >= agreeing))
+            pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -195,15 +226,29 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
         tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
         joined = components(links, stage, f"links_{turn}")
         classes = stage(f"classes_{turn}", members.select("node").distinct().join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("class")))
+        if not turn:
+            pivots = pivots.join(classes, pivots["old_pivot"] == classes["node"]).select("band", "old_pivot", F.col("class").alias("old_class"))
+            pivots = stage("pivots", pivots)
 
     nodes = distinct.select("node", "id").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = nodes.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("n_texts"))
     nodes = nodes.join(smallest, "class").select("node", "class_id", "n_texts")
-    result = signed.select("id", F.when(F.col("bands").isNotNull(), F.col("node")).alias("node")).join(nodes, "node", "left")
-    return result.select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_texts", F.lit(1)).alias("n_texts"))
+    result = signed.select("id", F.when(F.col("signature").isNotNull(), F.col("node")).alias("node")).join(nodes, "node", "left")
+    return result.select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_texts", F.lit(1)).alias("n_texts"), F.col("node").alias("text_key"))
+
+
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each class of near copies, the one with the smallest id.
+
+    Texts without a word stay, and so do rows without an id.
+    """
+    found = near_copy_classes(docs, id_column=id_column, text=text)
+    gone = found.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("_id"), F.col("text_key").alias("_key")).where("_key IS NOT NULL").distinct()
+    keyed = docs.withColumn("_id", F.col(id_column)).withColumn("_key", F.unhex(F.md5(F.lower(F.coalesce(text, F.lit(""))))))
+    return keyed.join(gone, ["_id", "_key"], "left_anti").dropDuplicates(["_id", "_key"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, and whether it is the one to keep."""
     found = near_copy_classes(spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
+    return found.drop("text_key").withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
