@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +20,7 @@ PRIME = (1 << 31) - 1
 BASES = 1_000_003, 998_244_353
 SPAN_WORDS = 5
 CELLS = 64
+SLICE = 1 << 18
 ROWS = 200
 _LOW = np.uint64(PRIME)
 _SHIFT = np.uint64(31)
@@ -102,7 +102,7 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> list[str]:
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of each whole text; null counts as empty, equal texts have equal fingerprints."""
     for texts in batches:
-        yield pa.array([f for part in slices(texts) for f in fingerprints(*part)], pa.string())
+        yield pa.array([f for part in slices(texts, SLICE) for f in fingerprints(*part)], pa.string())
 
 
 def _cells(prints: pa.Array) -> np.ndarray:
@@ -135,12 +135,3 @@ def common_prefix(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
             found.append(common_extensions(PrefixHashes(a[0]), PrefixHashes(b[0]), a[1], b[1]))
         yield pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
 
-
-def compare_texts(pairs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
-    """Add fingerprints of ``text`` and of other text columns, and how alike they are.
-
-    ``others`` maps a short name to its column. Each name adds ``<name>_fingerprint``
-    and ``near_<name>``; ``text`` adds ``fingerprint``. The frame's other columns stay.
-    """
-    prints = pairs.select("*", fingerprint(text).alias("fingerprint"), *(fingerprint(c).alias(f"{n}_fingerprint") for n, c in others.items()))
-    return prints.select("*", *(likeness("fingerprint", f"{n}_fingerprint").alias(f"near_{n}") for n in others))
