@@ -78,7 +78,7 @@ def ccsr_condition_long(condition: DataFrame, dx_pivot: DataFrame, lk: Lookups,
         F.col("code").alias("ccsr_parent_category"),
         F.col("category").alias("body_system"),
         F.col("description").alias("parent_category_description"),
-    ).distinct()
+    )
     pivot = lk.small("ccsr_dx_map", dx_pivot.drop("_model_run_time"))
     return (
         condition.select("encounter_id", "claim_id", "patient_id", "code", "diagnosis_rank")

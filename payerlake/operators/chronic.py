@@ -131,7 +131,7 @@ def cms_chronic_opioid(
     )
     ndc_rules = lk.small(
         "chronic_rules",
-        rules.filter((F.col("code_system") == "NDC") & (F.col("additional_logic") != NALTREXONE))
+        rules.filter((F.col("code_system") == "NDC") & ~F.col("additional_logic").eqNullSafe(NALTREXONE))
         .select(F.col("code").alias("_ndc"), *RULE_FIELDS)
         .distinct(),
     )

@@ -7,21 +7,14 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.codes import year_month
 
-# HyperLogLog++ relative standard deviation: 1% keeps two standard deviations
-# (about 95% of estimates) within 2% of the exact count.
-RELATIVE_SD = 0.01
-# Groups estimated at or below this many patients are recounted exactly; the
-# margin over 100 covers the estimate's error on small counts.
-EXACT_BELOW = 1000
+# A sketch of 2**15 entries: exact up to that many patients, a standard error of 0.6% beyond.
+SKETCH_BITS = 15
 
 
 def approx_distinct_patients_by_category(mc: DataFrame, grouper: DataFrame) -> DataFrame:
     """Estimated distinct patients with medical spend per (month, level-1 category).
 
-    A sketch per group gives the estimate in one aggregation with map-side
-    combining; groups whose estimate is small are recounted exactly from the
-    distinct (group, patient) pairs of those groups only, so small counts are
-    exact and large ones cost no distinct shuffle of all pairs.
+    A sketch per group gives the count in one aggregation with map-side combining.
     """
     lines = mc.select(
         "claim_id",
@@ -34,23 +27,5 @@ def approx_distinct_patients_by_category(mc: DataFrame, grouper: DataFrame) -> D
         "year_month", "service_category_1", "patient_id"
     )
     keys = ["year_month", "service_category_1"]
-    estimate = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("patient_id", RELATIVE_SD).alias("_estimate")
-    )
-    # One row per month and category: a small table.
-    small_groups = estimate.filter(F.col("_estimate") <= EXACT_BELOW).select(*keys)
-    exact = (
-        rows.filter(F.col("patient_id").isNotNull())
-        .join(F.broadcast(small_groups), keys, "left_semi")
-        .select(*keys, "patient_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimate.join(exact, keys, "left").select(
-        *keys,
-        F.when(F.col("_estimate") <= EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_estimate"))
-        .cast("long")
-        .alias("patients"),
-    )
+    patients = F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", SKETCH_BITS))
+    return rows.groupBy(*keys).agg(F.coalesce(patients, F.lit(0)).cast("long").alias("patients"))

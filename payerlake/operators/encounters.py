@@ -484,242 +484,3 @@ def encounter_quality_summary(claims: DataFrame) -> DataFrame:
     totals = claims.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(f"_f{i}") for i, (_, c) in enumerate(fields)])
     stack = ", ".join(f"'{name}', _f{i}" for i, (name, _) in enumerate(fields))
     return totals.selectExpr(f"stack({len(fields)}, {stack}) as (field, total_count)")
-
-
-def _reference_sql() -> dict[str, str]:
-    """Reference SQL (DuckDB) of the encounter chain, written from the definitions.
-
-    Stitching here is the brute-force form: every linking pair is
-    materialised and a claim closes when no pair passes over it.
-    """
-    checked = CHECKED_COLUMNS
-    flag_cols = ",\n           ".join(
-        f"CASE WHEN count(DISTINCT {c}) > 1 THEN 1 ELSE 0 END AS {c}_not_unique,\n"
-        f"           CASE WHEN max({c}) IS NULL THEN 1 ELSE 0 END AS {c}_missing"
-        for c in checked
-    )
-    problem = " OR ".join(f"{f} = 1" for f in PROBLEM_FLAGS)
-    insight = " OR ".join(f"{f} = 1" for f in INSIGHT_FLAGS)
-    rb = (
-        "(revenue_center_code IN ('0100', '0101', '0160', '0164', '0167', '0169', '0179', '0199', '0219', "
-        "'1000', '1001', '1002') "
-        "OR (regexp_full_match(revenue_center_code, '01[1-5][0-9]') AND revenue_center_code NOT LIKE '%5') "
-        "OR regexp_full_match(revenue_center_code, '017[0-4]') OR regexp_full_match(revenue_center_code, '019[0-4]') "
-        "OR (regexp_full_match(revenue_center_code, '020[0-9]') AND revenue_center_code <> '0205') "
-        "OR regexp_full_match(revenue_center_code, '021[0-4]'))"
-    )
-    inpatient = f"""
-ip_claims AS (
-    SELECT claim_id FROM medical_claim WHERE claim_id IS NOT NULL GROUP BY claim_id
-    HAVING bool_or({rb})
-       AND bool_or(ms_drg_code IN (SELECT code FROM terminology WHERE code_set = 'ms_drg')
-                   OR apr_drg_code IN (SELECT code FROM terminology WHERE code_set = 'apr_drg'))
-       AND bool_or(left(bill_type_code, 2) IN ('11', '12'))
-),
-ip_lines AS (SELECT m.* FROM medical_claim m JOIN ip_claims USING (claim_id)),
-ip_flags AS (
-    SELECT claim_id,
-           {flag_cols},
-           CASE WHEN min(claim_start_date) > max(claim_end_date) THEN 1 ELSE 0 END
-               AS claim_start_date_after_claim_end_date,
-           CASE WHEN min(admission_date) > max(discharge_date) THEN 1 ELSE 0 END AS admission_date_after_discharge_date,
-           CASE WHEN max(claim_type) <> 'institutional' AND min(claim_type) <> 'institutional' THEN 1 ELSE 0 END
-               AS claim_type_not_institutional
-    FROM ip_lines GROUP BY claim_id
-),
-ip_header AS (
-    SELECT claim_id, data_source, max(patient_id) AS patient_id,
-           min(claim_start_date) AS claim_start_date, max(claim_end_date) AS claim_end_date,
-           min(admission_date) AS admission_date, max(discharge_date) AS discharge_date,
-           max(admit_source_code) AS admit_source_code, max(admit_type_code) AS admit_type_code,
-           max(discharge_disposition_code) AS discharge_disposition_code, max(facility_npi) AS facility_npi,
-           max(claim_type) AS claim_type,
-           coalesce(min(admission_date), min(claim_start_date)) AS start_date,
-           coalesce(max(discharge_date), max(claim_end_date)) AS end_date,
-           CASE WHEN min(admission_date) IS NOT NULL THEN 'admission_date'
-                WHEN min(claim_start_date) IS NOT NULL THEN 'claim_start_date' END AS date_used_as_start_date,
-           CASE WHEN max(discharge_date) IS NOT NULL THEN 'discharge_date'
-                WHEN max(claim_end_date) IS NOT NULL THEN 'claim_end_date' END AS date_used_as_end_date
-    FROM ip_lines GROUP BY claim_id, data_source
-),
-ip_joined AS (
-    SELECT h.*, f.* EXCLUDE (claim_id),
-           CASE WHEN h.date_used_as_start_date IS NULL THEN 1 ELSE 0 END AS start_date_not_determined,
-           CASE WHEN h.date_used_as_end_date IS NULL THEN 1 ELSE 0 END AS end_date_not_determined,
-           CASE WHEN h.start_date > h.end_date THEN 1 ELSE 0 END AS start_date_after_end_date
-    FROM ip_header h JOIN ip_flags f USING (claim_id)
-),
-inpatient_claims AS (
-    SELECT *, CASE WHEN {problem} THEN 1 ELSE 0 END AS dq_problem,
-              CASE WHEN {insight} THEN 1 ELSE 0 END AS dq_insight
-    FROM ip_joined
-)"""
-    stitch = """
-ordered AS (
-    SELECT patient_id, claim_id, facility_npi, start_date, end_date, discharge_disposition_code,
-           row_number() OVER (PARTITION BY patient_id ORDER BY end_date NULLS LAST, start_date NULLS LAST,
-                              claim_id NULLS LAST, data_source NULLS LAST) AS rn
-    FROM inpatient_claims WHERE patient_id IS NOT NULL
-),
-links AS (
-    SELECT a.patient_id, a.rn AS a_rn, b.rn AS b_rn
-    FROM ordered a JOIN ordered b
-      ON a.patient_id = b.patient_id AND a.rn < b.rn AND a.facility_npi = b.facility_npi
-    WHERE a.end_date = b.end_date OR a.end_date >= b.start_date
-       OR (a.end_date + 1 = b.start_date AND a.discharge_disposition_code = '30')
-),
-closing AS (
-    SELECT o.patient_id, o.rn, o.claim_id FROM ordered o
-    WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.patient_id = o.patient_id AND l.a_rn <= o.rn AND o.rn < l.b_rn)
-),
-stitched AS (
-    SELECT DISTINCT * FROM (
-        SELECT o.patient_id, o.claim_id,
-               (SELECT arg_min(c.claim_id, c.rn) FROM closing c WHERE c.patient_id = o.patient_id AND c.rn >= o.rn)
-                   AS encounter_id
-        FROM ordered o
-        UNION ALL
-        SELECT patient_id, claim_id, NULL FROM inpatient_claims WHERE patient_id IS NULL
-    ) t
-),
-encounter_dates AS (
-    SELECT s.patient_id, s.encounter_id, min(i.start_date) AS encounter_start_date,
-           max(i.end_date) AS encounter_end_date
-    FROM stitched s JOIN inpatient_claims i ON s.claim_id = i.claim_id
-    WHERE s.encounter_id IS NOT NULL GROUP BY s.patient_id, s.encounter_id
-)"""
-    attach = """
-pos21 AS (SELECT DISTINCT claim_id FROM medical_claim WHERE place_of_service_code = '21'),
-prof_claims AS (
-    SELECT m.patient_id, m.claim_id,
-           min(coalesce(claim_start_date, claim_line_start_date, claim_end_date, claim_line_end_date)) AS start_date,
-           max(coalesce(claim_end_date, claim_line_end_date, claim_start_date, claim_line_start_date)) AS end_date
-    FROM medical_claim m JOIN pos21 USING (claim_id) GROUP BY m.patient_id, m.claim_id
-),
-attach AS (
-    SELECT p.patient_id, p.claim_id, p.start_date, p.end_date,
-           CASE WHEN count(e.encounter_id) = 1 THEN min(e.encounter_id) END AS encounter_id,
-           CASE WHEN count(e.encounter_id) = 0 THEN 1 ELSE 0 END AS orphan_claim_flag,
-           count(e.encounter_id)::INT AS encounter_count
-    FROM prof_claims p LEFT JOIN encounter_dates e
-      ON p.patient_id = e.patient_id
-     AND p.start_date BETWEEN e.encounter_start_date AND e.encounter_end_date
-     AND p.end_date BETWEEN e.encounter_start_date AND e.encounter_end_date
-    GROUP BY p.patient_id, p.claim_id, p.start_date, p.end_date
-),
-crosswalk AS (
-    SELECT DISTINCT * FROM (
-        SELECT patient_id, claim_id, encounter_id FROM stitched
-        UNION ALL SELECT patient_id, claim_id, encounter_id FROM attach WHERE encounter_count = 1
-    ) t
-),
-ea_rows AS (
-    SELECT i.patient_id, i.claim_id, x.encounter_id, d.encounter_start_date, d.encounter_end_date,
-           i.start_date, i.end_date, i.admit_source_code, i.admit_type_code, i.discharge_disposition_code
-    FROM inpatient_claims i
-    LEFT JOIN crosswalk x ON i.claim_id = x.claim_id AND i.patient_id = x.patient_id
-    LEFT JOIN encounter_dates d ON i.patient_id = d.patient_id AND x.encounter_id = d.encounter_id
-),
-enc_codes AS (
-    SELECT encounter_id,
-           max(CASE WHEN start_date = encounter_start_date THEN admit_source_code END) AS encounter_admit_source_code,
-           max(CASE WHEN start_date = encounter_start_date THEN admit_type_code END) AS encounter_admit_type_code,
-           max(CASE WHEN end_date = encounter_end_date THEN discharge_disposition_code END)
-               AS encounter_discharge_disposition_code
-    FROM ea_rows WHERE encounter_id IS NOT NULL GROUP BY encounter_id
-),
-attributes AS (
-    SELECT r.patient_id, r.claim_id, r.encounter_id, r.encounter_start_date, r.encounter_end_date,
-           c.encounter_admit_source_code, c.encounter_admit_type_code, c.encounter_discharge_disposition_code,
-           r.start_date, r.end_date
-    FROM ea_rows r LEFT JOIN enc_codes c ON r.encounter_id = c.encounter_id
-),
-claim_data AS (
-    SELECT patient_id, claim_id, start_date, end_date, 'acute inpatient' AS encounter_type, encounter_id,
-           encounter_start_date, encounter_end_date, encounter_admit_source_code, encounter_admit_type_code,
-           encounter_discharge_disposition_code, 0 AS orphan_claim_flag, 1 AS encounter_count
-    FROM attributes
-    UNION ALL
-    SELECT patient_id, claim_id, start_date, end_date, 'acute inpatient', NULL, NULL, NULL, NULL, NULL, NULL,
-           orphan_claim_flag, encounter_count
-    FROM attach WHERE orphan_claim_flag = 1 OR encounter_count > 1
-)"""
-    chain = f"{inpatient},{stitch},{attach}"
-    dx = ", ".join(f"diagnosis_code_{k}" for k in range(1, 26))
-    poa = ", ".join(f"diagnosis_poa_{k}" for k in range(1, 26))
-    px = ", ".join(f"procedure_code_{k}" for k in range(1, 26))
-    pxd = ", ".join(f"procedure_date_{k}" for k in range(1, 26))
-    core = f"""{chain},
-dx_slots AS (
-    SELECT * FROM (
-        SELECT claim_id, patient_id,
-               coalesce(admission_date, claim_start_date, claim_line_start_date, discharge_date, claim_end_date,
-                        claim_line_end_date) AS condition_date,
-               diagnosis_code_type AS code_type, data_source,
-               unnest([{dx}]) AS code, unnest(range(1, 26)) AS diagnosis_rank,
-               unnest([{poa}]) AS present_on_admit_code
-        FROM medical_claim
-    ) t WHERE code IS NOT NULL
-),
-core_condition AS (
-    SELECT DISTINCT cd.encounter_id, d.claim_id, d.patient_id, d.condition_date,
-           'discharge_diagnosis' AS condition_type, d.code_type, d.code, icd.description,
-           d.diagnosis_rank::INT AS diagnosis_rank, d.present_on_admit_code,
-           poa.description AS present_on_admit_description, d.data_source
-    FROM dx_slots d
-    LEFT JOIN claim_data cd ON d.claim_id = cd.claim_id AND d.patient_id = cd.patient_id
-    LEFT JOIN (SELECT code, description FROM terminology WHERE code_set = 'icd_10_cm') icd ON d.code = icd.code
-    LEFT JOIN (SELECT code, description FROM terminology WHERE code_set = 'present_on_admission') poa
-      ON d.present_on_admit_code = poa.code
-),
-px_slots AS (
-    SELECT * FROM (
-        SELECT claim_id, patient_id, procedure_code_type AS code_type, rendering_npi AS practitioner_npi,
-               data_source, unnest([{px}]) AS code, unnest([{pxd}]) AS procedure_date
-        FROM medical_claim
-    ) t WHERE code IS NOT NULL
-),
-core_procedure AS (
-    SELECT DISTINCT cd.encounter_id, p.claim_id, p.patient_id, p.procedure_date, p.code_type, p.code,
-           pcs.description, p.practitioner_npi, p.data_source
-    FROM px_slots p
-    LEFT JOIN claim_data cd ON p.claim_id = cd.claim_id AND p.patient_id = cd.patient_id
-    LEFT JOIN (SELECT code, description FROM terminology WHERE code_set = 'icd_10_pcs') pcs ON p.code = pcs.code
-)"""
-    summary_fields = [
-        ("01 Total acute inpatient institutional claims", "count(*)"),
-        ("02 Acute inpatient institutional claims with insights", "sum(dq_insight)"),
-        ("03 Acute inpatient institutional claims with problems", "sum(dq_problem)"),
-    ] + [(f"{i + 4:02d} {f}", f"sum({f})") for i, f in enumerate(QUALITY_FLAGS)]
-    summary = " UNION ALL ".join(
-        f"SELECT '{name}' AS field, coalesce({expr}, 0)::BIGINT AS total_count FROM inpatient_claims"
-        for name, expr in summary_fields
-    )
-    return {
-        "inpatient_claims": f"WITH {inpatient} SELECT * FROM inpatient_claims",
-        "encounter_quality_summary": f"WITH {inpatient} {summary}",
-        "stitch_encounters": f"WITH {inpatient},{stitch} SELECT * FROM stitched",
-        "encounter_dates": f"WITH {inpatient},{stitch} SELECT * FROM encounter_dates",
-        "attach_professional_claims": f"WITH {chain} SELECT * FROM attach",
-        "claim_encounter_crosswalk": f"WITH {chain} SELECT * FROM crosswalk",
-        "encounter_attributes": f"WITH {chain} SELECT * FROM attributes",
-        "claim_encounter_data": f"WITH {chain} SELECT * FROM claim_data",
-        "core_condition": f"WITH {core} SELECT * FROM core_condition",
-        "core_procedure": f"WITH {core} SELECT * FROM core_procedure",
-        "_core_ctes": core,
-    }
-
-
-_REFERENCE = _reference_sql()
-INPATIENT_CLAIMS_SQL = _REFERENCE["inpatient_claims"]
-ENCOUNTER_QUALITY_SUMMARY_SQL = _REFERENCE["encounter_quality_summary"]
-STITCH_ENCOUNTERS_SQL = _REFERENCE["stitch_encounters"]
-ENCOUNTER_DATES_SQL = _REFERENCE["encounter_dates"]
-ATTACH_PROFESSIONAL_CLAIMS_SQL = _REFERENCE["attach_professional_claims"]
-CLAIM_ENCOUNTER_CROSSWALK_SQL = _REFERENCE["claim_encounter_crosswalk"]
-ENCOUNTER_ATTRIBUTES_SQL = _REFERENCE["encounter_attributes"]
-CLAIM_ENCOUNTER_DATA_SQL = _REFERENCE["claim_encounter_data"]
-CORE_CONDITION_SQL = _REFERENCE["core_condition"]
-CORE_PROCEDURE_SQL = _REFERENCE["core_procedure"]
-# Common table expressions up to the core condition and procedure tables.
-CORE_CLINICAL_CTES = _REFERENCE["_core_ctes"]

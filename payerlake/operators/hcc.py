@@ -66,7 +66,7 @@ def hcc_members(elig: DataFrame, cfg: Config) -> DataFrame:
     both rows, and a patient with neither is New with a default flag.
     """
     cy = cfg.collection_year
-    latest = latest_span(elig, ["gender", "birth_date", "dual_status_code", "medicare_status_code"]).filter(
+    latest = latest_span(elig, ["gender", "birth_date", "dual_status_code", "medicare_status_code"], date.max).filter(
         F.col("patient_id").isNotNull()
     )
     s, e = F.col("enrollment_start_date"), F.col("enrollment_end_date")

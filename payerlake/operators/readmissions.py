@@ -251,13 +251,14 @@ def specialty_cohort(
     encounters: DataFrame, diagnosis_ccs: DataFrame, procedure_ccs: DataFrame, lk: Lookups
 ) -> DataFrame:
     """One cohort per encounter: surgery first, then three diagnosis cohorts, else Medicine."""
-    cohorts = lk.value_set.filter((F.col("set_name") == "specialty_cohort") & F.col("category").isNotNull())
+    members = lk.value_set.filter(F.col("set_name") == "specialty_cohort")
+    cohorts = members.filter(F.col("category").isNotNull())
     rank = F.lit(None).cast("int")
     for i, name in enumerate(COHORT_RANKS):
         rank = F.when(F.col("category") == name, F.lit(i + 1)).otherwise(rank)
     surgical_ccs = lk.small(
         "value_set",
-        cohorts.filter((F.col("category") == COHORT_RANKS[0]) & (F.col("extra") == "procedure"))
+        members.filter(F.col("extra") == "procedure")
         .select(F.col("code").alias("ccs_procedure_category"))
         .distinct(),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payerlake.config import Config
 from payerlake.operators.encounters import CLAIM_ENCOUNTER_COLUMNS, ENCOUNTER_GROUPER_COLUMNS
+from payerlake.sources.inputs import table_path
 from payerlake.operators.pmpm import PREP_COLUMNS
 from payerlake.plans.marts import Marts
 from payerlake.sources.inputs import read_claims_input
@@ -560,7 +561,7 @@ def claims_stream_ingest(spark, location):
     from payerlake.plans.staging import Stager
     from payerlake.streaming.ingest import run_ingest
 
-    return run_ingest(spark, location, Stager(spark).path("claims_stream"), file_glob="medical_claim.parquet")
+    return run_ingest(spark, table_path(location, "medical_claim"), Stager(spark).path("claims_stream"))
 
 
 def stream_monthly_spend(spark, location):
@@ -569,8 +570,7 @@ def stream_monthly_spend(spark, location):
     from payerlake.streaming.monthly_spend import run_monthly_spend
 
     return run_monthly_spend(
-        spark, location, location, Stager(spark).path("monthly_spend"),
-        medical_glob="medical_claim.parquet", pharmacy_glob="pharmacy_claim.parquet",
+        spark, table_path(location, "medical_claim"), table_path(location, "pharmacy_claim"), Stager(spark).path("monthly_spend")
     )
 
 

@@ -53,7 +53,9 @@ def read_claims_input(spark: SparkSession, name: str, location: str) -> DataFram
     if spark.catalog.tableExists(location) if "/" not in location else False:
         raw = spark.table(location)
     else:
-        raw = spark.read.parquet(table_path(location, name))
+        path = table_path(location, name)
+        conform(spark.read.parquet(path), name)  # a missing column is an error, not a column of NULLs
+        raw = spark.read.schema(SCHEMAS[name]).parquet(path)
     return conform(raw, name)
 
 

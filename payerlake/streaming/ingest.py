@@ -34,16 +34,15 @@ def row_key(cols: list[str]) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def claim_line_stream(spark: SparkSession, landing: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Conformed, keyed stream of medical claim lines from Parquet files in ``landing``."""
-    schema = SCHEMAS["medical_claim"]
-    raw = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
-    lines = conform(raw, "medical_claim")
+def claim_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Conformed, keyed stream of medical claim lines from the Parquet files of ``landing``.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch`` if given.
+    """
+    reader = spark.readStream.schema(SCHEMAS["medical_claim"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = conform(reader.parquet(landing), "medical_claim")
     return lines.withColumn(ROW_KEY, row_key(lines.columns))
 
 
@@ -85,8 +84,8 @@ def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     return lines.join(counts, ROW_KEY, "inner").select(*cols, F.col("copies").cast("long"))
 
 
-def run_ingest(spark: SparkSession, landing: str, out: str, file_glob: str = "*.parquet") -> DataFrame:
+def run_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Ingest everything available in ``landing`` and return the de-duplicated lines."""
-    for q in start_ingest(claim_line_stream(spark, landing, file_glob), out):
+    for q in start_ingest(claim_line_stream(spark, landing), out):
         q.awaitTermination()
     return ingested_lines(spark, out)

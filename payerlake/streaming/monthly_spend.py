@@ -23,14 +23,8 @@ from payerlake.sources.schemas import SCHEMAS
 MONEY_SUM = T.DecimalType(28, 2)
 
 
-def _stream(spark: SparkSession, landing: str, name: str, file_glob: str) -> DataFrame:
-    raw = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing)
-    )
-    return conform(raw, name)
+def _stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    return conform(spark.readStream.schema(SCHEMAS[name]).parquet(landing), name)
 
 
 def spend_lines(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
@@ -60,11 +54,10 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_monthly_spend(
-    spark: SparkSession, medical_landing: str, pharmacy_landing: str, out: str,
-    medical_glob: str = "*.parquet", pharmacy_glob: str = "*.parquet", available_now: bool = True,
+    spark: SparkSession, medical_landing: str, pharmacy_landing: str, out: str, available_now: bool = True
 ):
-    medical = _stream(spark, medical_landing, "medical_claim", medical_glob)
-    pharmacy = _stream(spark, pharmacy_landing, "pharmacy_claim", pharmacy_glob)
+    medical = _stream(spark, medical_landing, "medical_claim")
+    pharmacy = _stream(spark, pharmacy_landing, "pharmacy_claim")
     totals = monthly_totals(spend_lines(medical, pharmacy))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -90,9 +83,8 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_monthly_spend(
-    spark: SparkSession, medical_landing: str, pharmacy_landing: str, out: str,
-    medical_glob: str = "*.parquet", pharmacy_glob: str = "*.parquet",
+    spark: SparkSession, medical_landing: str, pharmacy_landing: str, out: str
 ) -> DataFrame:
-    q = start_monthly_spend(spark, medical_landing, pharmacy_landing, out, medical_glob, pharmacy_glob)
+    q = start_monthly_spend(spark, medical_landing, pharmacy_landing, out)
     q.awaitTermination()
     return current_totals(spark, out)

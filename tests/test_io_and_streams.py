@@ -120,3 +120,24 @@ def test_monthly_spend_stream_equals_batch(spark):
     got = {(r.source, r.year_month): (r.lines, float(r.paid), float(r.allowed))
            for r in run_monthly_spend(spark, os.path.join(med_landing, "m"), os.path.join(rx_landing, "r"), out).collect()}
     assert got == {("medical", "202201"): (9, 90.0, 36.0), ("medical", None): (1, 5.0, 0.0), ("pharmacy", "202202"): (1, 3.0, 0.0)}
+
+
+def test_history_keeps_other_payment_years_of_the_same_run(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="history-"), "scores")
+    for year in (2023, 2024, 2023):
+        rows = spark.createDataFrame([("P", year)], "patient_id string, payment_year int")
+        history = snapshot_append(spark, rows.withColumn("date_calculated", F.lit("2024-01-01").cast("timestamp")), path)
+    assert sorted(r.payment_year for r in history.collect()) == [2023, 2024]
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    from payerlake.plans import jobs
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    claims = table(spark, "medical_claim", _claim_rows("M", 9))
+    claims.repartition(3).write.parquet(os.path.join(folder, "medical_claim.parquet"))
+    fills = table(spark, "pharmacy_claim", [{"claim_id": "R", "dispensing_date": "2022-02-01", "paid_amount": 3}])
+    fills.write.parquet(os.path.join(folder, "pharmacy_claim.parquet"))
+    assert jobs.claims_stream_ingest(spark, folder).agg(F.sum("copies")).first()[0] == 9
+    totals = {(r.source, r.year_month): r.lines for r in jobs.stream_monthly_spend(spark, folder).collect()}
+    assert totals == {("medical", "202201"): 9, ("pharmacy", "202202"): 1}

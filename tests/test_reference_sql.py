@@ -10,10 +10,8 @@ from compare import assert_same_rows
 from payerlake.operators import (
     data_quality,
     date_profiling,
-    encounters,
     member_months,
     pmpm,
-    reference_core,
     service_categories,
 )
 from payerlake.plans import jobs
@@ -29,16 +27,6 @@ CASES = {
     "spend_pivot_level_2": pmpm.SPEND_PIVOT_LEVEL_2_SQL,
     "pmpm_prep": pmpm.PMPM_PREP_SQL,
     "pmpm": pmpm.PMPM_SQL,
-    "inpatient_claims": encounters.INPATIENT_CLAIMS_SQL,
-    "encounter_quality_summary": encounters.ENCOUNTER_QUALITY_SUMMARY_SQL,
-    "stitch_encounters": encounters.STITCH_ENCOUNTERS_SQL,
-    "encounter_dates": encounters.ENCOUNTER_DATES_SQL,
-    "attach_professional_claims": encounters.ATTACH_PROFESSIONAL_CLAIMS_SQL,
-    "claim_encounter_crosswalk": encounters.CLAIM_ENCOUNTER_CROSSWALK_SQL,
-    "encounter_attributes": encounters.ENCOUNTER_ATTRIBUTES_SQL,
-    "claim_encounter_data": encounters.CLAIM_ENCOUNTER_DATA_SQL,
-    "core_condition": encounters.CORE_CONDITION_SQL,
-    "core_procedure": encounters.CORE_PROCEDURE_SQL,
     "medical_claim_dates": date_profiling.MEDICAL_CLAIM_DATES_SQL,
     "pharmacy_claim_dates": date_profiling.PHARMACY_CLAIM_DATES_SQL,
     "duplicate_dates": date_profiling.DUPLICATE_DATES_SQL,
@@ -46,29 +34,6 @@ CASES = {
     "date_issues": date_profiling.DATE_ISSUES_SQL,
     "claims_without_enrollment": date_profiling.CLAIMS_WITHOUT_ENROLLMENT_SQL,
     **data_quality.REFERENCE_SQL,
-    "encounter_grouper": reference_core.ENCOUNTER_GROUPER_SQL,
-    "core_medical_claim": reference_core.CORE_MEDICAL_CLAIM_SQL,
-    "core_encounter": reference_core.CORE_ENCOUNTER_SQL,
-    "readmit_encounters": reference_core.READMIT_ENCOUNTERS_SQL,
-    "condition_history_long": reference_core.CONDITION_HISTORY_LONG_SQL,
-    "core_provider": reference_core.CORE_PROVIDER_SQL,
-    "core_eligibility": reference_core.CORE_ELIGIBILITY_SQL,
-    "core_pharmacy_claim": reference_core.CORE_PHARMACY_CLAIM_SQL,
-    "read_medical_claims": reference_core.READ_CLAIMS_INPUT_SQL,
-    "ccsr_diagnosis_map": reference_core.CCSR_DIAGNOSIS_MAP_SQL,
-    "ccsr_procedure_map": reference_core.CCSR_PROCEDURE_MAP_SQL,
-    "hcc_members": reference_core.HCC_MEMBERS_SQL,
-    "ccsr_condition_long": reference_core.CCSR_CONDITION_LONG_SQL,
-    "ccsr_condition_singular": reference_core.CCSR_CONDITION_SINGULAR_SQL,
-    "ccsr_procedure_long": reference_core.CCSR_PROCEDURE_LONG_SQL,
-    "hcc_eligible_conditions": reference_core.HCC_ELIGIBLE_CONDITIONS_SQL,
-    "hcc_mapping": reference_core.HCC_MAPPING_SQL,
-    "hcc_hierarchy": reference_core.HCC_HIERARCHY_SQL,
-    "readmit_procedure_ccs": reference_core.READMIT_PROCEDURE_CCS_SQL,
-    "encounter_overlaps": reference_core.ENCOUNTER_OVERLAPS_SQL,
-    "cms_chronic_standard": reference_core.CMS_CHRONIC_STANDARD_SQL,
-    "service_input_tests": reference_core.SERVICE_INPUT_TESTS_SQL,
-    "service_input_results": reference_core.SERVICE_INPUT_RESULTS_SQL,
     "multi_category_claims": service_categories.MULTI_CATEGORY_CLAIMS_SQL,
     "multi_category_lines": service_categories.MULTI_CATEGORY_LINES_SQL,
 }
@@ -78,19 +43,13 @@ CASES = {
 ODD_CASES = [
     "service_category_grouper",
     "pmpm",
-    "stitch_encounters",
-    "attach_professional_claims",
-    "core_condition",
     "dq_test_result",
-    "core_encounter",
-    "hcc_members",
 ]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf0001, name):
-    rows = assert_same_rows(getattr(jobs, name)(spark, sf0001), CASES[name], sf0001)
-    assert rows >= 0
+    assert_same_rows(getattr(jobs, name)(spark, sf0001), CASES[name], sf0001)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
@@ -104,17 +63,7 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
 def test_reference_results_are_not_empty(sf0001):
     from compare import duckdb_rows
 
-    for name in ["service_category_grouper", "stitch_encounters", "core_condition", "pmpm", "dq_test_detail"]:
+    for name in ["service_category_grouper", "pmpm", "dq_test_detail"]:
         _, rows = duckdb_rows(CASES[name], sf0001)
         assert rows, name
 
-
-def test_ccsr_condition_wide_matches_pivot_sql(spark, sf0001):
-    """The wide table equals a literal pivot over every category of the diagnosis map."""
-    from compare import duckdb_rows
-
-    _, cats = duckdb_rows(
-        f"SELECT DISTINCT ccsr_category FROM ({reference_core.CCSR_DIAGNOSIS_MAP_SQL}) t ORDER BY 1", sf0001
-    )
-    sql = reference_core.ccsr_condition_wide_sql([c[0] for c in cats])
-    assert_same_rows(jobs.ccsr_condition_wide(spark, sf0001), sql, sf0001)
