@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.llm.learning import Adam, Weights, passage, pick_rows, remainder, sigmoid
-from payerlake.llm.ragged import IS_WORD, byte_array, runs, slices, spans_hash, words
+from payerlake.llm.ragged import IS_WORD, runs, slices, spans_hash, words
 
 WINDOW = 24
 STRIDE = 12
@@ -135,13 +135,19 @@ def backward(w: Weights, keep: list, error: np.ndarray) -> Weights:
 
 def gather_evidence(texts: list[str], toxic: np.ndarray) -> Evidence:
     """How much more often toxic texts have a word or triple than others, less for rare ones."""
+    counts = [np.zeros((2, size)) for size in (WORD_BUCKETS, TRIPLE_BUCKETS)]
+    first = 0
+    for data, offsets in slices(pa.array(texts, pa.large_string())):
+        _, _, word, firsts, triple = hashed(data, offsets)
+        label = toxic[first : first + len(offsets) - 1]
+        first += len(label)
+        for total, buckets, bounds in zip(counts, (word, triple), (firsts, offsets)):
+            size = total.shape[1]
+            pairs = np.unique(np.repeat(np.arange(len(label)), np.diff(bounds)) * size + buckets)
+            for k in (0, 1):
+                total[k] += np.bincount(pairs[label[pairs // size] == k] % size, minlength=size)
     found = []
-    data, offsets = byte_array(pa.array(texts, pa.large_string()))
-    starts, _, word, firsts, triple = hashed(data, offsets)
-    for buckets, bounds, size in ((word, firsts, WORD_BUCKETS), (triple, offsets, TRIPLE_BUCKETS)):
-        doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        pairs = np.unique(doc * size + buckets)
-        with_toxic, with_other = (np.bincount(pairs[toxic[pairs // size] == k] % size, minlength=size) for k in (1, 0))
+    for with_other, with_toxic in counts:
         odds = np.log((with_toxic + 0.5) / (toxic.sum() + 1)) - np.log((with_other + 0.5) / ((1 - toxic).sum() + 1))
         seen = with_toxic + with_other
         found.append((odds * seen / (seen + 4)).astype(np.float32))
@@ -173,7 +179,9 @@ def train(texts: list[str], toxic: np.ndarray, stands_for: np.ndarray, steps: in
     for k in (0, 1):
         mine, others = np.flatnonzero(half == k), np.flatnonzero(half != k)
         evidence = gather_evidence([texts[i] for i in others], toxic[others])
-        values, firsts = inputs(evidence, *byte_array(pa.array([texts[i] for i in mine], pa.large_string())))
+        parts = [inputs(evidence, *part) for part in slices(pa.array([texts[i] for i in mine], pa.large_string()))]
+        values = np.concatenate([*(v[:-1] for v, _ in parts), np.zeros((1, INPUTS), np.float32)])
+        firsts = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)]))).astype(np.int64)
         numbers, n = window_words(firsts)
         at.append(numbers + sum(map(len, x)))
         x.append(values)
