@@ -556,12 +556,18 @@ def approx_distinct_patients_by_category(spark, location):
     return approx(m.mc, m.service_category_grouper)
 
 
+def _stream_path(location, name):
+    """The table's path as a pattern: streams read a plain path only if it is a folder."""
+    path = table_path(location, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def claims_stream_ingest(spark, location):
     """Stream the medical claim table through the de-duplicating ingest."""
     from payerlake.plans.staging import Stager
     from payerlake.streaming.ingest import run_ingest
 
-    return run_ingest(spark, table_path(location, "medical_claim"), Stager(spark).path("claims_stream"))
+    return run_ingest(spark, _stream_path(location, "medical_claim"), Stager(spark).path("claims_stream"))
 
 
 def stream_monthly_spend(spark, location):
@@ -570,7 +576,7 @@ def stream_monthly_spend(spark, location):
     from payerlake.streaming.monthly_spend import run_monthly_spend
 
     return run_monthly_spend(
-        spark, table_path(location, "medical_claim"), table_path(location, "pharmacy_claim"), Stager(spark).path("monthly_spend")
+        spark, _stream_path(location, "medical_claim"), _stream_path(location, "pharmacy_claim"), Stager(spark).path("monthly_spend")
     )
 
 
