@@ -79,13 +79,13 @@ def core_pharmacy_claim(rx: DataFrame) -> DataFrame:
     return rx.select(*[n for n, _ in PHARMACY_CLAIM_FIELDS])
 
 
-def latest_span(elig: DataFrame, cols: list[str], open_end: date = OPEN_SPAN_END) -> DataFrame:
-    """Per patient, ``cols`` of the span with the latest end (an open span counts as ending on ``open_end``).
+def latest_span(elig: DataFrame, cols: list[str]) -> DataFrame:
+    """Per patient, ``cols`` of the span with the latest end (an open span counts as ending in 2050).
 
     Ties are broken by the remaining columns. This is one aggregation of a
     struct maximum, so a patient with many spans costs no window sort.
     """
-    end = F.coalesce(F.col("enrollment_end_date"), F.lit(open_end))
+    end = F.coalesce(F.col("enrollment_end_date"), F.lit(OPEN_SPAN_END))
     best = F.max(F.struct(end.alias("_end"), *[F.col(c) for c in cols])).alias("_best")
     return elig.groupBy("patient_id").agg(best).select("patient_id", *[F.col(f"_best.{c}").alias(c) for c in cols])
 

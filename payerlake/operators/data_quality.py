@@ -426,15 +426,18 @@ def _header(claim_type: str) -> list[str]:
 def dq_header_failures(mc: DataFrame, claim_type: str) -> DataFrame:
     """Every line of the claims whose header tuple is not identical across lines.
 
-    NULL counts as a value here. The test is min(header) != max(header) over
-    a struct of the header columns: one aggregation, no distinct counting.
+    NULL counts as a value here. Two 64-bit hashes of the header are compared instead
+    of its columns, so claims are grouped by hashing and no header is sorted.
     """
     lines = mc.filter(F.col("claim_type") == claim_type)
-    header = F.struct(*[F.col(c) for c in _header(claim_type)])
+    header = [F.col(c) for c in _header(claim_type)]
+    # xxhash64 passes over NULLs; the flags say which columns they are in.
+    parts = [*header, *(c.isNull() for c in header)]
+    hashes = [F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)]
     failing = (
         lines.groupBy("claim_id")
-        .agg(F.min(header).alias("_lo"), F.max(header).alias("_hi"))
-        .filter(F.col("_lo") != F.col("_hi"))
+        .agg(*[f(h).alias(f"_{name}{k}") for k, h in enumerate(hashes) for name, f in (("lo", F.min), ("hi", F.max))])
+        .filter("_lo0 != _hi0 OR _lo1 != _hi1")
         .select("claim_id")
     )
     return lines.join(failing, "claim_id", "left_semi")
@@ -452,20 +455,18 @@ def dq_header_details(failures: DataFrame, claim_type: str) -> DataFrame:
 
 
 def dq_denominators(mc: DataFrame, elig: DataFrame) -> DataFrame:
-    """Distinct claims or patients per claim type and per validated non-NULL column."""
-    med = mc.agg(
-        F.count_distinct(F.when(F.col("claim_type") == "institutional", F.col("claim_id"))).alias("institutional"),
-        F.count_distinct(F.when(F.col("claim_type") == "professional", F.col("claim_id"))).alias("professional"),
-        *[
-            F.count_distinct(F.when(F.col(c).isNotNull(), F.col("claim_id"))).alias(f"{c} invalid")
-            for c in MEDICAL_DENOMINATORS
-        ],
-    )
-    el_cols = [c for c, _, _ in ELIGIBILITY_CODE_CHECKS]
-    el = elig.agg(
-        F.count_distinct("patient_id").alias("all"),
-        *[F.count_distinct(F.when(F.col(c).isNotNull(), F.col("patient_id"))).alias(f"{c} invalid") for c in el_cols],
-    )
+    """Distinct claims or patients per claim type and per validated non-NULL column.
+
+    One 0/1 flag per column and claim (or patient), then their sums.
+    """
+
+    def keys_with(df: DataFrame, key: str, tests: dict[str, Column]) -> DataFrame:
+        flags = df.filter(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(F.when(t, 1).otherwise(0)).alias(n) for n, t in tests.items()])
+        return flags.agg(*[F.coalesce(F.sum(F.col(f"`{n}`")), F.lit(0)).alias(n) for n in tests])
+
+    med = {t: F.col("claim_type") == t for t in ("institutional", "professional")}
+    med |= {f"{c} invalid": F.col(c).isNotNull() for c in MEDICAL_DENOMINATORS}
+    el = {"all": F.lit(True)} | {f"{c} invalid": F.col(c).isNotNull() for c, _, _ in ELIGIBILITY_CODE_CHECKS}
 
     def rows(df: DataFrame, source: str) -> DataFrame:
         stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in df.columns)
@@ -473,7 +474,7 @@ def dq_denominators(mc: DataFrame, elig: DataFrame) -> DataFrame:
             F.lit(source).alias("source_table"), "test_denominator_name", "denominator"
         )
 
-    return rows(med, "medical_claim").unionByName(rows(el, "eligibility"))
+    return rows(keys_with(mc, "claim_id", med), "medical_claim").unionByName(rows(keys_with(elig, "patient_id", el), "eligibility"))
 
 
 def _prefixed_category() -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from payerlake.config import Config
 from payerlake.functions.codes import bill_class
-from payerlake.operators.core import latest_span
+from payerlake.functions.ordered import sort_key
 from payerlake.sources.lookups import Lookups
+from payerlake.sources.schemas import N_SLOTS
 
 COEF = T.DecimalType(10, 3)
 SCORE = T.DecimalType(28, 6)
@@ -66,8 +67,13 @@ def hcc_members(elig: DataFrame, cfg: Config) -> DataFrame:
     both rows, and a patient with neither is New with a default flag.
     """
     cy = cfg.collection_year
-    latest = latest_span(elig, ["gender", "birth_date", "dual_status_code", "medicare_status_code"], date.max).filter(
-        F.col("patient_id").isNotNull()
+    demographics = ["birth_date", "gender", "dual_status_code", "medicare_status_code"]
+    # Open spans end latest; spans that end together are told apart by start date, then demographics.
+    latest = (
+        elig.where("patient_id IS NOT NULL")
+        .groupBy("patient_id")
+        .agg(F.max(sort_key(*[F.col(c) for c in ["enrollment_end_date", "enrollment_start_date", *demographics]])).alias("_span"))
+        .select("patient_id", *[F.col(f"_span.v{i}").alias(c) for i, c in enumerate(demographics, 2)])
     )
     s, e = F.col("enrollment_start_date"), F.col("enrollment_end_date")
     months = (F.year(e) * 12 + F.month(e)) - (F.year(s) * 12 + F.month(s)) + 1
@@ -102,7 +108,7 @@ def hcc_members(elig: DataFrame, cfg: Config) -> DataFrame:
     return _stamp(out, cfg)
 
 
-def hcc_eligible_conditions(mc: DataFrame, core_condition: DataFrame, lk: Lookups, cfg: Config) -> DataFrame:
+def hcc_eligible_conditions(mc: DataFrame, lk: Lookups, cfg: Config) -> DataFrame:
     """Distinct (patient, ICD-10-CM code) from risk-adjustable claims ending in the collection year."""
     services = lk.small(
         "value_set",
@@ -111,7 +117,7 @@ def hcc_eligible_conditions(mc: DataFrame, core_condition: DataFrame, lk: Lookup
         .distinct(),
     )
     lines = (
-        mc.filter(F.year("claim_end_date") == cfg.collection_year)
+        mc.filter(F.col("claim_end_date").between(date(cfg.collection_year, 1, 1), date(cfg.collection_year, 12, 31)))
         .select("claim_id", "patient_id", "claim_type", "bill_type_code", "hcpcs_code")
         .join(services, "hcpcs_code", "left")
     )
@@ -122,10 +128,11 @@ def hcc_eligible_conditions(mc: DataFrame, core_condition: DataFrame, lk: Lookup
         & (bill_class().isin(INPATIENT_BILLS) | (bill_class().isin(OUTPATIENT_BILLS) & listed))
     )
     claims = lines.filter(ok).select("claim_id", "patient_id").distinct()
+    slots = [f"diagnosis_code_{k}" for k in range(1, N_SLOTS + 1)]
     out = (
-        core_condition.filter(F.col("code_type") == "icd-10-cm")
+        mc.filter(F.col("diagnosis_code_type") == "icd-10-cm")
         .join(claims, ["claim_id", "patient_id"], "left_semi")
-        .select("patient_id", F.col("code").alias("condition_code"))
+        .select("patient_id", F.explode(F.array_compact(F.array(*slots))).alias("condition_code"))
         .distinct()
     )
     return _stamp(out, cfg)

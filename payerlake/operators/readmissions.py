@@ -10,7 +10,7 @@ diagnosis group) is reported alongside.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.ordered import day_bucket, next_row, sort_key
@@ -143,6 +143,48 @@ def encounter_overlaps(encounters: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_encounters(encounters: DataFrame) -> DataFrame:
+    """``encounter_id`` of every stay whose dates overlap with another stay of the patient.
+
+    An end point of one stay must lie within the other. Instead of building pairs,
+    each patient's end points and stays are counted per day and summed over the days in
+    order: a stay overlaps if its dates hold more end points than its own two, or if
+    more stays than itself cover one of its end points.
+    """
+    stays = (
+        encounters.filter(F.col("patient_id").isNotNull() & F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull())
+        .select("patient_id", "encounter_id", "admit_date", "discharge_date")
+        .distinct()
+        .withColumn("_valid", _flag(F.col("admit_date") <= F.col("discharge_date")))
+    )
+    point = F.struct(F.col("admit_date").alias("_day"), F.col("_valid").alias("_start"), F.lit(0).alias("_end"))
+    other = F.struct(F.col("discharge_date").alias("_day"), F.lit(0).alias("_start"), F.col("_valid").alias("_end"))
+    days = (
+        stays.select("patient_id", F.inline(F.array(point, other)))
+        .groupBy("patient_id", "_day")
+        .agg(F.count(F.lit(1)).alias("_points"), F.sum("_start").alias("_starts"), F.sum("_end").alias("_ends"))
+    )
+    upto = Window.partitionBy("patient_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.select(
+        "patient_id",
+        "_day",
+        F.sum("_points").over(upto).alias("_upto"),
+        (F.sum("_points").over(upto) - F.col("_points")).alias("_before"),
+        (F.sum("_starts").over(upto) - F.sum("_ends").over(upto) + F.col("_ends")).alias("_covering"),
+    )
+    first = days.select("patient_id", F.col("_day").alias("admit_date"), "_before", F.col("_covering").alias("_at_admit"))
+    last = days.select("patient_id", F.col("_day").alias("discharge_date"), "_upto", F.col("_covering").alias("_at_discharge"))
+    holds_others = (F.col("_valid") == 1) & (F.col("_upto") - F.col("_before") > 2)
+    is_covered = F.greatest("_at_admit", "_at_discharge") > F.col("_valid")
+    return (
+        stays.join(first, ["patient_id", "admit_date"])
+        .join(last, ["patient_id", "discharge_date"])
+        .filter(holds_others | is_covered)
+        .select("encounter_id")
+        .distinct()
+    )
+
+
 DQ_FLAGS = [
     "missing_admit_date_flag",
     "missing_discharge_date_flag",
@@ -160,19 +202,14 @@ DQ_FLAGS = [
 
 
 def readmit_data_quality(
-    encounters: DataFrame, diagnosis_ccs: DataFrame, overlaps: DataFrame, lk: Lookups
+    encounters: DataFrame, diagnosis_ccs: DataFrame, lk: Lookups
 ) -> DataFrame:
     """Twelve 0/1 quality flags per encounter; any flag disqualifies it."""
     disp = lk.codes("discharge_disposition").select(
         F.col("code").alias("discharge_disposition_code"), F.lit(1).alias("_disp_ok")
     )
     drg = lk.codes("ms_drg").select(F.col("code").alias("ms_drg_code"), F.lit(1).alias("_drg_ok"))
-    overlapping = (
-        overlaps.select(F.col("encounter_id_a").alias("encounter_id"))
-        .unionByName(overlaps.select(F.col("encounter_id_b").alias("encounter_id")))
-        .distinct()
-        .withColumn("_overlap", F.lit(1))
-    )
+    overlapping = overlapping_encounters(encounters).withColumn("_overlap", F.lit(1))
     rows = (
         encounters.join(diagnosis_ccs, "encounter_id", "left")
         .join(disp, "discharge_disposition_code", "left")
@@ -385,20 +422,17 @@ def readmission_summary(augmented: DataFrame) -> DataFrame:
     )
 
 
-def readmission_crude(encounters: DataFrame, overlaps: DataFrame) -> DataFrame:
+def readmission_crude(encounters: DataFrame) -> DataFrame:
     """Crude pairing over encounters with valid dates and no overlap, no clinical logic.
 
-    The 30-day flag is defined with its date difference
-    has its arguments swapped: any later stay counts.
+    The 30-day flag is defined with the two dates of its difference swapped, so any
+    later stay counts.
     """
-    overlapping = overlaps.select(F.col("encounter_id_a").alias("encounter_id")).unionByName(
-        overlaps.select(F.col("encounter_id_b").alias("encounter_id"))
-    )
     valid = encounters.filter(
         F.col("admit_date").isNotNull()
         & F.col("discharge_date").isNotNull()
         & (F.col("admit_date") <= F.col("discharge_date"))
-    ).join(overlapping, "encounter_id", "left_anti")
+    ).join(overlapping_encounters(encounters), "encounter_id", "left_anti")
     paired = _with_next(valid, ["encounter_id", "admit_date"])
     has_next = F.col("_next").isNotNull()
     return paired.select(

@@ -9,6 +9,8 @@ the published columns, lazily where it can.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -549,6 +551,38 @@ def snapshot_risk(spark, location):
     )
 
 
+# -- reports across marts --------------------------------------------------------
+def net_claim_lines(spark, location):
+    """One settled row per medical claim line."""
+    return _marts(spark, location).net_claim_lines
+
+
+def claims_completion(spark, location):
+    """Estimated and actual final cost per service month, as known at the end of 2023."""
+    return _marts(spark, location).claims_completion
+
+
+def readmission_rates(spark, location):
+    """30-day readmission rates per month of discharge and specialty cohort."""
+    return _marts(spark, location).readmission_rates
+
+
+def risk_score_summary(spark, location, payment_years=(2022, 2023)):
+    """Mean risk scores per payment year and enrollment segment."""
+    years = [_marts(spark, location, Config(payment_year=y)).risk_score_summary for y in payment_years]
+    return reduce(DataFrame.unionByName, years)
+
+
+def inpatient_stay_cost(spark, location):
+    """Facility and professional cost of each acute inpatient stay."""
+    return _marts(spark, location).inpatient_stay_cost
+
+
+def patient_summary(spark, location):
+    """One row per patient across all marts, for care management."""
+    return _marts(spark, location).patient_summary
+
+
 def approx_distinct_patients_by_category(spark, location):
     from payerlake.operators.dashboards import approx_distinct_patients_by_category as approx
 

@@ -1,10 +1,9 @@
 """The mart graph: every output as a lazily built, shared DataFrame.
 
 ``Marts`` binds the three inputs, the lookups and the run parameters, and
-exposes each mart table as a cached property. Properties only compose
-DataFrames; nothing runs until an output is written or collected. Outputs
-that several marts read (the grouper, encounter data, core tables) are built
-once per ``Marts`` object, so Spark can reuse their exchanges within a plan.
+exposes each mart table as a cached property. Tables that several marts read
+(the grouper, encounter data, core tables) are written to the staging folder when
+first asked for, once per ``Marts`` object; all others only compose DataFrames.
 """
 
 from __future__ import annotations
@@ -22,8 +21,10 @@ from payerlake.operators import date_profiling as dp
 from payerlake.operators import encounters as en
 from payerlake.operators import hcc
 from payerlake.operators import member_months as mm
+from payerlake.operators import payments as pay
 from payerlake.operators import pmpm as pm
 from payerlake.operators import readmissions as ra
+from payerlake.operators import reports
 from payerlake.operators import service_categories as sc
 from payerlake.plans.staging import Stager
 from payerlake.sources.inputs import ClaimsInputs, read_inputs
@@ -246,9 +247,7 @@ class Marts:
 
     @cached_property
     def readmit_data_quality(self) -> DataFrame:
-        return ra.readmit_data_quality(
-            self.readmit_encounters, self.readmit_diagnosis_ccs, self.encounter_overlaps, self.lk
-        )
+        return ra.readmit_data_quality(self.readmit_encounters, self.readmit_diagnosis_ccs, self.lk)
 
     @cached_property
     def index_admissions(self) -> DataFrame:
@@ -283,7 +282,7 @@ class Marts:
 
     @cached_property
     def readmission_crude(self) -> DataFrame:
-        return ra.readmission_crude(self.readmit_encounters, self.encounter_overlaps)
+        return ra.readmission_crude(self.readmit_encounters)
 
     # -- CMS-HCC risk scores -------------------------------------------------
     @cached_property
@@ -292,7 +291,7 @@ class Marts:
 
     @cached_property
     def hcc_eligible_conditions(self) -> DataFrame:
-        return hcc.hcc_eligible_conditions(self.mc, self.core_condition, self.lk, self.cfg)
+        return hcc.hcc_eligible_conditions(self.mc, self.lk, self.cfg)
 
     @cached_property
     def hcc_mapping(self) -> DataFrame:
@@ -538,3 +537,40 @@ class Marts:
     @cached_property
     def dq_use_case(self) -> DataFrame:
         return dq.dq_use_case(self.dq_test_detail, self.mc, self.rx, self.elig)
+
+    # -- reports across marts ------------------------------------------------
+    @cached_property
+    def net_claim_lines(self) -> DataFrame:
+        return pay.net_claim_lines(self.mc)
+
+    @cached_property
+    def claims_completion(self) -> DataFrame:
+        return pay.claims_completion(self.mc, self.rx)
+
+    @cached_property
+    def readmission_rates(self) -> DataFrame:
+        return reports.readmission_rates(self.readmission_summary)
+
+    @cached_property
+    def risk_score_summary(self) -> DataFrame:
+        return reports.risk_score_summary(self.patient_risk_scores, self.hcc_members)
+
+    @cached_property
+    def inpatient_stay_cost(self) -> DataFrame:
+        return reports.inpatient_stay_cost(
+            self.mc, self.encounter_dates, self.stitch_encounters, self.attach_professional_claims
+        )
+
+    @cached_property
+    def patient_summary(self) -> DataFrame:
+        return reports.patient_summary(
+            self.core_patient,
+            self.member_months,
+            self.mc,
+            self.rx,
+            self.encounter_dates,
+            self.service_category_grouper,
+            self.readmission_summary,
+            self.cms_chronic_long,
+            self.patient_risk_scores,
+        )

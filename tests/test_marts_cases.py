@@ -158,8 +158,7 @@ def test_crude_pairing_counts_any_later_stay(spark):
          ("C", "P", d("2022-05-01"), d("2022-04-01"))],
         "encounter_id string, patient_id string, admit_date date, discharge_date date",
     )
-    overlaps = spark.createDataFrame([], "patient_id string, encounter_id_a string, encounter_id_b string")
-    got = {x.encounter_id: x for x in readmissions.readmission_crude(enc, overlaps).collect()}
+    got = {x.encounter_id: x for x in readmissions.readmission_crude(enc).collect()}
     assert set(got) == {"A", "B"}
     assert (got["A"].days_to_readmit, got["A"].readmit_30_flag) == (90, 1)
 
