@@ -126,3 +126,12 @@ def test_patient_summary_keeps_patients_of_any_input(spark):
         "M": (None, None, 0, 9, 0, 1, 1, 1, 1, None),
         "X": (None, None, 0, 0, 2, 0, 0, 0, 0, None),
     }
+
+
+def test_risk_summary_counts_a_patient_in_each_segment(spark):
+    scores = spark.createDataFrame([("A", 2023, Decimal(1), Decimal(2), None), ("B", 2023, Decimal(3), Decimal(4), None)],
+                                   "patient_id string, payment_year int, raw_risk_score decimal(28,6), normalized_risk_score decimal(28,6), payment_risk_score decimal(28,6)")
+    members = spark.createDataFrame([("A", "New", None), ("A", "Continuing", None), ("B", "New", None), ("C", "New", "ESRD")],
+                                    "patient_id string, enrollment_status string, orec string")
+    got = {tuple(r) for r in reports.risk_score_summary(scores, members).collect()}
+    assert got == {(2023, "New", None, 2, 2.0, 3.0, None), (2023, "Continuing", None, 1, 1.0, 2.0, None)}
