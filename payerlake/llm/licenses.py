@@ -1,36 +1,67 @@
 """Licences named in documents, recognised by their sentences.
 
-Each normalised sentence is looked up among known licence sentences. The
-identifiers found, in the text's order, are matched against licence rules, each an
-ordered sequence of identifiers.
+Each normalised sentence is looked up among the sentences of licence texts, or, if
+it says that something is licensed, released or the like, the name it gives is
+looked up among licence names. The identifiers found, in the text's order, are
+matched against licence rules, each an ordered sequence of identifiers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Known sentences in normal form: lower case, words and numbers only.
-SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-2-notice",
-    "licensed under the apache license version 2 0 the license": "apache-2-notice",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
-    "licensed under cc by nc 4 0": "cc-by-nc-4-notice",
-    "licensed under cc by 4 0": "cc-by-4-notice",
-}
-# Tried in this order; sentences that a rule has used are not used again.
-RULES = [
-    (("mit-grant", "mit-condition"), "MIT"),
-    (("mit-notice",), "MIT"),
-    (("apache-2-notice",), "Apache-2.0"),
-    (("gpl-3-notice",), "GPL-3.0-only"),
-    (("cc-by-nc-4-notice",), "CC-BY-NC-4.0"),
-    (("cc-by-4-notice",), "CC-BY-4.0"),
-]
+from payerlake.llm.license_rules import NAMES, RULES, SENTENCES, SHORTER
+
+GIVEN = (
+    r"\b(?:(?:re)?licensed?|licenses|released?|(?:re)?distributed?|published|available|provided|offered|shared|issued|covered|modify|copy|use)(?: [^ ]+){0,4}? (?:under|on)"
+    r"|\bgoverned by|\bsubject to"
+)
+# What follows the name in a notice.
+REST = r"the license|see .*|which .*|that .*|found in .*|with .*|for .*|in .*|as (?:found|described|specified|stated|given) .*|(?:at )?https? .*|and (?:is|are|may|can) .*"
+NOTICE = rf"(?:{GIVEN}) (?:(?:the|an?|either|of|terms|conditions|and|following) ){{0,9}}(.{{1,250}}?)(?: (?:{REST}))?$"
+DENIED = rf"\b(?:not|never|nor|cannot|longer|isn t|aren t|wasn t)(?: [^ ]+){{0,2}} (?:{GIVEN}) "
+ENDORSEMENT = r"^(?:neither )?the names? .{1,300} may (?:not )?be used to endorse or promote products derived from this software without"
+
+
+def sentences_of(text: str | Column) -> Column:
+    """The text's sentences in normal form."""
+    lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
+    tagged = F.regexp_replace(lower, r"(?:\bspdx-license-identifier|\blicense)\s*:+\s*", "\nlicensed under ")
+    later = F.regexp_replace(tagged, r"(?<=gpl[ v-]{0,3}[0-9.]{1,3})\+", " or later")
+    lines = F.regexp_replace(later, r"(?<!\bv)[.!?:;][\"')]*\s+", "\n")
+    return F.transform(F.split(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda s: F.trim(s))
+
+
+def named_licenses(sentence: Column) -> Column:
+    """Identifiers of the licences that a notice names, several where it offers a choice."""
+    name = F.when(sentence.rlike(DENIED), "").otherwise(F.regexp_extract(sentence, NOTICE, 1))
+    for pattern, short in SHORTER:
+        name = F.regexp_replace(name, pattern, short)
+    choices = F.flatten(F.transform(F.array(F.trim(name)), lambda n: F.when(n.isin(list(NAMES)), F.array(n)).otherwise(F.split(n, " (?:or|and) "))))
+    return F.transform(F.filter(choices, lambda n: n.isin(list(NAMES))), lambda n: F.concat(F.replace(n, F.lit(" "), F.lit("-")), F.lit("-notice")))
+
+
+def identifiers(sentences: Column) -> Column:
+    """Identifiers of all known sentences, in order."""
+    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
+    # Few sentences pass this test, so the costly ones below hardly count.
+    telling = F.filter(sentences, lambda s: s.isin(list(SENTENCES)) | s.contains(" under ") | s.contains("governed by ") | s.contains("subject to ") | s.contains(" on the terms ") | s.contains("to endorse or promote "))
+    found = F.transform(telling, lambda s: F.when(s.isin(list(SENTENCES)), F.array(F.try_element_at(known, s))).when(s.rlike(ENDORSEMENT), F.array(F.lit("bsd-endorsement"))).otherwise(named_licenses(s)))
+    return F.flatten(found)
+
+
+def match_rules(found: Column) -> Column:
+    """Distinct licences whose rules the identifiers meet, in rule order."""
+    rules = F.array(*(F.struct(F.lit("".join(f"|{i}|" for i in sequence)).alias("pattern"), F.lit(name).alias("name")) for sequence, name in RULES))
+    start = F.struct(F.concat(F.lit("|"), F.array_join(found, "||"), F.lit("|")).alias("left"), F.array().cast("array<string>").alias("names"))
+
+    def use(state: Column, rule: Column) -> Column:
+        rest = F.struct(F.replace(state["left"], rule["pattern"], F.lit("")).alias("left"), F.array_append(state["names"], rule["name"]).alias("names"))
+        return F.when(F.contains(state["left"], rule["pattern"]), rest).otherwise(state)
+
+    matched = F.aggregate(rules, start, use, lambda state: F.array_distinct(state["names"]))
+    return F.when(F.size(found) > 0, matched).otherwise(F.array().cast("array<string>"))
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -39,17 +70,8 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     Whole texts are read. Other sentences may stand between those of a rule. Null and
     empty texts have two empty arrays; repeated rows stay and other columns are ignored.
     """
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[.!?:;]\s+", "\n")
-    plain = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " ")
-    known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    found = F.filter(F.transform(F.split(plain, "\n"), lambda s: F.try_element_at(known, F.trim(s))), lambda i: i.isNotNull())
-    rows = docs.select(id_column, found.alias("sentences")).withColumn("_left", F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")))
-    matched = []
-    for k, (sequence, name) in enumerate(RULES):
-        pattern = "".join(f"|{i}|" for i in sequence)
-        rows = rows.withColumn(f"_rule{k}", F.when(F.contains("_left", F.lit(pattern)), name)).withColumn("_left", F.replace("_left", F.lit(pattern), F.lit("")))
-        matched.append(f"_rule{k}")
-    return rows.select(id_column, F.array_distinct(F.array_compact(F.array(*matched))).alias("licenses"), "sentences")
+    rows = docs.select(id_column, identifiers(sentences_of(text)).alias("sentences"))
+    return rows.select(id_column, match_rules(F.col("sentences")).alias("licenses"), "sentences")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
