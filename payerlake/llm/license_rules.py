@@ -72,6 +72,7 @@ TEXTS = {
         "gnu lesser general public license version 3 29 june 2007",
         "as used herein this license refers to version 3 of the gnu lesser general public license and the gnu gpl refers to version 3 of the gnu general public license",
     ],
+    "gfdl-1-2-text": ["gnu free documentation license version 1 2 november 2002"],
     "gfdl-1-3-text": ["gnu free documentation license version 1 3 3 november 2008"],
     "mpl-1-1-text": ["mozilla public license version 1 1"],
     "mpl-2-text": [
@@ -172,7 +173,8 @@ def _rules() -> list[tuple[tuple[str, ...], str]]:
             # The texts end with a sample notice, which says nothing about the work at hand.
             rules += [((text, f"{family}-{dashed}-later-notice"), f"{name}-only"), ((text, f"{family}-notice", f"version-{dashed}-later"), f"{name}-only"), ((text,), f"{name}-only")]
             rules += [((f"{family}-notice", f"version-{dashed}-later"), f"{name}-or-later"), ((f"{family}-notice", f"version-{dashed}"), f"{name}-only")]
-    rules += [(("gfdl-1-3-text", "gfdl-1-3-later-notice"), "GFDL-1.3-only"), (("gfdl-1-3-text",), "GFDL-1.3-only")]
+    for minor in (2, 3):
+        rules += [((f"gfdl-1-{minor}-text", f"gfdl-1-{minor}-later-notice"), f"GFDL-1.{minor}-only"), ((f"gfdl-1-{minor}-text",), f"GFDL-1.{minor}-only")]
     whole = {"isc": "ISC", "0bsd": "0BSD", "zlib": "Zlib", "boost-1": "BSL-1.0", "unlicense": "Unlicense", "wtfpl": "WTFPL", "apache-2": "Apache-2.0", "mpl-1-1": "MPL-1.1", "mpl-2": "MPL-2.0"}
     whole |= {"epl-1": "EPL-1.0", "epl-2": "EPL-2.0", "artistic-1": "Artistic-1.0", "ofl-1-1": "OFL-1.1", "cc0-1": "CC0-1.0"}
     whole |= {f"cc-{p.replace(' ', '-')}-4": NAMES[f"cc {p} 4"] for p in CC_TITLES}

@@ -8,6 +8,8 @@ matched against licence rules, each an ordered sequence of identifiers.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,35 @@ GIVEN = (
 REST = r"the license|see .*|which .*|that .*|found in .*|with .*|for .*|in .*|as (?:found|described|specified|stated|given) .*|(?:at )?https? .*|and (?:is|are|may|can) .*"
 NOTICE = rf"(?:{GIVEN}) (?:(?:the|an?|either|of|terms|conditions|and|following) ){{0,9}}(.{{1,250}}?)(?: (?:{REST}))?$"
 DENIED = rf"\b(?:not|never|nor|cannot|longer|isn t|aren t|wasn t)(?: [^ ]+){{0,2}} (?:{GIVEN}) "
+TELLING = r"\b(?:under|governed\sby|subject\sto|on\sthe\sterms|endorse|license\sv[^ ]*)\b"
 ENDORSEMENT = r"^(?:neither )?the names? .{1,300} may (?:not )?be used to endorse or promote products derived from this software without"
 
+# Replacements, in this order, that leave one line break within sentences and two or more between them.
+_starts = (re.sub(" ", r"[^\\p{L}\\p{N}]+", " ".join(s.split()[:9])) for s in SENTENCES if len(s.split()) >= 9)
+BREAKS = [
+    (r"(?:\bspdx-license-identifier|\blicense)[ \t]*:+[ \t]*(?=[^\s])", "\n\nlicensed under "),
+    (r"(?<=gpl[ v-]{0,3}[0-9.]{1,3})\+", " or later"),
+    (r"\n[^\p{L}\p{N}\n]*(?:(?:dnl|rem) )?", "\n"),
+    (r"(?<!\bv)[.!?:;][\"')]*\s+", "\n\n"),
+    (r"\n((?:copyright (?:\(c\)|©|\d)|c\) ?\d|all rights reserved)[^\n]*)(?=\n)", "\n\n$1\n"),
+    (rf"\n(?={'|'.join(sorted(set(_starts)))})", "\n\n"),
+    (r"[^\p{L}\p{N}\n]+", " "),
+    (r" ?\n ?", "\n"),
+    (r"\b(not|never|nor|cannot|longer)\n(?!\n)", "$1 "),
+]
+
 
 def sentences_of(text: str | Column) -> Column:
-    """The text's sentences in normal form."""
-    lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
-    tagged = F.regexp_replace(lower, r"(?:\bspdx-license-identifier|\blicense)\s*:+\s*", "\nlicensed under ")
-    later = F.regexp_replace(tagged, r"(?<=gpl[ v-]{0,3}[0-9.]{1,3})\+", " or later")
-    lines = F.regexp_replace(later, r"(?<!\bv)[.!?:;][\"')]*\s+", "\n")
-    return F.transform(F.split(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda s: F.trim(s))
+    """The text's sentences in normal form, with the line breaks that stand in them.
+
+    A sentence ends at a sentence mark, an empty line or a copyright line, and before
+    a line on which a sentence of a licence text starts. Comment marks at line starts
+    are left out, so that wrapped file headers read like other text.
+    """
+    out = F.replace(F.lower(F.concat(F.lit("\n"), F.coalesce(text, F.lit("")))), F.lit("licence"), F.lit("license"))
+    for pattern, replacement in BREAKS:
+        out = F.regexp_replace(out, pattern, replacement)
+    return F.transform(F.split(out, r"\n{2,}"), lambda s: F.trim(s))
 
 
 def named_licenses(sentence: Column) -> Column:
@@ -43,12 +64,19 @@ def named_licenses(sentence: Column) -> Column:
 
 
 def identifiers(sentences: Column) -> Column:
-    """Identifiers of all known sentences, in order."""
+    """Identifiers of all known sentences, in order. Of an unknown one, single lines count as notices without a full stop."""
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    # Few sentences pass this test, so the costly ones below hardly count.
-    telling = F.filter(sentences, lambda s: s.isin(list(SENTENCES)) | s.contains(" under ") | s.contains("governed by ") | s.contains("subject to ") | s.contains(" on the terms ") | s.contains("to endorse or promote "))
-    found = F.transform(telling, lambda s: F.when(s.isin(list(SENTENCES)), F.array(F.try_element_at(known, s))).when(s.rlike(ENDORSEMENT), F.array(F.lit("bsd-endorsement"))).otherwise(named_licenses(s)))
-    return F.flatten(found)
+    texts = list(SENTENCES)
+
+    def look_up(s: Column) -> Column:
+        return F.when(s.isin(texts), F.array(F.try_element_at(known, s))).when(s.rlike(ENDORSEMENT), F.array(F.lit("bsd-endorsement"))).otherwise(named_licenses(s))
+
+    # Few sentences pass this test, so the costly ones hardly count.
+    telling = F.filter(sentences, lambda s: F.translate(s, "\n", " ").isin(texts) | s.rlike(TELLING))
+    # The whole sentence, and its lines for when that says nothing.
+    views = F.transform(telling, lambda s: F.array(F.array(F.translate(s, "\n", " ")), F.split(s, "\n")))
+    found = F.transform(views, lambda v: F.transform(v, lambda lines: F.flatten(F.transform(lines, look_up))))
+    return F.flatten(F.transform(found, lambda f: F.when(F.size(f[0]) > 0, f[0]).otherwise(f[1])))
 
 
 def match_rules(found: Column) -> Column:

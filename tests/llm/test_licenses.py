@@ -1,5 +1,7 @@
 """Licence sentences and rules on texts made up for the test."""
 
+import textwrap
+
 from payerlake.llm.license_rules import SENTENCES, TEXTS
 from payerlake.llm.licenses import find_licenses
 
@@ -36,3 +38,18 @@ def test_notices_of_common_licences_in_usual_wordings(spark):
 def test_every_licence_text_has_a_rule(spark):
     frame = spark.createDataFrame([(name, ". ".join(sentences)) for name, sentences in TEXTS.items() if name.endswith("-text")], "doc_id string, text string")
     assert find_licenses(frame).where("size(licenses) != 1").isEmpty()
+
+
+def test_wrapped_texts_and_file_headers(spark):
+    grant, condition = (TEXTS[name][0] for name in ("mit-grant", "mit-condition"))
+    wrapped = "\n".join(["MIT License", "", "Copyright (c) 2020 A. Writer", *textwrap.wrap(f"{grant}:", 72), "", *textwrap.wrap(f"{condition}.", 72)])
+    header = "Copyright 2020 A. Writer\nThis file is released under the terms of the GNU General\nPublic License, version 2.\n\nIt adds numbers."
+    texts = {
+        wrapped: ["MIT"],
+        "\r\n".join(f" * {line}" for line in wrapped.split("\n")): ["MIT"],
+        "\n".join(f"# {line}".rstrip() for line in header.split("\n")): ["GPL-2.0-only"],
+        "A list of things\nReleased under the MIT License\nAnother line": ["MIT"],
+        "This file is not\nreleased under the MIT License.": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.licenses for r in find_licenses(frame).collect()} == dict(enumerate(texts.values()))
