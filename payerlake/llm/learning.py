@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Weights = dict[str, np.ndarray]
@@ -28,6 +28,25 @@ def pick_rows(rows: DataFrame, label: str, key: str, per_class: int, seed: int =
     return rows.withColumn("stands_for", share).where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) * share < float(1 << 30))
 
 
+def pick_texts(rows: DataFrame, label: str, text: str, passage: Column, per_class: int, seed: int = 7) -> DataFrame:
+    """``passage`` of about ``per_class`` different texts of each class, the class, and ``stands_for``.
+
+    Copies of a text count as one when texts are picked, so every class is represented
+    and the number of rows is bounded however often a text is repeated. ``stands_for``
+    shares a class's rows among its picked texts by their number of copies. ``passage``
+    must depend on the text alone. Rows without a label are left out.
+    """
+    rows = rows.where(F.col(label).isNotNull()).withColumn("_digest", F.xxhash64(F.lit(seed), text))
+    counts = rows.groupBy(label, "_digest").count().groupBy(label).agg(F.count("*"), F.sum("count")).collect()
+    if not counts:
+        return rows.select(passage.alias("passage"), label, F.lit(1.0).alias("stands_for"))
+    share = F.create_map(*(F.lit(x) for k, texts, _ in counts for x in (k, max(1.0, texts / per_class))))[F.col(label)]
+    total = F.create_map(*(F.lit(x) for k, _, n in counts for x in (k, float(n))))[F.col(label)]
+    picked = rows.where(F.pmod("_digest", F.lit(1 << 30)) * share < float(1 << 30))
+    copies = picked.groupBy(label, "_digest", passage.alias("passage")).count()
+    return copies.select("passage", label, (total * F.col("count") / F.sum("count").over(Window.partitionBy(label))).alias("stands_for"))
+
+
 def passage(text: str, most_chars: int) -> Column:
     """The lower-cased text, or of a longer one the ``most_chars`` characters from a place that its hash gives."""
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - most_chars, F.lit(0)) + 1) + 1

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payerlake.llm.learning import Adam, pick_rows, sigmoid
+from payerlake.llm.learning import Adam, pick_texts, sigmoid
 from payerlake.llm.ragged import byte_array, slices, spans_hash, sums, words
 
 BUCKETS = 1 << 12
@@ -154,7 +154,7 @@ def vote_pattern(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def learn_quality(docs: DataFrame, text: str = "text", per_pattern: int = 400, most_chars: int = 4000) -> Scorer:
     """Estimate the heuristics' accuracies on all documents, then fit the scorer to a bounded sample.
 
-    The sample has about ``per_pattern`` texts for each combination of votes, and of
+    The sample has about ``per_pattern`` different texts for each combination of votes, and of
     each at most ``most_chars`` characters.
     """
     texts = docs.select(text).where(F.length(text) > 0)
@@ -163,7 +163,7 @@ def learn_quality(docs: DataFrame, text: str = "text", per_pattern: int = 400, m
     if counts.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), np.zeros(LEVELS * len(HEURISTICS), np.float32), 0.0)
     good = dict(zip(counts["pattern"], chance_of_good(counts["pattern"].to_numpy(), counts["count"].to_numpy())))
-    picked = pick_rows(voted, "pattern", text, per_pattern).select(F.substring(text, 1, most_chars), "pattern", "stands_for")
+    picked = pick_texts(voted, "pattern", text, F.substring(text, 1, most_chars), per_pattern)
     passages, pattern, weight = zip(*sorted(map(tuple, picked.collect())))
     return fit_scorer(list(passages), np.array([good[p] for p in pattern]), np.array(weight))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payerlake.llm import bpe, fingerprints, language_id, mixing, near_copies, quality, token_counts, toxicity, vector_join
+from payerlake.llm import bpe, fingerprints, language_id, learning, mixing, near_copies, quality, token_counts, toxicity, vector_join
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces ", "Don't STOP, I'LL go!", "naïve ΑΣ İstanbul 🙂", "x<|endoftext|>y", "\x00 \x1c ab", "word " * 30_000, "a" * 5000, "same text", "same text"]
 
@@ -127,6 +127,16 @@ def test_classifiers_learn_from_odd_or_no_rows(odd_documents, operator):
     assert operator(odd_documents) and operator(odd_documents.limit(0))
 
 
+def test_samples_hold_repeated_texts_once(spark):
+    for k in range(8):
+        copies = spark.range(3000).select(F.lit(f"text {k}, repeated").alias("text"), F.lit("a").alias("lang"))
+        rows = copies.union(spark.range(500).select(F.concat(F.lit("other "), "id"), F.lit("b")))
+        picked = learning.pick_texts(rows, "lang", "text", F.col("text"), 100).collect()
+        assert [r.stands_for for r in picked if r.lang == "a"] == [3000]
+        assert 50 < len(picked) < 160 and sum(r.stands_for for r in picked) == pytest.approx(3500)
+    assert quality.learn_quality(copies, per_pattern=10)
+
+
 def test_empty_tables_give_empty_results(odd_documents):
     none = odd_documents.limit(0)
     assert mixing.mix_sources(none).isEmpty() and near_copies.near_copy_classes(none).isEmpty() and language_id.identify_languages(none, none).isEmpty()
