@@ -158,26 +158,18 @@ def mix_sources(
     )
 
 
-def first_words(text: str, n: Column) -> Column:
-    """The start of a text up to and with its n-th word and the space after it."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    leading = F.col(text).rlike(r"^[\x20\x09-\x0D]").cast("int")
-    return F.array_join(F.slice(pieces, F.lit(1), (n + leading).cast("int")), "")
-
-
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus in the columns of ``docs``, plus ``shard``, in shuffled order within each shard.
 
-    A document stands there once for each time the mix takes it, cut after the words
-    taken where that is not all of them.
+    A document stands there whole, once for each time the mix takes it. The one at which
+    a source's target is met stays if that comes nearer to the target than leaving it out.
     """
     mixed = mix_sources(docs, **options)
     taken = mixed.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "size", F.explode("draws").alias("draw"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("size"))
     joined = docs.withColumn("_size", size).join(taken, same)
-    cut = F.when(F.col("draw.words") < F.col("size"), first_words("text", F.col("draw.words"))).otherwise(F.col("text"))
-    placed = joined.withColumn("text", cut).select(*docs.columns, "draw.shard", F.col("draw.position").alias("_position"))
+    placed = joined.where(F.col("draw.words") * 2 >= F.col("size")).select(*docs.columns, "draw.shard", F.col("draw.position").alias("_position"))
     return placed.repartition("shard", F.shiftright("_position", 58)).sortWithinPartitions("shard", "_position").drop("_position")
 
 

@@ -73,6 +73,15 @@ def test_mix_meets_targets(odd_documents):
     assert mixing.mix_sources(odd_documents).exceptAll(mixed).isEmpty()
 
 
+def test_mixed_documents_are_whole(spark):
+    rows = spark.createDataFrame([(k, f"w{k} " * (50 + k), f"source {k % 3}") for k in range(30)], "doc_id bigint, text string, source string")
+    mixed = mixing.mixed_documents(rows).drop("shard").cache()
+    assert mixed.join(rows, rows.columns, "left_anti").isEmpty()
+    words = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    targets = {r.source: r.target for r in mixing.mix_sources(rows).select("source", "target").distinct().collect()}
+    assert all(abs(words[s] - target) <= 41 for s, target in targets.items())
+
+
 def test_targets_equal_repeated_resharing(spark):
     sizes = {"a": 100, "b": 5000, "c": 300, "d": 0, "e": 900, "f": 40}
     rows = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
