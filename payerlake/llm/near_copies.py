@@ -29,8 +29,7 @@ ROWS = 5
 SLOTS = BANDS * ROWS
 SLICE = 1 << 22
 PIVOTS = 2
-SKETCH = -(-SLOTS // 16)
-PADDING = 16 * SKETCH - SLOTS
+COUNTERS = 1 << 18
 _FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,22 +92,11 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
     return out
 
 
-def sketch_agreement(a: Column, b: Column) -> Column:
-    """Slots in which two sketches agree: each slot has four bits, 16 slots fill a number."""
-    total = F.lit(-PADDING)
-    for k in range(SKETCH):
-        x = a[k].bitwiseXOR(b[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        total = total + 16 - F.bit_count(x)
-    return total
-
-
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For a lower-cased text, one key for each band of its signature, then the signature's sketch; null without words."""
+    """For a lower-cased text, one key for each band of its signature; null without words."""
     for texts in batches:
-        keys = [np.zeros((0, BANDS + SKETCH), np.uint64)]
+        keys = [np.zeros((0, BANDS), np.uint64)]
         for data, offsets in slices(texts, SLICE):
             doc, h = shingles(data, offsets)
             # 20 bits for the text and 44 for the shingle: one sort finds and counts equal ones.
@@ -117,11 +105,9 @@ def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(found), 0)
             for k in range(ROWS):
                 bands = mix(bands + found[:, k::ROWS] * _FACTORS[k])
-            short = np.pad(found >> np.uint64(60), ((0, 0), (0, PADDING))).reshape(-1, SKETCH, 16)
-            sketch = np.bitwise_or.reduce(short << np.arange(0, 64, 4, dtype=np.uint64), 2)
-            keys.append(np.where(found[:, :1] > 0, np.concatenate([bands, sketch], 1), 0))
+            keys.append(np.where(found[:, :1] > 0, bands, 0))
         all_keys = np.concatenate(keys)
-        lists = pa.array(np.append(np.arange(len(all_keys)), len(all_keys)) * (BANDS + SKETCH), pa.int32(), mask=np.append(all_keys[:, 0] == 0, False))
+        lists = pa.array(np.append(np.arange(len(all_keys)), len(all_keys)) * BANDS, pa.int32(), mask=np.append(all_keys[:, 0] == 0, False))
         yield pa.ListArray.from_arrays(lists, all_keys.view(np.int64).ravel())
 
 
@@ -139,6 +125,50 @@ def shingle_bag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(bags, pa.binary())
 
 
+def count_shingles(bags: DataFrame) -> np.ndarray:
+    """How often shingles occur in all ``bags``, in a fixed number of counters that shingles share by their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for bag in batch.column(0):
+                total += np.bincount(np.frombuffer(bag.as_buffer(), np.uint32) % COUNTERS, minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = bags.select("bag").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS, np.int64)
+    total[found["counter"]] = found["n"]
+    return total
+
+
+def rare_shingles(spark: SparkSession, bag: str, counts: np.ndarray, threshold: float) -> Column:
+    """The rarest shingles of a bag, so many that two bags as similar as ``threshold`` have one of them in common.
+
+    Of n shingles, a similar bag lacks at most (1 - threshold) * n. If all bags order
+    their shingles alike, one more than that from the start must hold a common one. Any
+    order will do; from rare to common, texts that share only a widespread passage have
+    none in common. The k-th occurrence of a shingle counts as a shingle of its own.
+    """
+    shared = spark.sparkContext.broadcast(counts)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bags in batches:
+            found = []
+            for bag in bags:
+                h = np.frombuffer(bag.as_buffer(), np.uint32).astype(np.uint64)
+                first = np.flatnonzero(np.append(True, h[1:] != h[:-1])[: len(h)])
+                h |= runs(np.diff(np.append(first, len(h)))).astype(np.uint64) << np.uint64(32)
+                most = len(h) - int(np.ceil(threshold * len(h) - 1e-9)) + 1
+                order = np.lexsort((h, shared.value[(h & np.uint64(0xFFFFFFFF)) % np.uint64(COUNTERS)]))
+                found.append(h[order[:most]].view(np.int64))
+            sizes = np.cumsum([0, *map(len, found)])
+            yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+
+    return rarest(bag)
+
+
 def _counted(bags: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.array([len(b) // 4 for b in bags])
     keys = np.repeat(np.arange(len(bags), dtype=np.uint64), sizes) << np.uint64(32) | np.frombuffer(b"".join(bags), np.uint32)
@@ -159,6 +189,27 @@ def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
         yield pa.array(np.concatenate(found))
 
 
+def similar_pairs(left: DataFrame, stage: Stager, threshold: float) -> DataFrame:
+    """Pairs (a, b) of nodes of different classes; all that reach ``threshold`` are among them.
+
+    Two bags of n and m shingles are similar if they have threshold / (1 + threshold) *
+    (n + m) in common. Where their first common shingle stands in both orders bounds
+    that number, so texts with a common passage that is too short for them never pair.
+    """
+    rarest = F.posexplode(rare_shingles(left.sparkSession, "bag", count_shingles(left), threshold)).alias("at", "shingle")
+    rare = left.select("node", "class", (F.octet_length("bag") / 4).cast("int").alias("size"), rarest)
+    split = rare.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("shingle")
+    rare = stage("rare", rare.join(split, "shingle"))
+    part = threshold / (1 + threshold)
+    # The smaller text of a pair needs fewer shingles, since the larger one must have still more in common with it.
+    smaller = rare.where(F.col("size") - F.col("at") >= 2 * part * F.col("size") - 1e-6)
+    larger = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "size", "at")))
+    in_common = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    fits = (F.struct("size", "node") < F.struct("other_size", "other_node")) & (F.col("class") != F.col("other_class"))
+    pairs = smaller.join(larger, "shingle").where(fits & (in_common >= part * (F.col("size") + F.col("other_size")) - 1e-6))
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``class_id``, ``n_texts`` (different texts in the class) and ``text_key``.
 
@@ -170,9 +221,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
 
     Equal texts are one node. Candidates of a band are compared with a few pivots
     first; once these have joined a group of near copies, only texts of the band that
-    are still in different classes are compared with each other, if their whole
-    signatures agree about as often as linked texts' do. A group of any size costs few
-    comparisons, and no candidate pair across classes is left out.
+    are still in different classes are compared with each other, if one of their rarest
+    shingles is the same, as it is for all texts that similar. A group of any size costs
+    few comparisons, and no candidate pair across classes is left out.
     """
     stage = Stager(docs.sparkSession)
     lower = F.lower(F.coalesce(text, F.lit("")))
@@ -180,7 +231,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
     signed = stage("signatures", rows.select("id", "node", signature("text").alias("signature")))
     distinct = signed.where("signature IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
 
-    keys = stage("keys", distinct.select("node", "id", F.explode(F.slice("signature", 1, BANDS)).alias("band")))
+    keys = stage("keys", distinct.select("node", "id", F.explode("signature").alias("band")))
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stage("members", keys.join(shared, "band"))
     # The original of a group of near copies agrees with most of them in every band, which makes it the best pivot.
@@ -190,11 +241,6 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
     wanted = members.select("node", "id").distinct()
     bags = stage("bags", rows.join(wanted, ["node", "id"], "left_semi").select("node", shingle_bag("text").alias("bag")).dropDuplicates(["node"]))
 
-    # Of two texts at the threshold, 15 in 16 unequal slots differ in four bits; four standard deviations are allowed.
-    chance = threshold + (1 - threshold) / 16
-    agreeing = SLOTS * chance - 4 * (SLOTS * chance * (1 - chance)) ** 0.5
-    sketches = distinct.select("node", F.slice("signature", BANDS + 1, SKETCH).alias("sketch"))
-
     links = tested = None
     classes = members.select("node", F.col("node").alias("class")).distinct()
     for turn in range(PIVOTS + 1):
@@ -211,10 +257,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
         if turn < PIVOTS:
             pairs = placed.where("class != pivot_class").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         else:
-            placed = placed.join(sketches, "node").select("band", "node", "class", "sketch")
-            other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "sketch")))
-            pairs = placed.join(other, "band").where((F.col("class") < F.col("other_class")) & (sketch_agreement(F.col("sketch"), F.col("other_sketch")) >= agreeing))
-            pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+            left = stage("left", placed.select("node", "class").distinct().join(bags, "node"))
+            pairs = similar_pairs(left, stage, threshold)
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
