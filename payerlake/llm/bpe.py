@@ -19,13 +19,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-CACHED_STRINGS = 1 << 19
+CACHED_BYTES = 1 << 26
+ENTRY_BYTES = 200  # what a cached string takes besides its characters
 LONG_FRAGMENT = 200
-ROWS = 1000
+PART_BYTES = 1 << 20
+# Latin letters and marks, general punctuation and currency signs: all Unicode versions treat these alike.
+FAMILIAR = regex.compile(r"[\u0000-\u036F\u1E00-\u1EFF\u2000-\u206F\u20A0-\u20BD]*+")
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -46,10 +51,12 @@ class Bpe:
         spec = json.loads(definition)
         model = spec["model"]
         steps = [s["type"] for s in spec["normalizer"]["normalizers"]]
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         split, byte_level = spec["pre_tokenizer"]["pretokenizers"]
         if steps != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split" or byte_level["type"] != "ByteLevel" or spec["decoder"]:
             raise ValueError("only lower-casing word-end byte-pair tokenizers without a decoder are supported")
         self.word = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.splitter = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
         ids, end = model["vocab"], model["end_of_word_suffix"]
         letters = byte_letters()
         byte_of = {c: b for b, c in enumerate(letters)}
@@ -75,6 +82,7 @@ class Bpe:
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.strings: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.cached = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text, as little-endian unsigned 32-bit integers."""
@@ -84,21 +92,27 @@ class Bpe:
         packed = self.strings.__getitem__
         return [b"".join([self.special[p] if k % 2 else b"".join(map(packed, p)) for k, p in enumerate(pieces)]) for pieces in cut]
 
-    @staticmethod
-    def normal(text: str) -> str:
-        text = unicodedata.normalize("NFC", text)
-        # Letter by letter where a capital sigma would otherwise depend on its neighbours.
-        return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+    def normal(self, text: str) -> str:
+        """The text composed and in lower case, with the tokenizers library's Unicode tables where versions differ."""
+        if FAMILIAR.fullmatch(text):
+            return unicodedata.normalize("NFC", text).lower()
+        return self.normalizer.normalize_str(text)
+
+    def split(self, text: str) -> list[str]:
+        """The words of a string without spaces."""
+        return self.word.findall(text) if FAMILIAR.fullmatch(text) else [w for w, _ in self.splitter.pre_tokenize_str(text)]
 
     def learn(self, strings: set[str]) -> None:
         """Encode the strings without spaces that the cache lacks."""
-        for cache in (self.strings, self.words):
-            if len(cache) > CACHED_STRINGS:
-                cache.clear()
-        found = {s: self.word.findall(s) for s in strings if s not in self.strings}
+        if self.cached > CACHED_BYTES:
+            self.strings.clear()
+            self.words.clear()
+            self.cached = 0
+        found = {s: self.split(s) for s in strings if s not in self.strings}
         new = list({w for words in found.values() for w in words if w not in self.words})
         self.words.update(zip(new, self.merge(new)))
         self.strings.update((s, b"".join([self.words[w] for w in words])) for s, words in found.items())
+        self.cached += sum(4 * len(s) + ENTRY_BYTES for group in (found, new) for s in group)
 
     def merge(self, words: list[str]) -> list[bytes]:
         """Ids of each distinct word.
@@ -190,11 +204,12 @@ def bpe_codes(spark: SparkSession, text: str | Column, tokenizer: str) -> Column
     def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _bpe(definition.value)
         for texts in batches:
-            parts = []
-            for part in (texts[k : k + ROWS] for k in range(0, len(texts), ROWS)):
-                ids = bpe.encode([t or "" for t in part.to_pylist()])
-                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "decoded"]))
-            yield pa.concat_arrays(parts)
+            # Parts of a megabyte leave as soon as they are ready; a longer text is a part of its own.
+            ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
+            for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+                ids = bpe.encode([t or "" for t in texts[first:last].to_pylist()])
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "decoded"])
 
     return codes(text)
 
