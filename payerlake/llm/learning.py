@@ -47,10 +47,14 @@ def pick_texts(rows: DataFrame, label: str, text: str, passage: Column, per_clas
     return copies.select("passage", label, (total * F.col("count") / F.sum("count").over(Window.partitionBy(label))).alias("stands_for"))
 
 
-def passage(text: str, most_chars: int) -> Column:
-    """The lower-cased text, or of a longer one the ``most_chars`` characters from a place that its hash gives."""
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - most_chars, F.lit(0)) + 1) + 1
-    return F.lower(F.substring(text, start.cast("int"), F.lit(most_chars)))
+def within(rows: DataFrame, label: str, text: str, most_chars: int) -> DataFrame:
+    """Rows of each class, in an order that their texts' hashes give, until they hold ``most_chars`` characters.
+
+    Texts stay whole, and every class keeps one at least. Meant for samples: a class is sorted in one task.
+    """
+    before = Window.partitionBy(label).orderBy(F.xxhash64(text), text).rowsBetween(Window.unboundedPreceding, -1)
+    held = rows.withColumn("_before", F.coalesce(F.sum(F.length(text)).over(before), F.lit(0)))
+    return held.where(F.col("_before") < most_chars).drop("_before")
 
 
 class Adam:

@@ -9,6 +9,7 @@ judges texts on which the heuristics are silent or divided.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payerlake.llm.learning import Adam, pick_texts, sigmoid
-from payerlake.llm.ragged import byte_array, slices, spans_hash, sums, words
+from payerlake.llm.ragged import slices, spans_hash, sums, words
 
 BUCKETS = 1 << 12
 LEVELS = 8  # steps in which the scorer sees each measure
@@ -64,7 +65,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     visible = sums(data > 32, offsets) + 50
     letters = sums((_upper | _lower)[data], offsets) + 50
     count = np.diff(firsts) + 10
-    return np.stack([
+    shares = [
         sums(_symbol[data], offsets) / visible,
         sums(_upper[data], offsets) / letters,
         sums(same, firsts) / count,
@@ -73,7 +74,8 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         sums(_digit[data], offsets) / visible,
         sums(~_end[after], firsts) / count,
         sums((gap > 1) & (gap_before > 1) & inside, firsts) / count,
-    ], 1)
+    ]
+    return np.stack(shares, 1)
 
 
 def votes(values: np.ndarray) -> np.ndarray:
@@ -127,20 +129,34 @@ def score_texts(scorer: Scorer, data: np.ndarray, offsets: np.ndarray) -> np.nda
     return sigmoid(grams + scorer.levels[level_numbers(measures(data, offsets))].sum(1) + scorer.constant)
 
 
-def fit_scorer(texts: list[str], good: np.ndarray, weight: np.ndarray, steps: int = 300) -> Scorer:
-    """Logistic regression on probabilities instead of labels."""
-    data, offsets = byte_array(pa.array(texts, pa.large_string()))
-    doc = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    grams = np.bincount(doc * BUCKETS + hashed_grams(data), minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS)
-    grams = (grams / np.maximum(np.diff(offsets), 1)[:, None]).astype(np.float32)
-    levels = np.zeros((len(texts), LEVELS * len(HEURISTICS)), np.float32)
-    np.put_along_axis(levels, level_numbers(measures(data, offsets)), 1, 1)
+@F.arrow_udf(T.BinaryType())
+def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """What the scorer sees of each whole text: the share of every bucket of sequences, then the step of every measure."""
+    for texts in batches:
+        found = []
+        for data, offsets in slices(texts):
+            steps = level_numbers(measures(data, offsets))
+            for k, (first, last) in enumerate(zip(offsets, offsets[1:])):
+                # The last sequences of a text reach into the next one, as they do when texts are scored.
+                grams = hashed_grams(data[first : last + 3])[: last - first]
+                share = np.bincount(grams, minlength=BUCKETS) / max(last - first, 1)
+                found.append(np.append(share, steps[k]).astype(np.float16).tobytes())
+        yield pa.array(found, pa.binary())
+
+
+def fit_scorer(found: list[bytes], good: np.ndarray, weight: np.ndarray, steps: int = 300) -> Scorer:
+    """Logistic regression on probabilities instead of labels, from the ``features`` of texts."""
+    grams = np.zeros((len(found), BUCKETS), np.float32)
+    levels = np.zeros((len(found), LEVELS * len(HEURISTICS)), np.float32)
+    for k, row in enumerate(found):
+        values = np.frombuffer(row, np.float16)
+        grams[k], levels[k, values[BUCKETS:].astype(int)] = values[:BUCKETS], 1
     w = {"grams": np.zeros(BUCKETS, np.float32), "levels": np.zeros(levels.shape[1], np.float32), "constant": np.zeros(1, np.float32)}
     adam = Adam(w, 0.05)
     share = (weight / weight.sum()).astype(np.float32)
     for _ in range(steps):
         error = (sigmoid(grams @ w["grams"] + levels @ w["levels"] + w["constant"]) - good).astype(np.float32) * share
-        adam.step({"grams": grams.T @ error + 1e-7 * w["grams"], "levels": levels.T @ error + 1e-5 * w["levels"], "constant": error.sum(keepdims=True)})
+        adam.step({"grams": error @ grams + 1e-7 * w["grams"], "levels": error @ levels + 1e-5 * w["levels"], "constant": error.sum(keepdims=True)})
     return Scorer(w["grams"], w["levels"], float(w["constant"][0]))
 
 
@@ -151,21 +167,25 @@ def vote_pattern(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(np.concatenate([np.zeros(0, np.int64), *(votes(measures(*part)) for part in slices(texts))]), pa.int32())
 
 
-def learn_quality(docs: DataFrame, text: str = "text", per_pattern: int = 400, most_chars: int = 4000) -> Scorer:
+def learn_quality(docs: DataFrame, text: str = "text", most_texts: int = 6000) -> Scorer:
     """Estimate the heuristics' accuracies on all documents, then fit the scorer to a bounded sample.
 
-    The sample has about ``per_pattern`` different texts for each combination of votes, and of
-    each at most ``most_chars`` characters.
+    The sample has about ``most_texts`` different texts: all texts of rare combinations of
+    votes and equally many of each other combination. Only features of bounded size, taken
+    from whole texts, leave the tasks. Null and empty texts are left out; without any text
+    the scorer has no opinion.
     """
     texts = docs.select(text).where(F.length(text) > 0)
     voted = texts.withColumn("pattern", vote_pattern(text))
     counts = voted.groupBy("pattern").count().toPandas().sort_values("pattern")
     if counts.empty:
         return Scorer(np.zeros(BUCKETS, np.float32), np.zeros(LEVELS * len(HEURISTICS), np.float32), 0.0)
-    good = dict(zip(counts["pattern"], chance_of_good(counts["pattern"].to_numpy(), counts["count"].to_numpy())))
-    picked = pick_texts(voted, "pattern", text, F.substring(text, 1, most_chars), per_pattern)
-    passages, pattern, weight = zip(*sorted(map(tuple, picked.collect())))
-    return fit_scorer(list(passages), np.array([good[p] for p in pattern]), np.array(weight))
+    patterns, n = counts["pattern"].to_numpy(), counts["count"].to_numpy()
+    good = dict(zip(patterns, chance_of_good(patterns, n)))
+    per_pattern = max(1, bisect_right(range(1, most_texts + 1), most_texts, key=lambda most: np.minimum(n, most).sum()))
+    picked = pick_texts(voted, "pattern", text, features(text), per_pattern)
+    found, pattern, weight = zip(*sorted(map(tuple, picked.collect())))
+    return fit_scorer(list(map(bytes, found)), np.array([good[p] for p in pattern]), np.array(weight))
 
 
 def quality(spark: SparkSession, text: str | Column, scorer: Scorer) -> Column:
