@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.llm.learning import Adam, Weights, passage, pick_texts, remainder, softmax
+from payerlake.llm.learning import Adam, Weights, pick_texts, remainder, softmax, within
 from payerlake.llm.ragged import runs, slices, sums
 
 WINDOW = 256
@@ -114,16 +114,17 @@ def language(text: str | Column, weights: Weights, languages: list[str]) -> Colu
     return predict(text)
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 1500, most_chars: int = 2000) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 1500, most_chars: int = 2_000_000) -> DataFrame:
     """One row per document: id, ``lang_pred`` and ``score``, the chance of that language.
 
-    The network learns from ``labelled``, of which about ``per_language`` different texts of each
-    language, and of those passages of up to ``most_chars`` characters, are used, and then reads every whole text of ``docs``. A null text, or one
-    without a letter, gets ``und`` with score 1; so does every text, with score 0, when
-    there is nothing to learn from. Repeated rows get equal results.
+    The network learns from ``labelled``, of which about ``per_language`` different whole texts of
+    each language, with ``most_chars`` characters at most, are used, and then reads every whole
+    text of ``docs``. A null text, or one without a letter, gets ``und`` with score 1; so does
+    every text, with score 0, when there is nothing to learn from. Repeated rows get equal
+    results.
     """
-    picked = pick_texts(labelled.where(F.length(text) > 0), lang, text, passage(text, most_chars), per_language)
-    sample = sorted(map(tuple, picked.select("passage", lang).collect()))
+    picked = pick_texts(labelled.where(F.length(text) > 0), lang, text, F.lower(text), per_language)
+    sample = sorted(map(tuple, within(picked.select("passage", lang), lang, "passage", most_chars).collect()))
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not sample:
         return docs.select(id_column, F.lit(UNKNOWN).alias("lang_pred"), F.when(has_letter, 0.0).otherwise(1.0).alias("score"))

@@ -163,14 +163,21 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document stands there whole, once for each time the mix takes it. The one at which
     a source's target is met stays if that comes nearer to the target than leaving it out.
+    A column ``shard`` of ``docs`` is replaced; repeated rows count as separate documents.
     """
     mixed = mix_sources(docs, **options)
-    taken = mixed.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "size", F.explode("draws").alias("draw"))
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("size"))
-    joined = docs.withColumn("_size", size).join(taken, same)
-    placed = joined.where(F.col("draw.words") * 2 >= F.col("size")).select(*docs.columns, "draw.shard", F.col("draw.position").alias("_position"))
-    return placed.repartition("shard", F.shiftright("_position", 58)).sortWithinPartitions("shard", "_position").drop("_position")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    kept = [c for c in docs.columns if c != "shard"]
+    rows = docs.select(F.struct(*kept).alias("row"), F.xxhash64("text").alias("order"), F.col("doc_id").alias("id"), "source", size.alias("size"))
+    taken = mixed.select(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), F.col("size").alias("taken_size"), "draws")
+    # Repeated rows are numbered, so that each gets its own draws.
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "source", "size").orderBy("order")))
+    taken = taken.withColumn("taken_copy", F.row_number().over(Window.partitionBy("taken_id", "taken_source", "taken_size").orderBy("draws")))
+    same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in ("id", "source", "size", "copy")]
+    joined = rows.join(taken.select("*", F.explode("draws").alias("draw")).drop("draws"), same)
+    placed = joined.where(F.col("draw.words") * 2 >= F.col("size")).select("row", "draw.shard", "draw.position")
+    ordered = placed.repartition("shard", F.shiftright("position", 58)).sortWithinPartitions("shard", "position")
+    return ordered.select(*(F.col("row")[c].alias(c) for c in kept), "shard")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payerlake.llm.learning import Adam, Weights, passage, pick_rows, remainder, sigmoid
+from payerlake.llm.learning import Adam, Weights, pick_rows, remainder, sigmoid, within
 from payerlake.llm.ragged import IS_WORD, runs, slices, spans_hash, words
 
 WINDOW = 24
@@ -240,15 +240,16 @@ def toxicity(spark: SparkSession, text: str | Column, model: Model) -> Column:
     return score(text)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 2500, most_chars: int = 20_000) -> Model:
-    """Train on about ``per_class`` labelled documents of each class, up to ``most_chars`` characters of each.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 2500, most_chars: int = 12_000_000) -> Model:
+    """Train on whole labelled documents, about ``per_class`` and ``most_chars`` characters of each class at most.
 
     Only the picked ids, whose number is bounded, are sent to the tasks that read texts.
+    Null and empty texts are left out; a repeated row counts as often as it occurs.
     Without documents of both classes every text gets a score near 0.
     """
     picked = pick_rows(labels.select(id_column, label).where(F.col(label).isin(0, 1)), label, id_column, per_class)
-    found = docs.select(id_column, text).join(F.broadcast(picked), id_column).select(passage(text, most_chars), label, "stands_for").where(F.length(text) > 0)
-    rows = sorted(map(tuple, found.collect()))
+    found = docs.select(id_column, F.lower(text).alias("text")).join(F.broadcast(picked), id_column).where(F.length("text") > 0)
+    rows = sorted(map(tuple, within(found.select("text", label, "stands_for"), label, "text", most_chars).collect()))
     if len({r[1] for r in rows}) < 2:
         nothing = Evidence(np.zeros(WORD_BUCKETS, np.float32), np.zeros(TRIPLE_BUCKETS, np.float32))
         return Model(nothing, new_weights(np.random.default_rng(0)), (0.0, 0.0, QUIET))

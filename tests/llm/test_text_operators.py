@@ -6,6 +6,7 @@ All texts, vectors and labels written here are made up for the tests.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payerlake.llm import bpe, fingerprints, language_id, learning, mixing, near_copies, quality, token_counts, toxicity, vector_join
+from payerlake.plans.staging import Stager
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces ", "Don't STOP, I'LL go!", "naïve ΑΣ İstanbul 🙂", "x<|endoftext|>y", "\x00 \x1c ab", "word " * 30_000, "a" * 5000, "same text", "same text"]
 
@@ -42,6 +44,19 @@ def test_encoding_equals_the_tokenizers_library(odd_documents, tokenizers):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_marks_of_all_unicode_versions_are_encoded_alike(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, bpe.TOKENIZER_FILE)
+    library, random = Tokenizer.from_file(path), np.random.default_rng(3)
+    marks = [chr(c) for c in range(0x110000) if unicodedata.combining(chr(c))]
+    texts = ["a" + m + str(n) for m in marks for n in random.choice(marks, 4)]
+    texts += ["".join(map(chr, random.choice([*range(0x20, 0xD800), *range(0xE000, 0x20000)], 12))) for _ in range(5000)]
+    with open(path, encoding="utf-8") as f:
+        ids = bpe.Bpe(f.read()).encode(texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_counts_equal_the_library_and_are_reused(odd_documents, tokenizers, tmp_path):
     import sentencepiece
 
@@ -82,6 +97,15 @@ def test_mixed_documents_are_whole(spark):
     assert all(abs(words[s] - target) <= 41 for s, target in targets.items())
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    """Three equal rows and columns named like those that the mix uses itself."""
+    rows = spark.createDataFrame([(1, "one two three", "a", 5, 6, 7)] * 3 + [(k, f"w{k} x", "b", 5, 6, 7) for k in range(2, 40)], "doc_id bigint, text string, source string, size int, draw int, shard int")
+    draws = {r.doc_id: r.n for r in mixing.mix_sources(rows).groupBy("doc_id").agg(F.sum(F.size(F.filter("draws", lambda d: d["words"] * 2 >= F.col("size")))).alias("n")).collect()}
+    mixed = mixing.mixed_documents(rows)
+    assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {k: n for k, n in draws.items() if n}
+    assert set(mixed.columns) == set(rows.columns) and mixed.where("size != 5").isEmpty()
+
+
 def test_targets_equal_repeated_resharing(spark):
     sizes = {"a": 100, "b": 5000, "c": 300, "d": 0, "e": 900, "f": 40}
     rows = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
@@ -131,6 +155,18 @@ def test_near_copies_equal_brute_force(spark):
     assert got == want
 
 
+def test_texts_with_a_common_passage_pair_only_if_similar(spark):
+    """Every text holds the same 60 words and 20 or 5 of its own; only those with 5 are near copies."""
+    passage = " ".join(f"common{k}" for k in range(60))
+    rows = [(k, " ".join(f"own{k}x{j}" for j in range(20 if k < 60 else 5)) + " " + passage) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
+    assert got == {k: k if k < 60 else 60 for k in range(120)}
+    bags = docs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("class"), near_copies.shingle_bag("text").alias("bag"))
+    pairs = near_copies.similar_pairs(bags, Stager(spark), 0.8).distinct().collect()
+    assert {tuple(r) for r in pairs} == {(a, b) for a in range(60, 120) for b in range(a + 1, 120)}
+
+
 @pytest.mark.parametrize("operator", [quality.learn_quality, lambda d: toxicity.learn_toxicity(d, d.select("doc_id", F.lit(1).alias("toxic")))])
 def test_classifiers_learn_from_odd_or_no_rows(odd_documents, operator):
     assert operator(odd_documents) and operator(odd_documents.limit(0))
@@ -143,7 +179,7 @@ def test_samples_hold_repeated_texts_once(spark):
         picked = learning.pick_texts(rows, "lang", "text", F.col("text"), 100).collect()
         assert [r.stands_for for r in picked if r.lang == "a"] == [3000]
         assert 50 < len(picked) < 160 and sum(r.stands_for for r in picked) == pytest.approx(3500)
-    assert quality.learn_quality(copies, per_pattern=10)
+    assert quality.learn_quality(copies, most_texts=10)
 
 
 def test_empty_tables_give_empty_results(odd_documents):
