@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-CACHED_BYTES = 1 << 26
+CACHED_BYTES = 1 << 25
 ENTRY_BYTES = 200  # what a cached string takes besides its characters
 LONG_FRAGMENT = 200
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 # Latin letters and marks, general punctuation and currency signs: all Unicode versions treat these alike.
 FAMILIAR = regex.compile(r"[\u0000-\u036F\u1E00-\u1EFF\u2000-\u206F\u20A0-\u20BD]*+")
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -204,7 +204,7 @@ def bpe_codes(spark: SparkSession, text: str | Column, tokenizer: str) -> Column
     def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _bpe(definition.value)
         for texts in batches:
-            # Parts of a megabyte leave as soon as they are ready; a longer text is a part of its own.
+            # Small parts leave as soon as they are ready; a longer text is a part of its own.
             ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             cuts = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
             for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
