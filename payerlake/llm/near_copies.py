@@ -28,7 +28,6 @@ BANDS = 25
 ROWS = 5
 SLOTS = BANDS * ROWS
 SLICE = 1 << 22
-PIVOTS = 2
 COUNTERS = 1 << 18
 _FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -219,8 +218,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
     all that links connect, and its id the smallest document id in it. Texts without
     a word, null ones included, are alone in their class.
 
-    Equal texts are one node. Candidates of a band are compared with a few pivots
-    first; once these have joined a group of near copies, only texts of the band that
+    Equal texts are one node. Candidates of a band are compared with a single pivot
+    first; once it has joined a group of near copies, only texts of the band that
     are still in different classes are compared with each other, if one of their rarest
     shingles is the same, as it is for all texts that similar. A group of any size costs
     few comparisons, and no candidate pair across classes is left out.
@@ -241,38 +240,23 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, id_column: str =
     wanted = members.select("node", "id").distinct()
     bags = stage("bags", rows.join(wanted, ["node", "id"], "left_semi").select("node", shingle_bag("text").alias("bag")).dropDuplicates(["node"]))
 
-    links = tested = None
-    classes = members.select("node", F.col("node").alias("class")).distinct()
-    for turn in range(PIVOTS + 1):
-        placed = members.join(classes, "node")
-        if turn:
-            placed = placed.join(pivots, "band")
-        rank = F.struct("popularity", "node", "class")
-        outside = F.when(F.col("class") != F.col("old_class"), rank) if turn else rank
-        split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.max(outside).alias("pivot"))
-        split = split.where("least != most").select("band", F.col("pivot.node").alias("pivot"), F.col("pivot.class").alias("pivot_class"))
-        placed = placed.join(split, "band")
-        if not turn:
-            pivots = split.select("band", F.col("pivot").alias("old_pivot"))
-        if turn < PIVOTS:
-            pairs = placed.where("class != pivot_class").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-        else:
-            left = stage("left", placed.select("node", "class").distinct().join(bags, "node"))
-            pairs = similar_pairs(left, stage, threshold)
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
         first, second = (bags.select(F.col("node").alias(n), F.col("bag").alias(f"{n}_bag")) for n in "ab")
-        compared = pairs.join(first, "a").join(second, "b").select("a", "b", similarity("a_bag", "b_bag").alias("similarity"))
-        compared = stage(f"compared_{turn}", compared)
-        found = compared.where(F.col("similarity") >= threshold).select("a", "b")
-        links = found if links is None else links.union(found)
-        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        joined = components(links, stage, f"links_{turn}")
-        classes = stage(f"classes_{turn}", members.select("node").distinct().join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("class")))
-        if not turn:
-            pivots = pivots.join(classes, pivots["old_pivot"] == classes["node"]).select("band", "old_pivot", F.col("class").alias("old_class"))
-            pivots = stage("pivots", pivots)
+        compared = pairs.distinct().join(first, "a").join(second, "b").select("a", "b", similarity("a_bag", "b_bag").alias("similarity"))
+        return stage(name, compared.where(F.col("similarity") >= threshold).select("a", "b"))
+
+    def joined(links: DataFrame, name: str) -> DataFrame:
+        found = components(links, stage, name)
+        return stage(f"{name}_classes", wanted.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("class")))
+
+    pivots = members.groupBy("band").agg(F.max(F.struct("popularity", "node"))["node"].alias("pivot"))
+    pairs = members.join(pivots, "band").where("node != pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+    links = similar(pairs, "like_pivots")
+    placed = members.join(joined(links, "groups"), "node")
+    split = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("band")
+    left = stage("left", placed.join(split, "band").select("node", "class").distinct().join(bags, "node"))
+    links = links.union(similar(similar_pairs(left, stage, threshold), "like_others"))
+    classes = joined(links, "links")
 
     nodes = distinct.select("node", "id").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = nodes.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("n_texts"))
