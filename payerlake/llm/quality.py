@@ -10,7 +10,7 @@ judges texts on which the heuristics are silent or divided.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -144,7 +144,7 @@ def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(found, pa.binary())
 
 
-def fit_scorer(found: list[bytes], good: np.ndarray, weight: np.ndarray, steps: int = 300) -> Scorer:
+def fit_scorer(found: Sequence[bytes], good: np.ndarray, weight: np.ndarray, steps: int = 300) -> Scorer:
     """Logistic regression on probabilities instead of labels, from the ``features`` of texts."""
     grams = np.zeros((len(found), BUCKETS), np.float32)
     levels = np.zeros((len(found), LEVELS * len(HEURISTICS)), np.float32)
@@ -185,7 +185,7 @@ def learn_quality(docs: DataFrame, text: str = "text", most_texts: int = 6000) -
     per_pattern = max(1, bisect_right(range(1, most_texts + 1), most_texts, key=lambda most: np.minimum(n, most).sum()))
     picked = pick_texts(voted, "pattern", text, features(text), per_pattern)
     found, pattern, weight = zip(*sorted(map(tuple, picked.collect())))
-    return fit_scorer(list(map(bytes, found)), np.array([good[p] for p in pattern]), np.array(weight))
+    return fit_scorer(found, np.array([good[p] for p in pattern]), np.array(weight))
 
 
 def quality(spark: SparkSession, text: str | Column, scorer: Scorer) -> Column:
