@@ -27,7 +27,7 @@ SHINGLE = 5
 BANDS = 25
 ROWS = 5
 SLOTS = BANDS * ROWS
-SLICE = 1 << 22
+SLICE = 1 << 20
 COUNTERS = 1 << 18
 _FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
