@@ -118,7 +118,7 @@ NAMES = {
     "artistic 2": "Artistic-2.0", "artistic": "Artistic-1.0", "artistic 1": "Artistic-1.0", "psf": "PSF-2.0", "psf 2": "PSF-2.0",
     "ofl": "OFL-1.1", "ofl 1 1": "OFL-1.1", "sil ofl": "OFL-1.1", "sil ofl 1 1": "OFL-1.1", "cc0": "CC0-1.0", "cc0 1": "CC0-1.0",
     "gfdl": "GFDL-1.1-or-later", "gpl": "GPL-1.0-or-later", "lgpl": "LGPL-2.0-or-later", "agpl": "AGPL-1.0-or-later",
-}
+}
 
 
 def _dotted(version: str) -> str:
@@ -158,7 +158,7 @@ SHORTER = [
     (r"\b(?:the|an?|of|either|licenses?|version|software|foundation|public|open source|international|unported|generic|universal|dedication|domain|gnu|only|clause|style|terms|conditions)\b", " "),
     (r"(?<=\d) +0\b", ""),
     (r" +", " "),
-]
+]
 
 
 def _rules() -> list[tuple[tuple[str, ...], str]]:

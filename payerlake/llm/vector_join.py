@@ -81,7 +81,7 @@ def pack_blocks(vectors: DataFrame, epsilon: float, width: int, axes: np.ndarray
         values = {
             "part": TaskContext.get().partitionId(), "place": place, "label": rows["label"][0].as_py(), "low": shadow.min(0).tolist(), "high": shadow.max(0).tolist(),
             "vectors": _matrix(rows["embedding"].chunk(0), width).tobytes(), "members": rows.select(["key", "copies", "first_id"]).to_pylist(),
-        }
+        }
         fields = [("part", pa.int32()), ("place", pa.int32()), ("label", pa.string()), ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())), ("vectors", pa.binary())]
         member = pa.struct([("key", pa.struct([("h1", pa.int64()), ("h2", pa.int64())])), ("copies", pa.int64()), ("first_id", pa.int64())])
         return pa.RecordBatch.from_pylist([values], pa.schema([*fields, ("members", pa.list_(member))]))
