@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payerlake.functions.codes import ROOM_AND_BOARD_CODES, INPATIENT_BILL_CLASSES, bill_class
+from payerlake.functions.day_ranges import day_ranges, interval_ranges, used_levels
 from payerlake.functions.ordered import day_bucket, first_at_or_after, running_max, sort_key
 
 ENCOUNTER_TYPE = "acute inpatient"
@@ -269,11 +270,13 @@ def attach_professional_claims(mc: DataFrame, enc_dates: DataFrame) -> DataFrame
 
     A claim's span runs over all its lines (start falls back from claim start
     to line start, claim end, line end; the end is the mirror). A match is an
-    encounter of the same patient whose dates contain both ends. Counting the
-    containing encounters needs no pairwise join: encounters are spread over
-    the days they cover and aggregated per (patient, day, end date); a claim
-    reads, on its first day, how many covering encounters end on or after its
-    last day.
+    encounter of the same patient whose dates contain both ends.
+
+    Counting them needs no pairs and no row per day: an encounter's dates become a
+    few day ranges, and a claim looks in the ranges that hold its first day, counting
+    encounters that end on or after its last day. Both sides are grouped by dates
+    first, so a range holds as many rows as there are pairs of dates, however many
+    claims a patient has.
     """
     pos21 = mc.filter(F.col("place_of_service_code") == "21").select("claim_id").distinct()
     lines = mc.filter(F.col("claim_id").isNotNull()).join(pos21, "claim_id", "left_semi")
@@ -286,18 +289,17 @@ def attach_professional_claims(mc: DataFrame, enc_dates: DataFrame) -> DataFrame
         & F.col("encounter_end_date").isNotNull()
         & (F.col("encounter_start_date") <= F.col("encounter_end_date"))
     )
-    covered = enc.select(
-        "patient_id",
-        F.explode(F.sequence("encounter_start_date", "encounter_end_date")).alias("_day"),
-        F.col("encounter_end_date").alias("_k"),
-        "encounter_id",
-    )
     stock = (
-        covered.groupBy("patient_id", "_day", "_k")
+        enc.select(
+            "patient_id",
+            F.inline(interval_ranges(F.col("encounter_start_date"), F.col("encounter_end_date"))),
+            F.col("encounter_end_date").alias("_k"),
+            "encounter_id",
+        )
+        .groupBy("patient_id", "level", "slot", "_k")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("encounter_id").alias("_id"))
-        .withColumn("_q", F.lit(0))
     )
-    probes = (
+    dates = (
         claims.filter(F.col("patient_id").isNotNull() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         .select(
             "patient_id",
@@ -305,21 +307,23 @@ def attach_professional_claims(mc: DataFrame, enc_dates: DataFrame) -> DataFrame
             F.greatest("start_date", "end_date").alias("_k"),
         )
         .distinct()
-        .withColumn("_n", F.lit(0).cast("long"))
-        .withColumn("_id", F.lit(None).cast("string"))
-        .withColumn("_q", F.lit(1))
     )
+    probes = dates.join(used_levels(stock, "patient_id"), "patient_id").select(
+        "patient_id", F.inline(day_ranges(F.col("_day"), F.col("levels"))), "_k", "_day"
+    )
+    # In a range, from the latest end down: encounters come before claims that end on the same day.
     w = (
-        Window.partitionBy("patient_id", "_day")
-        .orderBy(F.col("_k").desc(), F.col("_q").asc())
+        Window.partitionBy("patient_id", "level", "slot")
+        .orderBy(F.col("_k").desc(), F.col("_day").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     found = (
-        stock.unionByName(probes)
+        stock.unionByName(probes, allowMissingColumns=True)
         .withColumn("_count", F.sum("_n").over(w))
         .withColumn("_first", F.first("_id", ignorenulls=True).over(w))
-        .filter(F.col("_q") == 1)
-        .select("patient_id", "_day", "_k", "_count", "_first")
+        .filter(F.col("_day").isNotNull() & (F.col("_count") > 0))
+        .groupBy("patient_id", "_day", "_k")
+        .agg(F.sum("_count").alias("_count"), F.min("_first").alias("_first"))
     )
     out = claims.withColumn("_day", F.least("start_date", "end_date")).withColumn(
         "_k", F.greatest("start_date", "end_date")

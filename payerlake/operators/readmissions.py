@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payerlake.functions.day_ranges import day_ranges, interval_ranges, used_levels
 from payerlake.functions.ordered import day_bucket, next_row, sort_key
 from payerlake.sources.lookups import Lookups
 
@@ -114,25 +115,29 @@ def readmit_procedure_ccs(core_procedure: DataFrame, lk: Lookups) -> DataFrame:
 def encounter_overlaps(encounters: DataFrame) -> DataFrame:
     """Pairs of a patient's encounters where an end point of one lies within the other.
 
-    Each encounter is spread over the days it covers and joined, on (patient,
-    day), to the admit and discharge days of the patient's encounters, so the
-    work grows with the pairs found rather than with all pairs of a patient.
+    Each encounter's dates become a few day ranges, joined to the ranges that hold the
+    admit and discharge days of the patient's encounters. Every joined row is an overlap,
+    so the work grows with the pairs found, not with all pairs or with the days of a stay.
     """
     dated = encounters.filter(F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull()).select(
         "patient_id", "encounter_id", "admit_date", "discharge_date"
     )
-    covering = dated.filter(F.col("admit_date") <= F.col("discharge_date")).select(
+    covering = dated.select(
         "patient_id",
         F.col("encounter_id").alias("_cover"),
-        F.explode(F.sequence("admit_date", "discharge_date")).alias("_day"),
+        F.inline(interval_ranges(F.col("admit_date"), F.col("discharge_date"))),
     )
-    ends = dated.select(
-        "patient_id",
-        F.col("encounter_id").alias("_probe"),
-        F.explode(F.array_distinct(F.array("admit_date", "discharge_date"))).alias("_day"),
+    ends = (
+        dated.select(
+            "patient_id",
+            F.col("encounter_id").alias("_probe"),
+            F.explode(F.array_distinct(F.array("admit_date", "discharge_date"))).alias("_day"),
+        )
+        .join(used_levels(covering, "patient_id"), "patient_id")
+        .select("patient_id", "_probe", F.inline(day_ranges(F.col("_day"), F.col("levels"))))
     )
     return (
-        covering.join(ends, ["patient_id", "_day"], "inner")
+        covering.join(ends, ["patient_id", "level", "slot"], "inner")
         .filter(F.col("_cover") != F.col("_probe"))
         .select(
             "patient_id",
