@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payerlake.config import Config
-from payerlake.operators.encounters import CLAIM_ENCOUNTER_COLUMNS, ENCOUNTER_GROUPER_COLUMNS
 from payerlake.sources.inputs import table_path
-from payerlake.operators.pmpm import PREP_COLUMNS
 from payerlake.plans.marts import Marts
 from payerlake.sources.inputs import read_claims_input
 
@@ -26,10 +24,6 @@ def _marts(spark: SparkSession, location: str, cfg: Config | None = None) -> Mar
     return Marts.read(spark, location, cfg)
 
 
-def _pick(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols)
-
-
 # -- inputs --------------------------------------------------------------------
 def read_medical_claims(spark: SparkSession, location: str) -> DataFrame:
     """The medical claim input conformed to its 137-column schema."""
@@ -66,26 +60,8 @@ def multi_category_lines(spark, location):
 
 
 # -- encounters -----------------------------------------------------------------
-INPATIENT_CLAIM_COLUMNS = [
-    "claim_id",
-    "patient_id",
-    "data_source",
-    "start_date",
-    "end_date",
-    "date_used_as_start_date",
-    "date_used_as_end_date",
-    "discharge_disposition_code",
-    "facility_npi",
-    "claim_type",
-    "dq_problem",
-    "dq_insight",
-    "claim_type_not_institutional",
-    "start_date_after_end_date",
-]
-
-
 def inpatient_claims(spark, location):
-    return _pick(_marts(spark, location).inpatient_claims, INPATIENT_CLAIM_COLUMNS)
+    return _marts(spark, location).published("inpatient_claims")
 
 
 def stitch_encounters(spark, location):
@@ -105,27 +81,15 @@ def claim_encounter_crosswalk(spark, location):
 
 
 def encounter_attributes(spark, location):
-    return _pick(
-        _marts(spark, location).encounter_attributes,
-        [
-            "patient_id",
-            "claim_id",
-            "encounter_id",
-            "encounter_start_date",
-            "encounter_end_date",
-            "encounter_admit_source_code",
-            "encounter_admit_type_code",
-            "encounter_discharge_disposition_code",
-        ],
-    )
+    return _marts(spark, location).published("encounter_attributes")
 
 
 def claim_encounter_data(spark, location):
-    return _pick(_marts(spark, location).claim_encounter_data, CLAIM_ENCOUNTER_COLUMNS)
+    return _marts(spark, location).published("claim_encounter_data")
 
 
 def encounter_grouper(spark, location):
-    return _pick(_marts(spark, location).encounter_grouper, ENCOUNTER_GROUPER_COLUMNS)
+    return _marts(spark, location).published("encounter_grouper")
 
 
 def encounter_quality_summary(spark, location):
@@ -157,28 +121,8 @@ def core_procedure(spark, location):
     return _marts(spark, location).core_procedure
 
 
-CORE_ENCOUNTER_COLUMNS = [
-    "encounter_id",
-    "patient_id",
-    "encounter_type",
-    "encounter_start_date",
-    "encounter_end_date",
-    "discharge_disposition_code",
-    "facility_npi",
-    "ms_drg_code",
-    "ms_drg_description",
-    "paid_amount",
-    "allowed_amount",
-    "charge_amount",
-    "total_cost_amount",
-    "data_source",
-    "apr_drg_code",
-    "apr_drg_description",
-]
-
-
 def core_encounter(spark, location):
-    return _pick(_marts(spark, location).core_encounter, CORE_ENCOUNTER_COLUMNS)
+    return _marts(spark, location).published("core_encounter")
 
 
 def core_provider(spark, location):
@@ -203,7 +147,7 @@ def spend_pivot_level_2(spark, location):
 
 
 def pmpm_prep(spark, location):
-    return _pick(_marts(spark, location).pmpm_prep, ["patient_id", "year_month", "member_months", *PREP_COLUMNS])
+    return _marts(spark, location).published("pmpm_prep")
 
 
 def pmpm(spark, location):
@@ -244,48 +188,11 @@ def specialty_cohort(spark, location):
 
 
 def encounter_augmented(spark, location):
-    return _pick(
-        _marts(spark, location).encounter_augmented,
-        [
-            "encounter_id",
-            "patient_id",
-            "admit_date",
-            "discharge_date",
-            "discharge_disposition_code",
-            "facility_npi",
-            "ms_drg_code",
-            "paid_amount",
-            "length_of_stay",
-            "index_admission_flag",
-            "planned_flag",
-            "specialty_cohort",
-            "died_flag",
-            "diagnosis_ccs",
-            "disqualified_encounter_flag",
-        ],
-    )
+    return _marts(spark, location).published("encounter_augmented")
 
 
 def readmission_summary(spark, location):
-    return _pick(
-        _marts(spark, location).readmission_summary,
-        [
-            "encounter_id",
-            "patient_id",
-            "admit_date",
-            "discharge_date",
-            "index_admission_flag",
-            "planned_flag",
-            "had_readmission_flag",
-            "days_to_readmit",
-            "readmit_30_flag",
-            "unplanned_readmit_30_flag",
-            "readmission_encounter_id",
-            "readmission_admit_date",
-            "readmission_planned_flag",
-            "readmission_specialty_cohort",
-        ],
-    )
+    return _marts(spark, location).published("readmission_summary")
 
 
 def readmission_crude(spark, location):
@@ -621,3 +528,19 @@ def full_mart_build(spark, location):
 
     out = Stager(spark).path("marts")
     return build(spark, location, out)
+
+
+def catalog_mart_build(spark, location):
+    """Build every mart from catalog tables into catalog tables; returns the rows of each.
+
+    The folder's tables are registered in a schema of their own first.
+    """
+    from uuid import uuid4
+
+    from payerlake.plans.build import catalog_mart_build as build
+    from payerlake.plans.staging import Stager
+    from payerlake.sources.inputs import register_tables
+
+    schema = f"claims_{uuid4().hex[:12]}"
+    register_tables(spark, location, schema)
+    return build(spark, schema, location=Stager(spark).path("catalog"))

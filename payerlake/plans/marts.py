@@ -26,8 +26,9 @@ from payerlake.operators import pmpm as pm
 from payerlake.operators import readmissions as ra
 from payerlake.operators import reports
 from payerlake.operators import service_categories as sc
+from payerlake.plans.columns import PUBLISHED_COLUMNS
 from payerlake.plans.staging import Stager
-from payerlake.sources.inputs import ClaimsInputs, read_inputs
+from payerlake.sources.inputs import ClaimsInputs, read_catalog_inputs, read_inputs
 from payerlake.sources.lookups import Lookups
 
 
@@ -47,6 +48,17 @@ class Marts:
         """Marts over the inputs and lookups stored as Parquet tables in ``location``."""
         return cls(read_inputs(spark, location), Lookups.read(spark, location), cfg, stager)
 
+    @classmethod
+    def read_catalog(
+        cls, spark: SparkSession, schema: str, cfg: Config | None = None, stager: Stager | None = None
+    ) -> "Marts":
+        """Marts over the inputs and lookups found by name in a schema of the catalog."""
+        return cls(read_catalog_inputs(spark, schema), Lookups.read_catalog(spark, schema), cfg, stager)
+
+    def published(self, table: str) -> DataFrame:
+        """Table ``table`` with the columns that users see, without those only later steps need."""
+        return getattr(self, table).select(*PUBLISHED_COLUMNS.get(table, ["*"]))
+
     @property
     def mc(self) -> DataFrame:
         return self.inputs.medical_claim

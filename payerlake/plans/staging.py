@@ -32,11 +32,14 @@ class Stager:
         self.spark = spark
         self.enabled = enabled
         self._root = root
+        self._made_root = False
+        self._staged: list[DataFrame] = []
 
     @property
     def root(self) -> str:
         if self._root is None:
             self._root = os.path.join(checkpoint_dir(self.spark), f"payerlake-{uuid.uuid4().hex[:12]}")
+            self._made_root = True
         return self._root
 
     def path(self, name: str) -> str:
@@ -47,4 +50,17 @@ class Stager:
             return df
         path = self.path(name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        staged = self.spark.read.parquet(path)
+        self._staged.append(staged)
+        return staged
+
+    def once(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as a written table: itself if it was read back from here, else written now."""
+        return df if any(df is staged for staged in self._staged) else self(f"final-{name}", df)
+
+    def discard(self) -> None:
+        """Delete the folder of intermediates, if this object chose and made it."""
+        if self._made_root:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._root)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self._root, self._made_root, self._staged = None, False, []

@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 from payerlake.sources.schemas import SCHEMAS
 
 
+# Every table that the marts read: claims, enrollment and code sets.
+INPUT_TABLES = [
+    "medical_claim",
+    "eligibility",
+    "pharmacy_claim",
+    "provider",
+    "terminology",
+    "value_set",
+    "ccsr_dx_map",
+    "chronic_rules",
+    "hcc_factors",
+]
+
+
 class MissingColumnError(ValueError):
     """An input lacks a column that the marts require."""
 
@@ -44,19 +58,14 @@ def table_path(location: str, name: str) -> str:
 def read_claims_input(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Bind one of the three inputs (medical_claim, eligibility, pharmacy_claim).
 
-    ``location`` is either a catalog table name or a folder holding
-    ``<name>.parquet``. The Parquet reader gets the declared schema, so the
-    scan never infers types and column pruning reaches the files.
+    ``location`` is a folder holding ``<name>.parquet``. The Parquet reader gets the
+    declared schema, so the scan never infers types and column pruning reaches the files.
     """
     if name not in SCHEMAS:
         raise KeyError(name)
-    if spark.catalog.tableExists(location) if "/" not in location else False:
-        raw = spark.table(location)
-    else:
-        path = table_path(location, name)
-        conform(spark.read.parquet(path), name)  # a missing column is an error, not a column of NULLs
-        raw = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return conform(raw, name)
+    path = table_path(location, name)
+    conform(spark.read.parquet(path), name)  # a missing column is an error, not a column of NULLs
+    return conform(spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
 
 @dataclass(frozen=True)
@@ -74,3 +83,18 @@ def read_inputs(spark: SparkSession, location: str) -> ClaimsInputs:
         eligibility=read_claims_input(spark, "eligibility", location),
         pharmacy_claim=read_claims_input(spark, "pharmacy_claim", location),
     )
+
+
+def read_catalog_inputs(spark: SparkSession, schema: str) -> ClaimsInputs:
+    """The three inputs from the tables of their names in a schema of the catalog."""
+    return ClaimsInputs(**{
+        name: conform(spark.table(f"{schema}.{name}"), name)
+        for name in ("medical_claim", "eligibility", "pharmacy_claim")
+    })
+
+
+def register_tables(spark: SparkSession, location: str, schema: str) -> None:
+    """Register the Parquet tables of a folder in a new schema of the catalog, without copying them."""
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for name in INPUT_TABLES:
+        spark.catalog.createTable(f"{schema}.{name}", path=table_path(location, name), source="parquet")

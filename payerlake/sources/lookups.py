@@ -76,6 +76,8 @@ class Lookups:
     are broadcast; a lookup that outgrows the threshold is still joined safely.
     """
 
+    NAMES = ("terminology", "value_set", "ccsr_dx_map", "chronic_rules", "hcc_factors", "provider")
+
     def __init__(
         self,
         terminology: DataFrame,
@@ -94,17 +96,13 @@ class Lookups:
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> "Lookups":
-        def rd(name):
-            return conform_lookup(spark.read.parquet(table_path(location, name)), name)
-
-        return cls(
-            terminology=rd("terminology"),
-            value_set=rd("value_set"),
-            ccsr_dx_map=rd("ccsr_dx_map"),
-            chronic_rules=rd("chronic_rules"),
-            hcc_factors=rd("hcc_factors"),
-            provider=rd("provider"),
-        )
+        """Lookups stored as Parquet tables in a folder."""
+        return cls(**{n: conform_lookup(spark.read.parquet(table_path(location, n)), n) for n in cls.NAMES})
+
+    @classmethod
+    def read_catalog(cls, spark: SparkSession, schema: str) -> "Lookups":
+        """Lookups from the tables of their names in a schema of the catalog."""
+        return cls(**{n: conform_lookup(spark.table(f"{schema}.{n}"), n) for n in cls.NAMES})
 
     def small(self, name: str, df: DataFrame) -> DataFrame:
         """``df``, a table derived from lookup ``name``, for joining against claims.
