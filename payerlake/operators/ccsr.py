@@ -155,19 +155,22 @@ def _category_list(df: DataFrame, col: str) -> list[str]:
     return sorted(r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().collect())
 
 
-def ccsr_condition_wide(long: DataFrame, dx_pivot: DataFrame, cfg: Config) -> DataFrame:
+def ccsr_condition_wide(condition: DataFrame, dx_pivot: DataFrame, cfg: Config) -> DataFrame:
     """Per (encounter, claim, patient), one ``dxccsr_<category>`` column per map category.
 
     0 absent, 1 primary only, 2 primary and secondary, 3 secondary only;
     catch-all XXX categories give 3 when ever secondary, else -99. The
     per-group values are gathered into a map in one aggregation, and the
     columns read the map, instead of a pivot with one aggregate per column.
+    Only codes, ranks and categories are read, no descriptions.
     """
     categories = _category_list(dx_pivot, "ccsr_category")
     keys = ["encounter_id", "claim_id", "patient_id"]
     # Unmapped conditions (NULL category) keep their group; most groups have a
     # NULL encounter, so the groups are formed by aggregation, never by a join.
-    ranks = long.groupBy(*keys, "ccsr_category").agg(
+    category_of = dx_pivot.select("code", "ccsr_category").distinct()
+    ranks = condition.select(*keys, "code", "diagnosis_rank").join(category_of, "code", "left")
+    ranks = ranks.groupBy(*keys, "ccsr_category").agg(
         F.min(F.when(F.col("diagnosis_rank") == 1, 1).otherwise(0)).alias("_only_first"),
         F.max(F.when(F.col("diagnosis_rank") == 1, 1).otherwise(0)).alias("_first"),
         F.max(F.when(F.col("diagnosis_rank") >= 1, 1).otherwise(0)).alias("_nth"),

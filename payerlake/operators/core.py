@@ -121,8 +121,8 @@ def _encounter_ids(claim_data: DataFrame) -> DataFrame:
     return claim_data.select("claim_id", "patient_id", "encounter_id")
 
 
-def core_condition(mc: DataFrame, claim_data: DataFrame, icd10cm: DataFrame, poa: DataFrame) -> DataFrame:
-    """One row per distinct diagnosis of a claim line with rank, POA, encounter and descriptions.
+def claim_diagnoses(mc: DataFrame, claim_data: DataFrame) -> DataFrame:
+    """Distinct diagnoses of claim lines with date, rank, present-on-admission code and encounter.
 
     The 25 diagnosis slots are unpivoted in a single scan with a generator.
     """
@@ -149,8 +149,16 @@ def core_condition(mc: DataFrame, claim_data: DataFrame, icd10cm: DataFrame, poa
         "data_source",
         F.inline(filled),
     )
+    return dx.join(_encounter_ids(claim_data), ["claim_id", "patient_id"], "left").distinct()
+
+
+def core_condition(mc: DataFrame, claim_data: DataFrame, icd10cm: DataFrame, poa: DataFrame) -> DataFrame:
+    """One row per distinct diagnosis of a claim line with rank, POA, encounter and descriptions.
+
+    Repeats go before the descriptions come, which must be distinct: no text is shuffled.
+    """
     return (
-        dx.join(_encounter_ids(claim_data), ["claim_id", "patient_id"], "left")
+        claim_diagnoses(mc, claim_data)
         .join(icd10cm, "code", "left")
         .join(poa, "present_on_admit_code", "left")
         .select(
@@ -167,12 +175,11 @@ def core_condition(mc: DataFrame, claim_data: DataFrame, icd10cm: DataFrame, poa
             "present_on_admit_description",
             "data_source",
         )
-        .distinct()
     )
 
 
-def core_procedure(mc: DataFrame, claim_data: DataFrame, icd10pcs: DataFrame) -> DataFrame:
-    """One row per distinct ICD procedure of a claim line with its date, NPI, encounter and description."""
+def claim_procedures(mc: DataFrame, claim_data: DataFrame) -> DataFrame:
+    """Distinct ICD procedures of claim lines with their date, NPI and encounter."""
     slots = F.array(
         *[
             F.struct(
@@ -191,21 +198,24 @@ def core_procedure(mc: DataFrame, claim_data: DataFrame, icd10pcs: DataFrame) ->
         "data_source",
         F.inline(filled),
     )
-    return (
-        px.join(_encounter_ids(claim_data), ["claim_id", "patient_id"], "left")
-        .join(icd10pcs, "code", "left")
-        .select(
-            "encounter_id",
-            "claim_id",
-            "patient_id",
-            "procedure_date",
-            "code_type",
-            "code",
-            "description",
-            "practitioner_npi",
-            "data_source",
-        )
-        .distinct()
+    return px.join(_encounter_ids(claim_data), ["claim_id", "patient_id"], "left").distinct()
+
+
+def core_procedure(mc: DataFrame, claim_data: DataFrame, icd10pcs: DataFrame) -> DataFrame:
+    """One row per distinct ICD procedure of a claim line with its date, NPI, encounter and description.
+
+    As in ``core_condition``, repeats go before the distinct descriptions come.
+    """
+    return claim_procedures(mc, claim_data).join(icd10pcs, "code", "left").select(
+        "encounter_id",
+        "claim_id",
+        "patient_id",
+        "procedure_date",
+        "code_type",
+        "code",
+        "description",
+        "practitioner_npi",
+        "data_source",
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from payerlake.functions.day_ranges import day_ranges, interval_ranges, used_levels
 from payerlake.functions.ordered import day_bucket, next_row, sort_key
+from payerlake.operators.core import claim_diagnoses, claim_procedures
 from payerlake.sources.lookups import Lookups
 
 EXCLUDED_DISCHARGES = ["02", "07", "20"]
@@ -55,17 +56,16 @@ def readmit_encounters(core_encounter: DataFrame) -> DataFrame:
     )
 
 
-def readmit_diagnoses(core_claims: DataFrame, core_condition: DataFrame) -> DataFrame:
-    """Distinct (encounter, code, rank) of ICD-10-CM diagnoses on acute inpatient institutional claims."""
+def readmit_diagnoses(mc: DataFrame, core_claims: DataFrame, claim_data: DataFrame) -> DataFrame:
+    """Distinct (encounter, code, rank) of ICD-10-CM diagnoses on acute inpatient institutional claims.
+
+    Only these claims are unpivoted; they are a small part of all claims.
+    """
     inpatient = core_claims.filter(
         (F.col("claim_type") == "institutional") & (F.col("encounter_type") == "acute inpatient")
     ).select("claim_id")
-    return (
-        core_condition.filter(F.col("code_type") == "icd-10-cm")
-        .join(inpatient, "claim_id", "left_semi")
-        .select("encounter_id", "code", "diagnosis_rank")
-        .distinct()
-    )
+    lines = mc.filter(F.col("diagnosis_code_type") == "icd-10-cm").join(inpatient, "claim_id", "left_semi")
+    return claim_diagnoses(lines, claim_data).select("encounter_id", "code", "diagnosis_rank").distinct()
 
 
 def readmit_diagnosis_ccs(encounters: DataFrame, diagnoses: DataFrame, lk: Lookups) -> DataFrame:
@@ -93,12 +93,14 @@ def readmit_diagnosis_ccs(encounters: DataFrame, diagnoses: DataFrame, lk: Looku
     )
 
 
-def readmit_procedure_ccs(core_procedure: DataFrame, lk: Lookups) -> DataFrame:
-    """Distinct (encounter, ICD-10-PCS code) with validity and CCS procedure category."""
+def readmit_procedure_ccs(mc: DataFrame, claim_data: DataFrame, lk: Lookups) -> DataFrame:
+    """Distinct (encounter, ICD-10-PCS code) with validity and CCS procedure category, from claims of encounters."""
+    stays = claim_data.filter(F.col("encounter_id").isNotNull())
+    lines = mc.filter(F.col("procedure_code_type") == "icd-10-pcs").join(stays, ["claim_id", "patient_id"], "left_semi")
     valid = lk.codes("icd_10_pcs").select(F.col("code").alias("procedure_code"), F.lit(1).alias("_valid"))
     ccs = _code_map(lk, "ccs_pr", "ccs_procedure_category").withColumnRenamed("code", "procedure_code")
     return (
-        core_procedure.filter((F.col("code_type") == "icd-10-pcs") & F.col("encounter_id").isNotNull())
+        claim_procedures(lines, stays)
         .select("encounter_id", F.col("code").alias("procedure_code"))
         .distinct()
         .join(valid, "procedure_code", "left")

@@ -240,7 +240,7 @@ class Marts:
 
     @cached_property
     def readmit_diagnoses(self) -> DataFrame:
-        return ra.readmit_diagnoses(self.core_medical_claim, self.core_condition)
+        return ra.readmit_diagnoses(self.mc, self.core_medical_claim, self.claim_encounter_data)
 
     @cached_property
     def readmit_diagnosis_ccs(self) -> DataFrame:
@@ -251,7 +251,9 @@ class Marts:
 
     @cached_property
     def readmit_procedure_ccs(self) -> DataFrame:
-        return self.stage("readmit_procedure_ccs", ra.readmit_procedure_ccs(self.core_procedure, self.lk))
+        return self.stage(
+            "readmit_procedure_ccs", ra.readmit_procedure_ccs(self.mc, self.claim_encounter_data, self.lk)
+        )
 
     @cached_property
     def encounter_overlaps(self) -> DataFrame:
@@ -380,7 +382,7 @@ class Marts:
 
     @cached_property
     def ccsr_condition_wide(self) -> DataFrame:
-        return ccsr.ccsr_condition_wide(self.ccsr_condition_long, self.ccsr_diagnosis_map, self.cfg)
+        return ccsr.ccsr_condition_wide(self.core_condition, self.ccsr_diagnosis_map, self.cfg)
 
     @cached_property
     def ccsr_procedure_long(self) -> DataFrame:
