@@ -3,13 +3,15 @@
 Every check emits failure rows (source_table, claim_type, grain, key,
 test_category, test_name). The checks are driven by column lists and use five
 generic shapes: a repeated key, a missing value, a value not in its code set,
-a value that disagrees across a key's rows, and a row predicate. Each shape is
-one aggregation (or one broadcast anti-join) per table, whatever the number of
-columns checked.
+a value that disagrees across a key's rows, and a row predicate. All checks of
+medical claims but two share one pass, ``claim_checks``; values outside their code
+set and the columns on which headers disagree take one more each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -219,22 +221,130 @@ def _any(c: Column) -> Column:
     return F.max(F.when(c, 1).otherwise(0))
 
 
-def dq_claim_duplicates(mc: DataFrame, rx: DataFrame) -> DataFrame:
-    """Claims with a (claim_id, claim_line_number) on more than one row of their table."""
+def _claim_tests(categories: list[str] | None = None) -> list[tuple[int, str, str, str, Column]]:
+    """(bit, claim type, category, name, condition on a line) of each test of medical claims.
+
+    Repeated lines are found by counting, so their condition never holds.
+    """
+    ct = F.col("claim_type")
+    implied = F.when(
+        F.col("bill_type_code").isNotNull() | F.col("revenue_center_code").isNotNull(), F.lit("institutional")
+    ).when(F.col("place_of_service_code").isNotNull(), F.lit("professional"))
+    tests = [
+        ("all", "duplicate_values", "duplicate medical claims", F.lit(False)),
+        ("all", "claim_type", "claim_type missing", ct.isNull()),
+        ("all", "claim_type", "claim_type mapping incorrect", implied != ct),
+        ("all", "plausibility", "claim start date after claim end date", F.col("claim_start_date") > F.col("claim_end_date")),
+        (
+            "institutional", "plausibility", "admission date after discharge date",
+            (ct == "institutional") & (F.col("admission_date") > F.col("discharge_date")),
+        ),
+    ]
+    for claim_type, more in (("institutional", MISSING_INSTITUTIONAL), ("professional", MISSING_PROFESSIONAL)):
+        tests += [
+            (claim_type, "missing_values", f"{c} missing", (ct == claim_type) & F.col(c).isNull()) for c in MISSING_BOTH + more
+        ]
+    return [(1 << i, *t) for i, t in enumerate(tests) if categories is None or t[1] in categories]
+
+
+def _medical_denominators() -> dict[str, tuple[int, Column]]:
+    """Bit and condition on a line of each denominator of medical claims, by name."""
+    counted = {t: F.col("claim_type") == t for t in ("institutional", "professional")}
+    counted |= {f"{c} invalid": F.col(c).isNotNull() for c in MEDICAL_DENOMINATORS}
+    return {name: (1 << i, condition) for i, (name, condition) in enumerate(counted.items())}
+
+
+def _bits(conditions: list[tuple[int, Column]]) -> Column:
+    """The sum of the bits whose condition holds."""
+    return reduce(Column.bitwiseOR, [F.when(c, F.lit(bit)).otherwise(F.lit(0)).cast("bigint") for bit, c in conditions])
+
 
-    def dups(df: DataFrame, source: str, label: str) -> DataFrame:
-        repeated = (
-            df.groupBy("claim_id", "claim_line_number")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1)
-            .select("claim_id")
-            .distinct()
+def _has(bits: Column, bit: Column | int) -> Column:
+    return bits.bitwiseAND(bit) != 0
+
+
+def _header_hashes() -> dict[str, Column]:
+    """Two 64-bit hashes of a line's header, per claim type; NULL counts as a value in them."""
+    hashes = {}
+    for claim_type, columns in (("institutional", INSTITUTIONAL_HEADER), ("professional", PROFESSIONAL_HEADER)):
+        header = [F.col(c) for c in columns]
+        # xxhash64 passes over NULLs; the flags say which columns they are in.
+        parts = [*header, *(c.isNull() for c in header)]
+        for k, seed in enumerate(([], [F.lit(1)])):
+            hashes[f"{claim_type}_{k}"] = F.when(F.col("claim_type") == claim_type, F.xxhash64(*seed, *parts))
+    return hashes
+
+
+def claim_checks(mc: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """One row per claim_id with what its lines fail, from one pass over medical claims.
+
+    ``failed`` has a bit per test (of the given categories, else all), ``filled`` one
+    per denominator, and ``header_types`` lists the claim types whose lines disagree
+    on their header. Lines meet by number first, which finds the repeated ones, so a
+    claim_id with very many lines reaches its last group in small parts.
+    """
+    hashes = _header_hashes()
+    repeated = F.when(F.count(F.lit(1)) > 1, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    numbered = (
+        mc.select(
+            "claim_id",
+            "claim_line_number",
+            _bits([(bit, condition) for bit, _, _, _, condition in _claim_tests(categories)]).alias("failed"),
+            _bits(list(_medical_denominators().values())).alias("filled"),
+            *[h.alias(name) for name, h in hashes.items()],
         )
-        return _tag(repeated, source, "all", "claim_id", "claim_id", "duplicate_values", label)
+        .groupBy("claim_id", "claim_line_number")
+        .agg(
+            F.bit_or("failed").bitwiseOR(repeated).alias("failed"),
+            F.bit_or("filled").alias("filled"),
+            *[f(name).alias(f"{name}_{end}") for name in hashes for end, f in (("lo", F.min), ("hi", F.max))],
+        )
+    )
+    disagree = {
+        t: reduce(Column.__or__, [F.min(f"{t}_{k}_lo") != F.max(f"{t}_{k}_hi") for k in (0, 1)])
+        for t in ("institutional", "professional")
+    }
+    return numbered.groupBy("claim_id").agg(
+        F.bit_or("failed").alias("failed"),
+        F.bit_or("filled").alias("filled"),
+        F.array_compact(F.array(*[F.when(c, F.lit(t)) for t, c in disagree.items()])).alias("header_types"),
+    )
 
-    return dups(mc, "medical_claim", "duplicate medical claims").unionByName(
-        dups(rx, "pharmacy_claim", "duplicate pharmacy claims")
+
+def claim_failures(checks: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """Failure rows of the tests whose bits ``claim_checks`` set."""
+    tests = F.array(
+        *[
+            F.struct(
+                F.lit(bit).cast("bigint").alias("bit"),
+                F.lit(claim_type).alias("claim_type"),
+                F.lit(category).alias("test_category"),
+                F.lit(name).alias("test_name"),
+            )
+            for bit, claim_type, category, name, _ in _claim_tests(categories)
+        ]
     )
+    failed = checks.filter("failed != 0").select(
+        "claim_id", F.inline(F.filter(tests, lambda t: _has(F.col("failed"), t["bit"])))
+    )
+    return failed.select(
+        F.lit("medical_claim").alias("source_table"), "claim_type", F.lit("claim_id").alias("grain"), "claim_id", "test_category", "test_name"
+    )
+
+
+def _failures_in(mc: DataFrame, category: str) -> DataFrame:
+    return claim_failures(claim_checks(mc, [category]), [category])
+
+
+def pharmacy_duplicates(rx: DataFrame) -> DataFrame:
+    """Pharmacy claims with a (claim_id, claim_line_number) on more than one row."""
+    repeated = rx.groupBy("claim_id", "claim_line_number").count().filter("count > 1").select("claim_id").distinct()
+    return _tag(repeated, "pharmacy_claim", "all", "claim_id", "claim_id", "duplicate_values", "duplicate pharmacy claims")
+
+
+def dq_claim_duplicates(mc: DataFrame, rx: DataFrame) -> DataFrame:
+    """Claims with a (claim_id, claim_line_number) on more than one row of their table."""
+    return _failures_in(mc, "duplicate_values").unionByName(pharmacy_duplicates(rx))
 
 
 def dq_eligibility_duplicates(elig: DataFrame) -> DataFrame:
@@ -247,37 +357,12 @@ def dq_eligibility_duplicates(elig: DataFrame) -> DataFrame:
 
 def dq_claim_type(mc: DataFrame) -> DataFrame:
     """Claims whose claim type is missing or disagrees with the type their codes imply."""
-    implied = F.when(
-        F.col("bill_type_code").isNotNull() | F.col("revenue_center_code").isNotNull(), F.lit("institutional")
-    ).when(F.col("place_of_service_code").isNotNull(), F.lit("professional"))
-    ct = F.col("claim_type")
-    test = F.when(ct.isNull(), F.lit("claim_type missing")).when(
-        implied.isNotNull() & (implied != ct), F.lit("claim_type mapping incorrect")
-    )
-    failed = mc.select("claim_id", test.alias("_test")).filter(F.col("_test").isNotNull()).distinct()
-    return _tag(failed, "medical_claim", "all", "claim_id", "claim_id", "claim_type", F.col("_test"))
+    return _failures_in(mc, "claim_type")
 
 
 def dq_medical_missing(mc: DataFrame) -> DataFrame:
     """Claims missing a required column on any line, per claim type."""
-    ct = F.col("claim_type")
-    cols = MISSING_BOTH + MISSING_INSTITUTIONAL + MISSING_PROFESSIONAL
-    flags = {}
-    for c in cols:
-        applies = F.lit(True)
-        if c in MISSING_INSTITUTIONAL:
-            applies = ct == "institutional"
-        elif c in MISSING_PROFESSIONAL:
-            applies = ct == "professional"
-        flags[f"{c} missing"] = _any(applies & F.col(c).isNull())
-    g = (
-        mc.filter(ct.isin("institutional", "professional"))
-        .groupBy("claim_id", "claim_type")
-        .agg(*[v.alias(f"_m{i}") for i, v in enumerate(flags.values())])
-    )
-    names = _names_where({n: F.col(f"_m{i}") for i, n in enumerate(flags)})
-    failed = g.select("claim_id", "claim_type", F.explode(names).alias("_test"))
-    return _tag(failed, "medical_claim", F.col("claim_type"), "claim_id", "claim_id", "missing_values", F.col("_test"))
+    return _failures_in(mc, "missing_values")
 
 
 def _all_columns_missing(df: DataFrame, key: str, cols: list[str], source: str) -> DataFrame:
@@ -373,21 +458,8 @@ def dq_eligibility_invalid(elig: DataFrame, lk: Lookups) -> DataFrame:
 
 
 def dq_medical_plausibility(mc: DataFrame) -> DataFrame:
-    start_after_end = mc.filter(F.col("claim_start_date") > F.col("claim_end_date")).select("claim_id").distinct()
-    admit_after_discharge = (
-        mc.filter((F.col("claim_type") == "institutional") & (F.col("admission_date") > F.col("discharge_date")))
-        .select("claim_id")
-        .distinct()
-    )
-    return _tag(
-        start_after_end, "medical_claim", "all", "claim_id", "claim_id", "plausibility",
-        "claim start date after claim end date",
-    ).unionByName(
-        _tag(
-            admit_after_discharge, "medical_claim", "institutional", "claim_id", "claim_id", "plausibility",
-            "admission date after discharge date",
-        )
-    )
+    """Claims with a start after their end, or an admission after the discharge."""
+    return _failures_in(mc, "plausibility")
 
 
 def dq_eligibility_plausibility(elig: DataFrame) -> DataFrame:
@@ -419,62 +491,55 @@ def dq_eligibility_plausibility(elig: DataFrame) -> DataFrame:
     return _tag(failed, "eligibility", "all", "patient_id", "patient_id", "plausibility", F.col("_test"))
 
 
-def _header(claim_type: str) -> list[str]:
-    return INSTITUTIONAL_HEADER if claim_type == "institutional" else PROFESSIONAL_HEADER
-
-
-def dq_header_failures(mc: DataFrame, claim_type: str) -> DataFrame:
-    """Every line of the claims whose header tuple is not identical across lines.
+def dq_header_failures(mc: DataFrame, checks: DataFrame) -> DataFrame:
+    """Every line of the claims whose header tuple is not identical across the lines of its type.
 
-    NULL counts as a value here. Two 64-bit hashes of the header are compared instead
-    of its columns, so claims are grouped by hashing and no header is sorted.
+    ``checks`` is what ``claim_checks`` found; NULL counts as a value here.
     """
-    lines = mc.filter(F.col("claim_type") == claim_type)
-    header = [F.col(c) for c in _header(claim_type)]
-    # xxhash64 passes over NULLs; the flags say which columns they are in.
-    parts = [*header, *(c.isNull() for c in header)]
-    hashes = [F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)]
-    failing = (
-        lines.groupBy("claim_id")
-        .agg(*[f(h).alias(f"_{name}{k}") for k, h in enumerate(hashes) for name, f in (("lo", F.min), ("hi", F.max))])
-        .filter("_lo0 != _hi0 OR _lo1 != _hi1")
-        .select("claim_id")
-    )
-    return lines.join(failing, "claim_id", "left_semi")
+    failing = checks.select("claim_id", F.explode("header_types").alias("claim_type"))
+    return mc.join(failing, ["claim_id", "claim_type"], "left_semi").select(*mc.columns)
 
 
-def dq_header_details(failures: DataFrame, claim_type: str) -> DataFrame:
+def dq_header_details(failures: DataFrame) -> DataFrame:
     """``<column> duplicated`` for each header column with several non-NULL values in a failing claim."""
-    cols = INSTITUTIONAL_HEADER if claim_type == "institutional" else PROFESSIONAL_DETAIL
-    g = failures.groupBy("claim_id").agg(
-        *[F.when(F.min(c) != F.max(c), 1).otherwise(0).alias(f"_h{i}") for i, c in enumerate(cols)]
+    columns = {"institutional": INSTITUTIONAL_HEADER, "professional": PROFESSIONAL_DETAIL}
+    either = list(dict.fromkeys(INSTITUTIONAL_HEADER + PROFESSIONAL_DETAIL))
+    claims = failures.groupBy("claim_id", "claim_type").agg(
+        *[(F.min(c) != F.max(c)).alias(f"_h{i}") for i, c in enumerate(either)]
     )
-    names = _names_where({f"{c} duplicated": F.col(f"_h{i}") for i, c in enumerate(cols)})
-    failed = g.select("claim_id", F.explode(names).alias("_test"))
-    return _tag(failed, "medical_claim", claim_type, "claim_id", "claim_id", "header", F.col("_test"))
+    names = [
+        F.when(
+            F.col(f"_h{i}") & F.col("claim_type").isin([t for t, known in columns.items() if c in known]),
+            F.lit(f"{c} duplicated"),
+        )
+        for i, c in enumerate(either)
+    ]
+    failed = claims.select("claim_id", "claim_type", F.explode(F.array_compact(F.array(*names))).alias("_test"))
+    return _tag(failed, "medical_claim", F.col("claim_type"), "claim_id", "claim_id", "header", F.col("_test"))
 
 
-def dq_denominators(mc: DataFrame, elig: DataFrame) -> DataFrame:
+def dq_denominators(checks: DataFrame, elig: DataFrame) -> DataFrame:
     """Distinct claims or patients per claim type and per validated non-NULL column.
 
-    One 0/1 flag per column and claim (or patient), then their sums.
+    Claims are counted from the bits that ``claim_checks`` set; patients get one 0/1
+    flag per column, then their sums.
     """
+    patients = {"all": F.lit(True)} | {f"{c} invalid": F.col(c).isNotNull() for c, _, _ in ELIGIBILITY_CODE_CHECKS}
+    flags = elig.filter("patient_id IS NOT NULL").groupBy("patient_id").agg(
+        *[F.max(F.when(t, 1).otherwise(0)).alias(n) for n, t in patients.items()]
+    )
 
-    def keys_with(df: DataFrame, key: str, tests: dict[str, Column]) -> DataFrame:
-        flags = df.filter(F.col(key).isNotNull()).groupBy(key).agg(*[F.max(F.when(t, 1).otherwise(0)).alias(n) for n, t in tests.items()])
-        return flags.agg(*[F.coalesce(F.sum(F.col(f"`{n}`")), F.lit(0)).alias(n) for n in tests])
-
-    med = {t: F.col("claim_type") == t for t in ("institutional", "professional")}
-    med |= {f"{c} invalid": F.col(c).isNotNull() for c in MEDICAL_DENOMINATORS}
-    el = {"all": F.lit(True)} | {f"{c} invalid": F.col(c).isNotNull() for c, _, _ in ELIGIBILITY_CODE_CHECKS}
-
-    def rows(df: DataFrame, source: str) -> DataFrame:
-        stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in df.columns)
-        return df.selectExpr(f"stack({len(df.columns)}, {stack}) as (test_denominator_name, denominator)").select(
+    def rows(df: DataFrame, counted: dict[str, Column], source: str) -> DataFrame:
+        sums = df.agg(*[F.count_if(c).alias(n) for n, c in counted.items()])
+        stack = ", ".join(f"'{c}', `{c}`" for c in sums.columns)
+        return sums.selectExpr(f"stack({len(sums.columns)}, {stack}) as (test_denominator_name, denominator)").select(
             F.lit(source).alias("source_table"), "test_denominator_name", "denominator"
         )
 
-    return rows(keys_with(mc, "claim_id", med), "medical_claim").unionByName(rows(keys_with(elig, "patient_id", el), "eligibility"))
+    claims = {n: _has(F.col("filled"), F.lit(bit)) for n, (bit, _) in _medical_denominators().items()}
+    return rows(checks.filter("claim_id IS NOT NULL"), claims, "medical_claim").unionByName(
+        rows(flags, {n: F.col(f"`{n}`") == 1 for n in patients}, "eligibility")
+    )
 
 
 def _prefixed_category() -> Column:
@@ -498,15 +563,9 @@ def _as_detail(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def dq_test_detail(checks: dict[str, DataFrame]) -> DataFrame:
+def dq_test_detail(checks: list[DataFrame]) -> DataFrame:
     """All failures in one table, keyed by ``foreign_key``, with ordered categories."""
-    parts = []
-    for name, df in checks.items():
-        key = "patient_id" if "patient_id" in df.columns and "claim_id" not in df.columns else "claim_id"
-        parts.append(_as_detail(df, key))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = reduce(DataFrame.unionByName, [_as_detail(df, "claim_id" if "claim_id" in df.columns else "patient_id") for df in checks])
     return rows.withColumn("test_category", _prefixed_category()).distinct()
 
 
@@ -574,8 +633,11 @@ def dq_summary(detail: DataFrame) -> DataFrame:
     return out
 
 
-def dq_use_case(detail: DataFrame, mc: DataFrame, rx: DataFrame, elig: DataFrame) -> DataFrame:
-    """Failures and the table's key count for the tests that affect each analytic use."""
+def dq_use_case(detail: DataFrame, checks: DataFrame, rx: DataFrame, elig: DataFrame) -> DataFrame:
+    """Failures and the table's key count for the tests that affect each analytic use.
+
+    ``checks`` has one row per medical claim.
+    """
     spark = detail.sparkSession
     lists = spark.createDataFrame(
         [(use, src, t) for use, src, tests in USE_CASE_TESTS for t in dict.fromkeys(tests)],
@@ -587,7 +649,7 @@ def dq_use_case(detail: DataFrame, mc: DataFrame, rx: DataFrame, elig: DataFrame
         .agg(F.count_distinct("foreign_key").cast("long").alias("failures"))
     )
     sizes = (
-        mc.agg(F.count_distinct("claim_id").alias("n")).select(F.lit("medical_claim").alias("source_table"), "n")
+        checks.agg(F.count("claim_id").alias("n")).select(F.lit("medical_claim").alias("source_table"), "n")
         .unionByName(rx.agg(F.count_distinct("claim_id").alias("n")).select(F.lit("pharmacy_claim").alias("source_table"), "n"))
         .unionByName(elig.agg(F.count_distinct("patient_id").alias("n")).select(F.lit("eligibility").alias("source_table"), "n"))
     )

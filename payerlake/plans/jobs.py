@@ -378,13 +378,11 @@ def dq_eligibility_plausibility(spark, location):
 
 def dq_header_failures(spark, location):
     """Lines of institutional and of professional claims whose headers disagree."""
-    m = _marts(spark, location)
-    return m.dq_header_failures("institutional").unionByName(m.dq_header_failures("professional"))
+    return _marts(spark, location).dq_header_failures
 
 
 def dq_header_details(spark, location):
-    m = _marts(spark, location)
-    return m.dq_header_details("institutional").unionByName(m.dq_header_details("professional"))
+    return _marts(spark, location).dq_header_details
 
 
 def dq_denominators(spark, location):

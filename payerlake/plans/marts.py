@@ -506,35 +506,37 @@ class Marts:
     def dq_eligibility_plausibility(self) -> DataFrame:
         return dq.dq_eligibility_plausibility(self.elig)
 
-    def dq_header_failures(self, claim_type: str) -> DataFrame:
-        return dq.dq_header_failures(self.mc, claim_type)
+    @cached_property
+    def claim_checks(self) -> DataFrame:
+        """What each medical claim fails; the tables that join all checks share it."""
+        return self.stage("claim_checks", dq.claim_checks(self.mc))
+
+    @cached_property
+    def dq_header_failures(self) -> DataFrame:
+        return dq.dq_header_failures(self.mc, self.claim_checks)
 
-    def dq_header_details(self, claim_type: str) -> DataFrame:
-        return dq.dq_header_details(self.dq_header_failures(claim_type), claim_type)
+    @cached_property
+    def dq_header_details(self) -> DataFrame:
+        return dq.dq_header_details(self.dq_header_failures)
 
     @cached_property
     def dq_denominators(self) -> DataFrame:
-        return dq.dq_denominators(self.mc, self.elig)
-
-    @cached_property
-    def dq_checks(self) -> dict[str, DataFrame]:
-        """Failure rows of each check; only their union (the detail table) is staged."""
-        header = self.dq_header_details("institutional").unionByName(self.dq_header_details("professional"))
-        raw = {
-            "medical_duplicates": self.dq_claim_duplicates.filter("source_table = 'medical_claim'"),
-            "pharmacy_duplicates": self.dq_claim_duplicates.filter("source_table = 'pharmacy_claim'"),
-            "eligibility_duplicates": self.dq_eligibility_duplicates,
-            "claim_type": self.dq_claim_type,
-            "medical_missing": self.dq_medical_missing,
-            "eligibility_missing": self.dq_eligibility_missing,
-            "pharmacy_missing": self.dq_pharmacy_missing,
-            "medical_invalid": self.dq_medical_invalid.drop("filled_row_count"),
-            "eligibility_invalid": self.dq_eligibility_invalid.drop("invalid_value"),
-            "medical_plausibility": self.dq_medical_plausibility,
-            "eligibility_plausibility": self.dq_eligibility_plausibility,
-            "header": header,
-        }
-        return raw
+        return dq.dq_denominators(dq.claim_checks(self.mc), self.elig)
+
+    @cached_property
+    def dq_checks(self) -> list[DataFrame]:
+        """Failure rows of all checks; only their union (the detail table) is staged."""
+        return [
+            dq.claim_failures(self.claim_checks),
+            self.dq_header_details,
+            self.dq_medical_invalid.drop("filled_row_count"),
+            dq.pharmacy_duplicates(self.rx),
+            self.dq_pharmacy_missing,
+            self.dq_eligibility_duplicates,
+            self.dq_eligibility_missing,
+            self.dq_eligibility_invalid.drop("invalid_value"),
+            self.dq_eligibility_plausibility,
+        ]
 
     @cached_property
     def dq_test_detail(self) -> DataFrame:
@@ -542,7 +544,7 @@ class Marts:
 
     @cached_property
     def dq_test_result(self) -> DataFrame:
-        return dq.dq_test_result(self.dq_test_detail, self.dq_denominators, self.rx)
+        return dq.dq_test_result(self.dq_test_detail, dq.dq_denominators(self.claim_checks, self.elig), self.rx)
 
     @cached_property
     def dq_summary(self) -> DataFrame:
@@ -550,7 +552,7 @@ class Marts:
 
     @cached_property
     def dq_use_case(self) -> DataFrame:
-        return dq.dq_use_case(self.dq_test_detail, self.mc, self.rx, self.elig)
+        return dq.dq_use_case(self.dq_test_detail, self.claim_checks, self.rx, self.elig)
 
     # -- reports across marts ------------------------------------------------
     @cached_property

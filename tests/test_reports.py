@@ -100,7 +100,8 @@ def test_eligible_conditions_keep_the_collection_year(spark):
 def test_headers_that_differ_only_in_the_place_of_a_null(spark):
     line = {"claim_type": "institutional", "patient_id": "P"}
     rows = [line | {"claim_id": "A", "diagnosis_code_1": "E11"}, line | {"claim_id": "A", "diagnosis_code_2": "E11"}, line | {"claim_id": "B"}, line | {"claim_id": "B"}]
-    got = data_quality.dq_header_failures(table(spark, "medical_claim", rows), "institutional").collect()
+    mc = table(spark, "medical_claim", rows)
+    got = data_quality.dq_header_failures(mc, data_quality.claim_checks(mc)).collect()
     assert [r.claim_id for r in got] == ["A", "A"]
 
 
