@@ -10,6 +10,20 @@ from datetime import datetime
 DEFAULT_RUN_TS = datetime(2024, 1, 1, 0, 0, 0)
 
 
+# Defined choices of the marts that can be corrected, with what the correction does.
+CORRECTIONS = {
+    "service labels": "a claim line with several service labels counts under the first only, in spend and encounters",
+    "stay cost": "an encounter's amounts include the professional claims that fit it alone",
+    "providers": "a provider seen in several roles has one row",
+    "member months": "a patient with several payers in a month has one row in the PMPM tables",
+    "crude readmissions": "the crude 30-day flag means a next stay within 30 days, not any later stay",
+    "continuing members": "continuing members are those covered in all months of the collection year, over all spans",
+    "hierarchy": "an outranked HCC is left out, even where the HCC that replaces it is outranked too",
+    "category count": "exactly ten HCCs get the factor for ten or more",
+    "birth after death": "a birth date after the death date is reported whatever the patient's genders",
+}
+
+
 @dataclass(frozen=True)
 class Config:
     """Parameters of one mart build.
@@ -20,6 +34,7 @@ class Config:
     calendar_years: inclusive (first, last) years of the member-month calendar.
     record_type: 'ip' or 'op', which default CCSR category the singular table keeps.
     dxccsr_version / prccsr_version: CCSR version labels.
+    corrections: names from ``CORRECTIONS`` to apply; none by default.
     """
 
     payment_year: int = 2023
@@ -29,6 +44,7 @@ class Config:
     record_type: str = "ip"
     dxccsr_version: str = "2023.1"
     prccsr_version: str = "2023.1"
+    corrections: frozenset[str] = frozenset()
     marts: frozenset[str] = field(
         default_factory=lambda: frozenset(
             {
@@ -48,6 +64,11 @@ class Config:
     )
     output_prefix: str | None = None
 
+    def __post_init__(self):
+        unknown = set(self.corrections) - set(CORRECTIONS)
+        if unknown:
+            raise ValueError(f"unknown corrections: {', '.join(sorted(unknown))}")
+
     @property
     def collection_year(self) -> int:
         return self.payment_year - 1

@@ -291,11 +291,34 @@ def core_encounter(core_claims: DataFrame, grouper: DataFrame, descriptions: dic
     )
 
 
-def core_provider(mc: DataFrame, provider: DataFrame) -> DataFrame:
-    """Directory rows of the NPIs seen on claims, once per role (facility, rendering, billing)."""
+def add_professional_cost(encounters: DataFrame, mc: DataFrame, stitched: DataFrame, professional: DataFrame) -> DataFrame:
+    """Encounters whose amounts also hold the professional claims that fit only them, each line once."""
+    claim = ["patient_id", "claim_id"]
+    amounts = ["paid_amount", "allowed_amount", "charge_amount", "total_cost_amount"]
+    facility = stitched.where("encounter_id IS NOT NULL").select(*claim)
+    matched = professional.where("encounter_count = 1").select(*claim, "encounter_id").join(facility, claim, "left_anti")
+    added = (
+        mc.groupBy(*claim)
+        .agg(*[F.sum(c).alias(c) for c in amounts])
+        .join(matched, claim)
+        .groupBy("encounter_id")
+        .agg(*[F.sum(c).alias(f"_{c}") for c in amounts])
+    )
+    total = {c: F.coalesce(F.col(c) + F.col(f"_{c}"), c, f"_{c}").cast(MONEY_SUM) for c in amounts}
+    return encounters.join(added, "encounter_id", "left").withColumns(total).select(*encounters.columns)
+
+
+def core_provider(mc: DataFrame, provider: DataFrame, once: bool = False) -> DataFrame:
+    """Directory rows of the NPIs seen on claims, once per role (facility, rendering, billing).
+
+    With ``once``, an NPI has one row: its least directory row.
+    """
     roles = [
         mc.select(F.col(c).alias("npi")).filter(F.col("npi").isNotNull()).distinct()
         for c in ("facility_npi", "rendering_npi", "billing_npi")
     ]
     seen = roles[0].unionByName(roles[1]).unionByName(roles[2])
+    if once:
+        least = F.min(F.struct(*provider.columns))
+        return provider.join(seen, "npi", "left_semi").groupBy("npi").agg(least.alias("_row")).select("_row.*")
     return provider.join(seen, "npi", "inner").select(*provider.columns)

@@ -462,21 +462,21 @@ def dq_medical_plausibility(mc: DataFrame) -> DataFrame:
     return _failures_in(mc, "plausibility")
 
 
-def dq_eligibility_plausibility(elig: DataFrame) -> DataFrame:
+def dq_eligibility_plausibility(elig: DataFrame, any_gender: bool = False) -> DataFrame:
     """Patients whose rows disagree on demographics, or with birth after death.
 
     By definition, birth after death is reported only when
-    the patient's rows with birth after death also hold several genders.
+    the patient's rows with birth after death also hold several genders,
+    unless ``any_gender`` is set.
     """
     reversed_ = F.col("birth_date") > F.col("death_date")
+    several = F.min(F.when(reversed_, F.col("gender"))) != F.max(F.when(reversed_, F.col("gender")))
     g = elig.groupBy("patient_id").agg(
         F.when(F.min("gender") != F.max("gender"), 1).otherwise(0).alias("_g"),
         F.when(F.min("race") != F.max("race"), 1).otherwise(0).alias("_r"),
         F.when(F.min("birth_date") != F.max("birth_date"), 1).otherwise(0).alias("_b"),
         F.when(F.min("death_date") != F.max("death_date"), 1).otherwise(0).alias("_d"),
-        F.when(
-            F.min(F.when(reversed_, F.col("gender"))) != F.max(F.when(reversed_, F.col("gender"))), 1
-        ).otherwise(0).alias("_bd"),
+        F.when(F.max(reversed_) if any_gender else several, 1).otherwise(0).alias("_bd"),
     )
     names = _names_where(
         {

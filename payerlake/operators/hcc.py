@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from payerlake.config import Config
 from payerlake.functions.codes import bill_class
 from payerlake.functions.ordered import sort_key
+from payerlake.operators.member_months import member_months
 from payerlake.sources.lookups import Lookups
 from payerlake.sources.schemas import N_SLOTS
 
@@ -65,6 +66,9 @@ def hcc_members(elig: DataFrame, cfg: Config) -> DataFrame:
     year decide enrollment: under 12 covered calendar months is New, else
     Continuing (an open span counts as Continuing); a patient with both gets
     both rows, and a patient with neither is New with a default flag.
+
+    With the correction "continuing members", the covered months of the collection
+    year decide instead, over all spans: all twelve are Continuing.
     """
     cy = cfg.collection_year
     demographics = ["birth_date", "gender", "dual_status_code", "medicare_status_code"]
@@ -82,6 +86,9 @@ def hcc_members(elig: DataFrame, cfg: Config) -> DataFrame:
         .select("patient_id", F.when(months < 12, F.lit("New")).otherwise(F.lit("Continuing")).alias("_status"))
         .distinct()
     )
+    if "continuing members" in cfg.corrections:
+        covered = member_months(elig, (cy, cy)).groupBy("patient_id").agg(F.count_distinct("year_month").alias("_n"))
+        statuses = covered.select("patient_id", F.when(F.col("_n") < 12, "New").otherwise("Continuing").alias("_status"))
     m = latest.join(statuses, "patient_id", "left")
     status = F.coalesce(F.col("_status"), F.lit("New"))
     age = F.floor(F.datediff(F.lit(date(cfg.payment_year, 2, 1)), F.col("birth_date")) / F.lit(365.25))
@@ -156,7 +163,8 @@ def hcc_hierarchy(mapping: DataFrame, lk: Lookups, cfg: Config) -> DataFrame:
     """Payable HCCs: each outranked HCC is replaced by the smallest (as text) HCC outranking it.
 
     With the chain 9 > 10 > 11 the set {9, 10, 11} becomes {9, 10}: 11 is
-    replaced by the text-smallest of 9 and 10, which is 10.
+    replaced by the text-smallest of 9 and 10, which is 10. With the correction
+    "hierarchy", every HCC that another one of the patient outranks is left out.
     """
     have = mapping.select("patient_id", "hcc_code").distinct()
     ranks = lk.small(
@@ -172,6 +180,8 @@ def hcc_hierarchy(mapping: DataFrame, lk: Lookups, cfg: Config) -> DataFrame:
         .groupBy("patient_id", "hcc_code")
         .agg(F.min("_over").alias("_top"))
     )
+    if "hierarchy" in cfg.corrections:
+        return _stamp(have.join(outranked, ["patient_id", "hcc_code"], "left_anti"), cfg)
     out = (
         have.join(outranked, ["patient_id", "hcc_code"], "left")
         .select("patient_id", F.coalesce(F.col("_top"), F.col("hcc_code")).alias("hcc_code"))
@@ -311,10 +321,12 @@ def hcc_count_factors(hierarchy: DataFrame, demographic: DataFrame, lk: Lookups,
     """Coefficient for the number of payable HCCs.
 
     Buckets are '4'..'9' and '>=10'; by definition the
-    top bucket starts above ten, so exactly ten HCCs get no count factor.
+    top bucket starts above ten, so exactly ten HCCs get no count factor, unless the
+    correction "category count" is on.
     """
     n = hierarchy.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))
-    bucket = F.when(F.col("_n") > 10, F.lit(">=10")).when(
+    top = 10 if "category count" in cfg.corrections else 11
+    bucket = F.when(F.col("_n") >= top, F.lit(">=10")).when(
         F.col("_n").between(MIN_COUNT_BUCKET, 9), F.col("_n").cast("string")
     )
     n = n.select("patient_id", bucket.alias("payment_hcc_count")).filter(F.col("payment_hcc_count").isNotNull())

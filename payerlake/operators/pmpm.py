@@ -101,17 +101,19 @@ PREP_COLUMNS = (
 )
 
 
-def pmpm_prep(months: DataFrame, spend: DataFrame) -> DataFrame:
+def pmpm_prep(months: DataFrame, spend: DataFrame, one_payer: bool = False) -> DataFrame:
     """Each member month with its 50 zero-filled spend amounts.
 
     Both pivots come from one aggregation of ``spend`` and one join to the
     member months. A patient with two payers in a month keeps two rows, each
-    with the full spend; spend outside enrollment is dropped.
+    with the full spend, unless ``one_payer`` is set; spend outside enrollment is dropped.
     """
     amounts = spend.groupBy("patient_id", "year_month").agg(
         *_level_1_aggs(), *_level_2_aggs(office_visit_suffix="_2")
     )
     base = months.select("patient_id", "year_month")
+    if one_payer:
+        base = base.distinct()
     joined = base.join(amounts, ["patient_id", "year_month"], "left")
     cols = [F.col("patient_id"), F.col("year_month"), F.lit(1).alias("member_months")]
     filled = {c: F.coalesce(F.col(c), _zero()) for c in PREP_COLUMNS if c not in ("total_paid", "medical_paid", "total_allowed", "medical_allowed")}

@@ -429,11 +429,11 @@ def readmission_summary(augmented: DataFrame) -> DataFrame:
     )
 
 
-def readmission_crude(encounters: DataFrame) -> DataFrame:
+def readmission_crude(encounters: DataFrame, within_window: bool = False) -> DataFrame:
     """Crude pairing over encounters with valid dates and no overlap, no clinical logic.
 
     The 30-day flag is defined with the two dates of its difference swapped, so any
-    later stay counts.
+    later stay counts. With ``within_window``, only one within 30 days does.
     """
     valid = encounters.filter(
         F.col("admit_date").isNotNull()
@@ -442,14 +442,13 @@ def readmission_crude(encounters: DataFrame) -> DataFrame:
     ).join(overlapping_encounters(encounters), "encounter_id", "left_anti")
     paired = _with_next(valid, ["encounter_id", "admit_date"])
     has_next = F.col("_next").isNotNull()
+    days = F.datediff(F.col("_next.admit_date"), F.col("discharge_date"))
     return paired.select(
         "encounter_id",
         "patient_id",
         "admit_date",
         "discharge_date",
         _flag(has_next).alias("had_readmission_flag"),
-        F.datediff(F.col("_next.admit_date"), F.col("discharge_date")).alias("days_to_readmit"),
-        _flag(has_next & (F.datediff(F.col("discharge_date"), F.col("_next.admit_date")) <= WINDOW_DAYS)).alias(
-            "readmit_30_flag"
-        ),
+        days.alias("days_to_readmit"),
+        _flag(has_next & ((days if within_window else -days) <= WINDOW_DAYS)).alias("readmit_30_flag"),
     )

@@ -247,6 +247,14 @@ def service_category_grouper(mc: DataFrame, ms_drg: DataFrame, apr_drg: DataFram
     )
 
 
+def first_label(grouper: DataFrame) -> DataFrame:
+    """One row per claim line: its first pair of categories by name, so that joins repeat no line."""
+    first = F.min(F.struct("service_category_1", "service_category_2"))
+    return grouper.groupBy("claim_id", "claim_line_number").agg(first.alias("_first")).select(
+        "claim_id", "claim_line_number", "_first.*"
+    )
+
+
 def service_input_tests(mc: DataFrame) -> DataFrame:
     """Distinct (claim_id, dq_problem) for the grouper's input checks.
 

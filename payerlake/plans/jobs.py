@@ -488,6 +488,13 @@ def patient_summary(spark, location):
     return _marts(spark, location).patient_summary
 
 
+def correction_impact(spark, location):
+    """A headline figure with and without each optional correction."""
+    from payerlake.plans.corrections import correction_impact as impact
+
+    return impact(_marts(spark, location))
+
+
 def approx_distinct_patients_by_category(spark, location):
     from payerlake.operators.dashboards import approx_distinct_patients_by_category as approx
 

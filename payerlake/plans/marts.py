@@ -71,6 +71,9 @@ class Marts:
     def rx(self) -> DataFrame:
         return self.inputs.pharmacy_claim
 
+    def corrects(self, name: str) -> bool:
+        return name in self.cfg.corrections
+
     # -- service categories -------------------------------------------------
     @cached_property
     def professional_service_labels(self) -> DataFrame:
@@ -87,6 +90,12 @@ class Marts:
             sc.service_category_grouper(self.mc, self.lk.codes("ms_drg"), self.lk.codes("apr_drg")),
         )
 
+    @cached_property
+    def line_labels(self) -> DataFrame:
+        """The service labels that spend and encounters join to claim lines."""
+        labels = self.service_category_grouper
+        return sc.first_label(labels) if self.corrects("service labels") else labels
+
     @cached_property
     def service_input_tests(self) -> DataFrame:
         return sc.service_input_tests(self.mc)
@@ -110,7 +119,7 @@ class Marts:
 
     @cached_property
     def patient_spend(self) -> DataFrame:
-        return pm.patient_spend(self.mc, self.rx, self.service_category_grouper)
+        return pm.patient_spend(self.mc, self.rx, self.line_labels)
 
     @cached_property
     def spend_pivot_level_1(self) -> DataFrame:
@@ -122,7 +131,7 @@ class Marts:
 
     @cached_property
     def pmpm_prep(self) -> DataFrame:
-        return pm.pmpm_prep(self.member_months, self.patient_spend)
+        return pm.pmpm_prep(self.member_months, self.patient_spend, self.corrects("member months"))
 
     @cached_property
     def pmpm(self) -> DataFrame:
@@ -168,7 +177,7 @@ class Marts:
     def encounter_grouper(self) -> DataFrame:
         return self.stage(
             "encounter_grouper",
-            en.encounter_grouper(self.mc, self.claim_encounter_data, self.service_category_grouper),
+            en.encounter_grouper(self.mc, self.claim_encounter_data, self.line_labels),
         )
 
     @cached_property
@@ -225,13 +234,16 @@ class Marts:
             "apr_drg_code": ("apr_drg", "apr_drg_description"),
         }
         descriptions = {c: self.lk.code_descriptions(s, c, d) for c, (s, d) in names.items()}
-        return self.stage(
-            "core_encounter", co.core_encounter(self.core_medical_claim, self.encounter_grouper, descriptions)
-        )
+        encounters = co.core_encounter(self.core_medical_claim, self.encounter_grouper, descriptions)
+        if self.corrects("stay cost"):
+            encounters = co.add_professional_cost(
+                encounters, self.mc, self.stitch_encounters, self.attach_professional_claims
+            )
+        return self.stage("core_encounter", encounters)
 
     @cached_property
     def core_provider(self) -> DataFrame:
-        return co.core_provider(self.mc, self.lk.provider_directory)
+        return co.core_provider(self.mc, self.lk.provider_directory, self.corrects("providers"))
 
     # -- readmissions --------------------------------------------------------
     @cached_property
@@ -296,7 +308,7 @@ class Marts:
 
     @cached_property
     def readmission_crude(self) -> DataFrame:
-        return ra.readmission_crude(self.readmit_encounters)
+        return ra.readmission_crude(self.readmit_encounters, self.corrects("crude readmissions"))
 
     # -- CMS-HCC risk scores -------------------------------------------------
     @cached_property
@@ -504,7 +516,7 @@ class Marts:
 
     @cached_property
     def dq_eligibility_plausibility(self) -> DataFrame:
-        return dq.dq_eligibility_plausibility(self.elig)
+        return dq.dq_eligibility_plausibility(self.elig, self.corrects("birth after death"))
 
     @cached_property
     def claim_checks(self) -> DataFrame:

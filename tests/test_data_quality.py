@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from builders import table
 from payerlake.operators import data_quality as dq
 from payerlake.plans.marts import Marts
+from payerlake.plans.staging import Stager
 
 COMPLETE = {c: "1" for c in dq.MISSING_BOTH + dq.MISSING_INSTITUTIONAL if not c.endswith("_date")} | {
     "claim_line_number": 1, "claim_type": "institutional", "claim_start_date": "2022-01-01", "claim_end_date": "2022-01-02",
@@ -50,10 +49,20 @@ def test_headers_are_compared_within_a_claim_type(spark):
     assert [(r.claim_id, r.claim_type, r.test_name) for r in details] == [("A", "institutional", "ms_drg_code duplicated")]
 
 
-def test_all_checks_together_scan_medical_claims_at_most_three_times(spark, sf0001):
-    marts = Marts.read(spark, sf0001)
-    marts.stage.enabled = False
-    detail = marts.dq_test_detail
-    scans = re.findall(r"Relation \[[^\]]*bill_type_code[^\]]*\]", detail._jdf.queryExecution().optimizedPlan().toString())
-    staged = re.findall(r"bit_or", detail._jdf.queryExecution().optimizedPlan().toString())
-    assert scans and staged
+class CountingStager(Stager):
+    """Counts how often the tables it writes scan medical claims."""
+
+    scans = 0
+
+    def __call__(self, name, df):
+        self.scans += df._jdf.queryExecution().executedPlan().toString().count("medical_claim.parquet]")
+        return super().__call__(name, df)
+
+
+def test_all_checks_together_scan_medical_claims_three_times(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    stage = CountingStager(spark)
+    result = Marts.read(spark, sf0001, stager=stage).dq_test_result
+    later = result._jdf.queryExecution().executedPlan().toString().count("medical_claim.parquet]")
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert stage.scans + later == 3
