@@ -8,8 +8,9 @@ the claim and line number with negated amounts, keep their own.
 Two checkpointed queries read the same stream:
 * ``lines``: the first copy of each key, appended to a Parquet table as it
   arrives (file sink, exactly once);
-* ``copies``: the running count per key, written per micro-batch into a
-  folder named after the batch id, so a replayed batch overwrites itself.
+* ``copies``: the running count of each key seen more than once, written per
+  micro-batch into a folder named after the batch id, so a replayed batch
+  overwrites itself. Keys seen once need no row: their count is 1.
 
 After a stop, restarting with the same checkpoint folder resumes from the
 last committed offsets. ``ingested_lines`` joins the two into the result,
@@ -31,7 +32,7 @@ ROW_KEY = "_row_key"
 
 def row_key(cols: list[str]) -> F.Column:
     """Digest of all columns; JSON keeps field names, so NULLs in different columns differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
 
 
 def claim_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def start_ingest(stream: DataFrame, out: str, available_now: bool = True):
     counts = stream.groupBy(ROW_KEY).agg(F.count(F.lit(1)).alias("copies"))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, "copies", f"batch_id={batch_id}"))
+        batch.where("copies > 1").write.mode("overwrite").parquet(os.path.join(out, "copies", f"batch_id={batch_id}"))
 
     copies_q = (
         counts.writeStream.foreachBatch(write_counts)
@@ -74,14 +75,15 @@ def start_ingest(stream: DataFrame, out: str, available_now: bool = True):
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     """One row per distinct ingested line with ``copies``, the number of identical input lines."""
     lines = spark.read.parquet(os.path.join(out, "lines"))
-    # Counts are cumulative per key; the latest batch holds the total.
+    # Counts are cumulative per key; the latest batch holds the total of a repeated line.
     counts = (
         spark.read.parquet(os.path.join(out, "copies"))
         .groupBy(ROW_KEY)
         .agg(F.max_by("copies", "batch_id").alias("copies"))
     )
     cols = [f.name for f in SCHEMAS["medical_claim"].fields]
-    return lines.join(counts, ROW_KEY, "inner").select(*cols, F.col("copies").cast("long"))
+    copies = F.coalesce("copies", F.lit(1)).cast("long").alias("copies")
+    return lines.join(counts, ROW_KEY, "left").select(*cols, copies)
 
 
 def run_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:

@@ -107,6 +107,18 @@ def test_ingest_resumes_without_loss_or_double_counting(spark):
     assert again.count() == got.count()
 
 
+def test_ingest_writes_counts_of_repeated_lines_only(spark):
+    from payerlake.streaming.ingest import run_ingest
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    rows = _claim_rows("A", 5)
+    table(spark, "medical_claim", rows + rows[:1]).coalesce(1).write.parquet(os.path.join(folder, "claims"))
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "out")
+    got = run_ingest(spark, os.path.join(folder, "claims"), out)
+    assert sorted(r.copies for r in got.collect()) == [1, 1, 1, 1, 2]
+    assert [r.copies for r in spark.read.parquet(os.path.join(out, "copies")).collect()] == [2]
+
+
 def test_monthly_spend_stream_equals_batch(spark):
     from payerlake.streaming.monthly_spend import run_monthly_spend
 
