@@ -24,7 +24,8 @@ def correction_impact(marts: Marts) -> DataFrame:
 
     ``marts`` has no corrections on. Tables that a correction leaves as they are
     are built once and shared by both figures. A figure without rows is 0, and a NULL
-    patient isn't counted as a patient.
+    patient isn't counted as a patient. Each figure is computed and written by itself, so
+    that the plans and broadcast tables of one are gone before the next begins.
     """
     def on(name):
         return replace(marts.cfg, corrections=frozenset({name}))
@@ -74,8 +75,11 @@ def correction_impact(marts: Marts) -> DataFrame:
         ),
     }
     parts = [
-        table.agg(F.coalesce(figure, F.lit(0)).cast(pmpm.MONEY).alias("value")).select(
-            F.lit(name).alias("correction"), F.lit(corrected).alias("corrected"), "value"
+        marts.stage(
+            f"impact_{name}_{corrected}".replace(" ", "_"),
+            table.agg(F.coalesce(figure, F.lit(0)).cast(pmpm.MONEY).alias("value")).select(
+                F.lit(name).alias("correction"), F.lit(corrected).alias("corrected"), "value"
+            ),
         )
         for name, pair in figures.items()
         for corrected, (table, figure) in zip((False, True), pair)

@@ -128,3 +128,8 @@ def test_impact_agrees_with_marts_that_apply_the_correction(spark, sf0001):
     corrected = Marts.read(spark, sf0001, Config(corrections=frozenset({"providers", "member months"})))
     assert impact["providers"][1] == corrected.core_provider.count() < impact["providers"][0]
     assert impact["member months"][1] == corrected.pmpm_prep.count() < impact["member months"][0]
+
+
+def test_impact_computes_each_figure_by_itself(spark, sf0001, capsys):
+    correction_impact(Marts.read(spark, sf0001)).explain("simple")
+    assert "Join" not in capsys.readouterr().out  # only written figures are left to put together
