@@ -28,6 +28,29 @@ def pick_rows(rows: DataFrame, label: str, key: str, per_class: int, seed: int =
     return rows.withColumn("stands_for", share).where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) * share < float(1 << 30))
 
 
+def text_digest(text: str, seed: int = 7) -> Column:
+    """The hash by which texts are told apart and picked."""
+    return F.xxhash64(F.lit(seed), text)
+
+
+def pick_digests(rows: DataFrame, label: str, digest: str, per_class: int) -> DataFrame:
+    """About ``per_class`` different texts of each class, by ``digest``, with the class and ``stands_for``.
+
+    ``rows`` has one row per text with the text's ``text_digest``. Copies of a text count as
+    one when texts are picked, so every class is represented and the number of rows is bounded
+    however often a text is repeated. ``stands_for`` shares a class's rows among its picked
+    texts by their number of copies. Rows without a label are left out.
+    """
+    copies = rows.where(F.col(label).isNotNull()).groupBy(label, digest).count()
+    counts = copies.groupBy(label).agg(F.count("*"), F.sum("count")).collect()
+    if not counts:
+        return copies.select(digest, label, F.lit(1.0).alias("stands_for"))
+    share = F.create_map(*(F.lit(x) for k, texts, _ in counts for x in (k, max(1.0, texts / per_class))))[F.col(label)]
+    total = F.create_map(*(F.lit(x) for k, _, n in counts for x in (k, float(n))))[F.col(label)]
+    picked = copies.where(F.pmod(digest, F.lit(1 << 30)) * share < float(1 << 30))
+    return picked.select(digest, label, (total * F.col("count") / F.sum("count").over(Window.partitionBy(label))).alias("stands_for"))
+
+
 def pick_texts(rows: DataFrame, label: str, text: str, passage: Column, per_class: int, seed: int = 7) -> DataFrame:
     """``passage`` of about ``per_class`` different texts of each class, the class, and ``stands_for``.
 

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payerlake.llm.learning import Adam, pick_texts, sigmoid
+from payerlake.llm.learning import Adam, pick_digests, sigmoid, text_digest
 from payerlake.llm.ragged import slices, spans_hash, sums, words
+from payerlake.plans.staging import Stager
 
 BUCKETS = 1 << 12
 LEVELS = 8  # steps in which the scorer sees each measure
@@ -174,17 +175,24 @@ def learn_quality(docs: DataFrame, text: str = "text", most_texts: int = 6000) -
     votes and equally many of each other combination. Only features of bounded size, taken
     from whole texts, leave the tasks. Null and empty texts are left out; without any text
     the scorer has no opinion.
+
+    Votes are written once, with a hash in place of the text. A plan that asked for votes again
+    beside the features would keep several Python workers for each task.
     """
-    texts = docs.select(text).where(F.length(text) > 0)
-    voted = texts.withColumn("pattern", vote_pattern(text))
+    stage = Stager(docs.sparkSession)
+    texts = docs.select(text).where(F.length(text) > 0).withColumn("digest", text_digest(text))
+    voted = stage("votes", texts.select("digest", vote_pattern(text).alias("pattern")))
     counts = voted.groupBy("pattern").count().toPandas().sort_values("pattern")
     if counts.empty:
+        stage.discard()
         return Scorer(np.zeros(BUCKETS, np.float32), np.zeros(LEVELS * len(HEURISTICS), np.float32), 0.0)
     patterns, n = counts["pattern"].to_numpy(), counts["count"].to_numpy()
     good = dict(zip(patterns, chance_of_good(patterns, n)))
     per_pattern = max(1, bisect_right(range(1, most_texts + 1), most_texts, key=lambda most: np.minimum(n, most).sum()))
-    picked = pick_texts(voted, "pattern", text, features(text), per_pattern)
-    found, pattern, weight = zip(*sorted(map(tuple, picked.collect())))
+    picked = texts.join(F.broadcast(pick_digests(voted, "pattern", "digest", per_pattern)), "digest")
+    rows = picked.select("digest", features(text).alias("passage"), "pattern", "stands_for").distinct().drop("digest").collect()
+    stage.discard()
+    found, pattern, weight = zip(*sorted(map(tuple, rows)))
     return fit_scorer(found, np.array([good[p] for p in pattern]), np.array(weight))
 
 

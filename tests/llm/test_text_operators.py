@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +169,20 @@ def test_texts_with_a_common_passage_pair_only_if_similar(spark):
     assert {tuple(r) for r in pairs} == {(a, b) for a in range(60, 120) for b in range(a + 1, 120)}
 
 
+def test_quality_votes_on_each_text_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("int")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            seen.add(len(texts))
+            yield pa.array([k % 2 for k in range(len(texts))], pa.int32())
+
+    monkeypatch.setattr(quality, "vote_pattern", counted)
+    quality.learn_quality(spark.range(40).select(F.concat(F.lit("a short text, number "), "id").alias("text")))
+    assert seen.value == 40
+
+
 @pytest.mark.parametrize("operator", [quality.learn_quality, lambda d: toxicity.learn_toxicity(d, d.select("doc_id", F.lit(1).alias("toxic")))])
 def test_classifiers_learn_from_odd_or_no_rows(odd_documents, operator):
     assert operator(odd_documents) and operator(odd_documents.limit(0))
