@@ -79,3 +79,14 @@ def test_stager_keeps_a_folder_that_it_was_given(spark, tmp_path):
     assert stage.once("numbers", staged) is staged
     stage.discard()
     assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+
+
+def test_later_tables_of_a_build_read_the_written_earlier_ones(spark, sf0001):
+    marts = Marts.read(spark, sf0001)
+    staged, _ = build.stage_and_test(marts, ["pmpm", "pmpm_prep", "core_condition"])
+    files = {name: set(df.inputFiles()) for name, df in staged.items()}
+    assert set(marts.pmpm_prep.inputFiles()) == files["pmpm_prep"]
+    assert set(marts.core_condition.inputFiles()) == files["core_condition"]
+    alone = Marts.read(spark, sf0001).inpatient_conditions
+    assert sorted(map(repr, marts.inpatient_conditions.collect())) == sorted(map(repr, alone.collect()))
+    marts.stage.discard()
