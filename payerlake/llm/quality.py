@@ -10,7 +10,7 @@ judges texts on which the heuristics are silent or divided.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from payerlake.plans.staging import Stager
 
 BUCKETS = 1 << 12
 LEVELS = 8  # steps in which the scorer sees each measure
+BLOCK = 64  # texts whose shares are spread out at a time to fit the scorer
 
 # Name, values below or above which a heuristic calls a text good or poor. A measure
 # between the two bounds is no vote.
@@ -145,19 +146,36 @@ def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(found, pa.binary())
 
 
-def fit_scorer(found: Sequence[bytes], good: np.ndarray, weight: np.ndarray, steps: int = 300) -> Scorer:
-    """Logistic regression on probabilities instead of labels, from the ``features`` of texts."""
-    grams = np.zeros((len(found), BUCKETS), np.float32)
-    levels = np.zeros((len(found), LEVELS * len(HEURISTICS)), np.float32)
-    for k, row in enumerate(found):
+def fit_scorer(found: Iterable[tuple[bytes, float, float]], texts: int, steps: int = 300) -> Scorer:
+    """Logistic regression on probabilities instead of labels.
+
+    ``found`` gives the ``features``, the probability and the weight of so many ``texts``, one by one.
+    Most shares are 0, so only the others are kept, and spread out for a block of texts at a time.
+    """
+    kept: list[tuple[np.ndarray, np.ndarray]] = []
+    levels = np.zeros((texts, LEVELS * len(HEURISTICS)), np.float32)
+    good, weight = np.zeros(texts), np.zeros(texts)
+    for k, (row, good[k], weight[k]) in enumerate(found):
         values = np.frombuffer(row, np.float16)
-        grams[k], levels[k, values[BUCKETS:].astype(int)] = values[:BUCKETS], 1
+        levels[k, values[BUCKETS:].astype(int)] = 1
+        own = np.flatnonzero(values[:BUCKETS])
+        kept.append(((own + k % BLOCK * BUCKETS).astype(np.uint32), values[own]))
+    blocks = [tuple(map(np.concatenate, zip(*kept[k : k + BLOCK]))) for k in range(0, texts, BLOCK)]
+    del kept
+    grams = np.zeros((BLOCK, BUCKETS), np.float32)
     w = {"grams": np.zeros(BUCKETS, np.float32), "levels": np.zeros(levels.shape[1], np.float32), "constant": np.zeros(1, np.float32)}
     adam = Adam(w, 0.05)
     share = (weight / weight.sum()).astype(np.float32)
     for _ in range(steps):
-        error = (sigmoid(grams @ w["grams"] + levels @ w["levels"] + w["constant"]) - good).astype(np.float32) * share
-        adam.step({"grams": error @ grams + 1e-7 * w["grams"], "levels": error @ levels + 1e-5 * w["levels"], "constant": error.sum(keepdims=True)})
+        error, to_grams = levels @ w["levels"] + w["constant"], 1e-7 * w["grams"]
+        for k, (places, values) in enumerate(blocks):
+            at = slice(k * BLOCK, min((k + 1) * BLOCK, texts))
+            grams.reshape(-1)[places] = values
+            spread = grams[: at.stop - at.start]
+            error[at] = (sigmoid(spread @ w["grams"] + error[at]) - good[at]).astype(np.float32) * share[at]
+            to_grams += error[at] @ spread
+            grams.reshape(-1)[places] = 0
+        adam.step({"grams": to_grams, "levels": error @ levels + 1e-5 * w["levels"], "constant": error.sum(keepdims=True)})
     return Scorer(w["grams"], w["levels"], float(w["constant"][0]))
 
 
@@ -177,7 +195,8 @@ def learn_quality(docs: DataFrame, text: str = "text", most_texts: int = 6000) -
     the scorer has no opinion.
 
     Votes are written once, with a hash in place of the text. A plan that asked for votes again
-    beside the features would keep several Python workers for each task.
+    beside the features would keep several Python workers for each task. Features are written
+    too, so that the driver reads them part by part and never holds them all beside its matrix.
     """
     stage = Stager(docs.sparkSession)
     texts = docs.select(text).where(F.length(text) > 0).withColumn("digest", text_digest(text))
@@ -190,10 +209,11 @@ def learn_quality(docs: DataFrame, text: str = "text", most_texts: int = 6000) -
     good = dict(zip(patterns, chance_of_good(patterns, n)))
     per_pattern = max(1, bisect_right(range(1, most_texts + 1), most_texts, key=lambda most: np.minimum(n, most).sum()))
     picked = texts.join(F.broadcast(pick_digests(voted, "pattern", "digest", per_pattern)), "digest")
-    rows = picked.select("digest", features(text).alias("passage"), "pattern", "stands_for").distinct().drop("digest").collect()
+    sample = stage("features", picked.select("digest", features(text).alias("passage"), "pattern", "stands_for").distinct())
+    rows = sample.select("passage", "pattern", "stands_for").orderBy("passage", "pattern", "stands_for").toLocalIterator()
+    scorer = fit_scorer(((row, good[pattern], weight) for row, pattern, weight in rows), sample.count())
     stage.discard()
-    found, pattern, weight = zip(*sorted(map(tuple, rows)))
-    return fit_scorer(found, np.array([good[p] for p in pattern]), np.array(weight))
+    return scorer
 
 
 def quality(spark: SparkSession, text: str | Column, scorer: Scorer) -> Column:

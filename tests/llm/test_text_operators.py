@@ -6,6 +6,7 @@ All texts, vectors and labels written here are made up for the tests.
 from __future__ import annotations
 
 import os
+import tracemalloc
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -212,3 +213,21 @@ def test_held_out_accuracy(spark, sf001):
     assert toxic.select(F.avg((F.col("toxic") == F.col("predicted")).cast("double"))).first()[0] > 0.85
     good = quality.document_quality(spark, sf001).join(labels, "doc_id")
     assert good.select(F.avg((F.col("quality") == F.col("keep").cast("int")).cast("double"))).first()[0] > 0.95
+
+
+def test_fitting_quality_needs_far_less_memory_than_a_full_matrix():
+    texts = 2000
+
+    def found():
+        for k in range(texts):
+            shares = np.zeros(quality.BUCKETS + len(quality.HEURISTICS), np.float16)
+            shares[k % 40 : quality.BUCKETS : 100] = 0.02
+            shares[quality.BUCKETS :] = quality.LEVELS * np.arange(len(quality.HEURISTICS))
+            yield shares.tobytes(), float(k % 40 < 20), 1.0
+
+    tracemalloc.start()
+    scorer = quality.fit_scorer(found(), texts, steps=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts * quality.BUCKETS * 4 / 4
+    assert scorer.grams[10] > scorer.grams[30]
