@@ -135,9 +135,9 @@ def count_shingles(bags: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["counter", "n"])
 
-    found = bags.select("bag").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    found = bags.select("bag").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(COUNTERS, np.int64)
-    total[found["counter"]] = found["n"]
+    total[found["counter"].to_numpy()] = found["n"].to_numpy()
     return total
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+POWERS = 1 << 16  # by so many at a time grows the table of powers
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -46,8 +47,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << int(n).bit_length()
-        _powers = tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, b)])) for b in (_BASE, _BASE_INVERSE))
+        found = [np.full(-(-n // POWERS) * POWERS, base) for base in (_BASE, _BASE_INVERSE)]
+        for own in found:
+            own[0] = 1
+            np.cumprod(own, out=own)
+        _powers = tuple(found)
     return _powers[0][:n], _powers[1][:n]
 
 
@@ -62,7 +66,10 @@ def spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A 64-bit hash of values[start:end] for each span; equal spans get equal hashes."""
     up, down = powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
+    total[1:] = values
+    total[1:] += np.uint64(1)
+    total[1:] *= up[:-1]
+    np.cumsum(total, out=total)
     return mix((total[ends] - total[starts]) * down[starts])
 
 

@@ -9,7 +9,8 @@ toxic window, since one passage can make a long text toxic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -65,12 +66,17 @@ def inputs(evidence: Evidence, data: np.ndarray, offsets: np.ndarray) -> tuple[n
     return x, firsts
 
 
-def window_words(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of all overlapping windows (the padding row past a text's end), and windows per text."""
+def windows(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every overlapping window beside the end of its text, and windows per text."""
     sizes = np.diff(firsts)
     counts = np.where(sizes > 0, np.maximum(-(-(sizes - WINDOW) // STRIDE), 0) + 1, 0)
-    at = (np.repeat(firsts[:-1], counts) + STRIDE * runs(counts))[:, None] + np.arange(WINDOW)
-    return np.where(at < np.repeat(firsts[1:], counts)[:, None], at, firsts[-1]), counts
+    return np.stack([np.repeat(firsts[:-1], counts) + STRIDE * runs(counts), np.repeat(firsts[1:], counts)], 1), counts
+
+
+def window_inputs(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The inputs of windows (windows, words, inputs); the last row of ``x`` pads them past a text's end."""
+    word = at[:, :1] + np.arange(WINDOW)
+    return x[np.where(word < at[:, 1:], word, len(x) - 1)]
 
 
 def new_weights(random: np.random.Generator) -> Weights:
@@ -133,19 +139,17 @@ def backward(w: Weights, keep: list, error: np.ndarray) -> Weights:
     return g
 
 
-def gather_evidence(texts: list[str], toxic: np.ndarray) -> Evidence:
+def gather_evidence(texts: pa.Array, toxic: np.ndarray) -> Evidence:
     """How much more often toxic texts have a word or triple than others, less for rare ones."""
     counts = [np.zeros((2, size)) for size in (WORD_BUCKETS, TRIPLE_BUCKETS)]
     first = 0
-    for data, offsets in slices(pa.array(texts, pa.large_string())):
+    for data, offsets in slices(texts):
         _, _, word, firsts, triple = hashed(data, offsets)
         label = toxic[first : first + len(offsets) - 1]
         first += len(label)
         for total, buckets, bounds in zip(counts, (word, triple), (firsts, offsets)):
-            size = total.shape[1]
-            pairs = np.unique(np.repeat(np.arange(len(label)), np.diff(bounds)) * size + buckets)
-            for k in (0, 1):
-                total[k] += np.bincount(pairs[label[pairs // size] == k] % size, minlength=size)
+            for text, kind in enumerate(label):
+                total[kind, np.unique(buckets[bounds[text] : bounds[text + 1]])] += 1
     found = []
     for with_other, with_toxic in counts:
         odds = np.log((with_toxic + 0.5) / (toxic.sum() + 1)) - np.log((with_other + 0.5) / ((1 - toxic).sum() + 1))
@@ -161,50 +165,54 @@ def top_windows(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return order[np.cumsum(counts[counts > 0]) - 1]
 
 
-def chunked(w: Weights, x: np.ndarray, at: np.ndarray, rows: int = 2048) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.float32), *(forward(w, x[at[k : k + rows]]) for k in range(0, len(at), rows))])
+def chunked(value: Callable[[np.ndarray], np.ndarray], x: np.ndarray, at: np.ndarray, rows: int = 2048) -> np.ndarray:
+    """``value`` of every window, from the inputs of a few windows at a time."""
+    return np.concatenate([np.zeros(0, np.float32), *(value(window_inputs(x, at[k : k + rows])) for k in range(0, len(at), rows))])
 
 
-def train(texts: list[str], toxic: np.ndarray, stands_for: np.ndarray, steps: int = 400, batch: int = 128, seed: int = 5) -> Model:
+def train(texts: pa.Array, toxic: np.ndarray, stands_for: np.ndarray, steps: int = 400, batch: int = 128, seed: int = 5) -> Model:
     """Fit evidence, network and scale to labelled texts.
 
     Labels are for texts, not windows. A toxic text is shown by its most suspicious
     window, first by its words' evidence and then by the network itself; clean texts
     are shown by theirs and by any others. Each half of the texts is read with the
     evidence of the other half, or rare words would seem to tell more than they do.
+
+    Inputs are kept once for each word. Windows overlap, so theirs are put together when needed.
     """
     random = np.random.default_rng(seed)
     half = random.permutation(len(texts)) % 2
-    x, at, counts, label, weight = [], [], [], [], []
+    x = np.zeros((sum(len(words(*part)[0]) for part in slices(texts)) + 1, INPUTS), np.float32)
+    at, counts, label, weight, filled = [], [], [], [], 0
     for k in (0, 1):
         mine, others = np.flatnonzero(half == k), np.flatnonzero(half != k)
-        evidence = gather_evidence([texts[i] for i in others], toxic[others])
-        parts = [inputs(evidence, *part) for part in slices(pa.array([texts[i] for i in mine], pa.large_string()))]
-        values = np.concatenate([*(v[:-1] for v, _ in parts), np.zeros((1, INPUTS), np.float32)])
-        firsts = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)]))).astype(np.int64)
-        numbers, n = window_words(firsts)
-        at.append(numbers + sum(map(len, x)))
-        x.append(values)
-        counts.append(n)
+        evidence = gather_evidence(texts.take(pa.array(others)), toxic[others])
+        for part in slices(texts.take(pa.array(mine))):
+            values, firsts = inputs(evidence, *part)
+            places, n = windows(firsts + filled)
+            x[filled : filled + firsts[-1]] = values[:-1]
+            filled += firsts[-1]
+            at.append(places)
+            counts.append(n)
         label.append(toxic[mine])
         weight.append(stands_for[mine])
-    x, at, counts, label, weight = map(np.concatenate, (x, at, counts, label, weight))
+    at, counts, label, weight = map(np.concatenate, (at, counts, label, weight))
     window_label = np.repeat(label, counts)
     clean = np.flatnonzero(window_label == 0)
     w = new_weights(random)
     adam = Adam(w)
-    shown = top_windows(x[at, 0].max(1), counts)
+    shown = top_windows(chunked(lambda seen: seen[..., 0].max(1), x, at), counts)
     for step in range(steps):
         if step in (steps // 3, 2 * steps // 3):
-            shown = top_windows(chunked(w, x, at), counts)
+            shown = top_windows(chunked(partial(forward, w), x, at), counts)
         if step % (steps // 3) == 0:
             groups = [g for g in (shown[window_label[shown] == 1], shown[window_label[shown] == 0], clean) if len(g)]
         rows = np.concatenate([random.choice(g, batch // len(groups)) for g in groups])
         keep: list = []
-        logits = forward(w, x[at[rows]], keep)
+        logits = forward(w, window_inputs(x, at[rows]), keep)
         adam.step(backward(w, keep, ((sigmoid(logits) - window_label[rows]) / len(rows)).astype(np.float32)), 0.02 * (1 - step / steps) + 1e-3)
 
-    logits = chunked(w, x, at)
+    logits = chunked(partial(forward, w), x, at)
     has = counts > 0
     features = np.stack([logits[top_windows(logits, counts)], np.log(counts[has]), np.ones(has.sum())], 1)
     scale = {"scale": np.array([1.0, 0.0, 0.0])}
@@ -217,11 +225,11 @@ def train(texts: list[str], toxic: np.ndarray, stands_for: np.ndarray, steps: in
 
 def score_texts(model: Model, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     x, firsts = inputs(model.evidence, data, offsets)
-    at, counts = window_words(firsts)
+    at, counts = windows(firsts)
     highest, many = np.full(len(counts), QUIET), np.zeros(len(counts))
     if len(at):
         has = counts > 0
-        highest[has] = np.maximum.reduceat(chunked(model.weights, x, at), (np.cumsum(counts) - counts)[has])
+        highest[has] = np.maximum.reduceat(chunked(partial(forward, model.weights), x, at), (np.cumsum(counts) - counts)[has])
         many[has] = np.log(counts[has])
     return sigmoid(model.scale[0] * highest + model.scale[1] * many + model.scale[2])
 
@@ -249,12 +257,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """
     picked = pick_rows(labels.select(id_column, label).where(F.col(label).isin(0, 1)), label, id_column, per_class)
     found = docs.select(id_column, F.lower(text).alias("text")).join(F.broadcast(picked), id_column).where(F.length("text") > 0)
-    rows = sorted(map(tuple, within(found.select("text", label, "stands_for"), label, "text", most_chars).collect()))
-    if len({r[1] for r in rows}) < 2:
+    sample = within(found.select("text", F.col(label).cast("bigint").alias("toxic"), "stands_for"), "toxic", "text", most_chars)
+    texts, toxic, stands_for = (c.combine_chunks() for c in sample.toArrow().sort_by([(c, "ascending") for c in sample.columns]).columns)
+    if len(toxic.unique()) < 2:
         nothing = Evidence(np.zeros(WORD_BUCKETS, np.float32), np.zeros(TRIPLE_BUCKETS, np.float32))
         return Model(nothing, new_weights(np.random.default_rng(0)), (0.0, 0.0, QUIET))
-    texts, toxic, stands_for = zip(*rows)
-    return train(list(texts), np.array(toxic), np.array(stands_for))
+    return train(texts, toxic.to_numpy(), stands_for.to_numpy())
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,3 +231,15 @@ def test_fitting_quality_needs_far_less_memory_than_a_full_matrix():
     tracemalloc.stop()
     assert peak < texts * quality.BUCKETS * 4 / 4
     assert scorer.grams[10] > scorer.grams[30]
+
+
+def test_learning_toxicity_keeps_each_word_once():
+    texts = pa.array([f"{'awful' if k % 2 else 'lovely'} " + f"a b{k} " * 5000 for k in range(300)])
+    words = 300 * 10_001
+    tracemalloc.start()
+    model = toxicity.train(texts, np.arange(300) % 2, np.ones(300), steps=30)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * words
+    bad, good = (toxicity.score_texts(model, np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0] for t in (b"awful a b", b"lovely a b"))
+    assert bad > good
